@@ -18,8 +18,8 @@ def epoch_to_timestamp_ntz(seconds: Column) -> Column:
 
 
 def year_month(ts: Column) -> Column:
-    """Unpadded ``YYYY.M`` text of a timestamp's calendar month ('2013.2')."""
-    return F.concat_ws(".", F.year(ts).cast("string"), F.month(ts).cast("string"))
+    """Unpadded ``YYYY.M`` text of a timestamp's calendar month ('2013.2'); NULL for a NULL time."""
+    return F.concat(F.year(ts).cast("string"), F.lit("."), F.month(ts).cast("string"))
 
 
 def month_index(ts: Column) -> Column:
