@@ -8,8 +8,8 @@ checkpoint folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -63,19 +63,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """A shared folder for tables that jobs write between steps.
+    """A shared folder for warehouse tables written by jobs.
 
-    Taken from ``marquee.warehouse.dir`` when set; otherwise a new folder beside
-    the checkpoint folder. Each call in a local session without the setting
-    gets a new folder, so runs never see each other's files.
+    Taken from ``marquee.warehouse.dir`` when set; otherwise a new, uniquely
+    named folder inside the checkpoint folder, so that separate runs never
+    see each other's files.
     """
     configured = spark.conf.get("marquee.warehouse.dir", None)
-    if configured:
-        return configured
-    base = ensure_checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if _is_local(spark) and os.path.isabs(base):
-        os.makedirs(base, exist_ok=True)
-        return tempfile.mkdtemp(prefix="warehouse-", dir=base)
-    raise RuntimeError("set marquee.warehouse.dir to a shared folder for warehouse tables")
+    base = configured or ensure_checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/warehouse-{uuid.uuid4().hex}"
