@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans import marts, warehouse
 from marquee.sources import products, ratings
-from marquee.sources.tables import read_source
+from marquee.session import ensure_checkpoint_dir
+from marquee.sources.tables import read_source, spread_small_input
 
 
 class Inputs:
@@ -23,10 +26,17 @@ class Inputs:
     def landed_products(self) -> DataFrame:
         return self.table("product_records")
 
-    @property
+    @cached_property
     def records(self) -> DataFrame:
-        """Accepted product records with their typed fields."""
-        return products.product_records(self.landed_products)
+        """Accepted product records with their typed fields, parsed once per job.
+
+        Several models read the records; checkpointing the parsed form (in the
+        cluster's checkpoint folder) keeps the parse to a single pass and cuts
+        the lineage of everything built on it.
+        """
+        ensure_checkpoint_dir(self.spark)
+        parsed = products.product_records(spread_small_input(self.landed_products))
+        return parsed.checkpoint(eager=True)
 
     @property
     def delivered_ratings(self) -> DataFrame:
@@ -44,11 +54,11 @@ class Inputs:
     def fact_rating(self) -> DataFrame:
         return warehouse.fact_rating(self.delivered_ratings)
 
-    @property
+    @cached_property
     def dim_product(self) -> DataFrame:
         return warehouse.dim_product(self.records)
 
-    @property
+    @cached_property
     def category_names(self) -> DataFrame:
         return warehouse.product_category_names(self.records)
 

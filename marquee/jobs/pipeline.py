@@ -22,13 +22,22 @@ CORE_TABLES = ("dim_product", "dim_category", "fact_product_category", "fact_sal
 MART_TABLES = ("top_bottom_five", "top_five_increased_rating")
 
 
-def land(wh: Warehouse, inputs: Inputs) -> None:
-    """Raw layer: loaded product lines, their rejects, and the typed bulk ratings."""
+def _guard(df: DataFrame, table: str, enforce_lengths: bool) -> DataFrame:
+    return check_max_lengths(df, table) if enforce_lengths else df
+
+
+def land(wh: Warehouse, inputs: Inputs, enforce_lengths: bool = False) -> None:
+    """Raw layer: loaded product lines, their rejects, and the typed bulk ratings.
+
+    With ``enforce_lengths`` a value longer than its declared column length
+    fails the write (as a length-limited database column would); by default
+    values are stored whole and ``length_violations`` reports them.
+    """
     parsed = products.parse_product_lines(inputs.landed_products)
     wh.write(parsed.where("accepted").select("line_id", "json_text", "created_at"), "raw_data", "metadata")
     wh.write(parsed.where(~F.col("blank") & ~F.col("accepted")).select(
         "line_id", F.col("json_text").alias("line"), "created_at"), "raw_data", "metadata_rejects")
-    raw = check_max_lengths(ratings.load_ratings(inputs.delivered_ratings), "ratings")
+    raw = _guard(ratings.load_ratings(inputs.delivered_ratings), "ratings", enforce_lengths)
     wh.write(raw, "raw_data", "ratings")
 
 
@@ -46,24 +55,25 @@ def build_core(wh: Warehouse, inputs: Inputs) -> None:
     wh.write(warehouse.fact_rating(raw_ratings), "core_dwh", "fact_rating")
 
 
-def build_marts(wh: Warehouse, month_order: str = "calendar") -> None:
+def build_marts(wh: Warehouse, month_order: str = "calendar", enforce_lengths: bool = False) -> None:
     """Both marts, rebuilt in full from one stored monthly aggregate."""
     stats = wh.write(marts.monthly_item_stats(wh.table("core_dwh", "fact_rating")), "staging", "monthly_item_stats")
     products_dim = wh.table("core_dwh", "dim_product")
-    tbf = check_max_lengths(marts.top_bottom_five(stats, products_dim), "top_bottom_five")
+    tbf = _guard(marts.top_bottom_five(stats, products_dim), "top_bottom_five", enforce_lengths)
     wh.write(tbf, "dm_rating", "top_bottom_five")
-    inc = check_max_lengths(marts.top_five_increased_rating(stats, products_dim, month_order=month_order),
-                            "top_five_increased_rating")
+    inc = _guard(marts.top_five_increased_rating(stats, products_dim, month_order=month_order),
+                 "top_five_increased_rating", enforce_lengths)
     wh.write(inc, "dm_rating", "top_five_increased_rating")
 
 
-def refresh_warehouse(spark: SparkSession, source_dir: str, wh: Warehouse | None = None) -> Warehouse:
+def refresh_warehouse(spark: SparkSession, source_dir: str, wh: Warehouse | None = None,
+                      enforce_lengths: bool = False) -> Warehouse:
     """Land, model and rank: every table of the raw, core and mart layers."""
     wh = wh or Warehouse(spark)
     inputs = Inputs(spark, source_dir)
-    land(wh, inputs)
+    land(wh, inputs, enforce_lengths)
     build_core(wh, inputs)
-    build_marts(wh)
+    build_marts(wh, enforce_lengths=enforce_lengths)
     return wh
 
 

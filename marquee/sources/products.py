@@ -34,7 +34,7 @@ RECORD_SCHEMA = T.StructType([
 ])
 
 _TEXT_FIELDS = ("asin", "title", "description", "imUrl")
-_INTEGER_TYPES = "^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\\(\\d+,0\\))$"
+_INTEGER_TYPES = "^(TINYINT|SMALLINT|INT|BIGINT)$"
 _NUMBER_TYPES = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\\(\\d+,\\d+\\))$"
 
 
@@ -77,14 +77,20 @@ def parse_product_lines(lines: DataFrame, text_col: str = "json_text") -> DataFr
     record) and ``record`` (the typed fields, NULL unless accepted). Every
     non-blank line is either accepted or rejected, never both.
     """
-    trimmed = strip_white_space(F.col(text_col))
-    wrapped = F.from_json(F.concat(F.lit("["), trimmed, F.lit("]")), "variant", JSON_OPTIONS)
-    step = lines.withColumn("_wrapped", wrapped).withColumn("_trimmed", trimmed)
+    text = F.col(text_col)
+    # Most lines are already bare objects; only the others pay for the Unicode-aware strip.
+    bare = F.startswith(text, F.lit("{")) & F.endswith(text, F.lit("}"))
+    trimmed = F.when(bare, text).otherwise(strip_white_space(text))
+    step = lines.withColumn("_trimmed", trimmed)
+    wrapped = F.from_json(F.concat(F.lit("["), F.col("_trimmed"), F.lit("]")), "variant", JSON_OPTIONS)
+    step = step.withColumn("_wrapped", wrapped)
     step = step.withColumn("record", F.expr("variant_get(_wrapped, '$[0]')"))
+    # The wrapped array holds exactly one element, and that element is an object.
     one_object = (
         F.startswith(F.col("_trimmed"), F.lit("{"))
         & F.endswith(F.col("_trimmed"), F.lit("}"))
-        & (F.expr("array_size(try_variant_get(_wrapped, '$', 'array<variant>'))") == 1)
+        & F.col("record").isNotNull()
+        & F.expr("variant_get(_wrapped, '$[1]')").isNull()
     )
     step = step.withColumn("blank", is_blank(F.col(text_col)))
     accepted = (~F.col("blank")) & F.coalesce(one_object & _fields_valid(), F.lit(False))
