@@ -127,3 +127,22 @@ def product_records(landed: DataFrame) -> DataFrame:
     """
     parsed = parse_product_lines(landed)
     return parsed.where("accepted").select("line_id", "created_at", "record")
+
+
+def read_landed_lines(spark, path: str, load_date) -> DataFrame:
+    """Read a landed product file (plain or gzip text) as ``line_id, json_text, created_at``.
+
+    ``line_id`` numbers lines in file order: a file's splits are read in
+    offset order, so per-partition ids follow the file, and a dense numbering
+    over ``(file, id)`` closes the gaps between partitions without a
+    single-task window.
+    """
+    from marquee.operators.ids import with_dense_index
+    from marquee.sources.tables import spread_small_input
+
+    raw = spark.read.text(path).select(
+        F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_pos"),
+        F.col("value").alias("json_text"))
+    numbered = with_dense_index(raw, [F.col("_file"), F.col("_pos")], name="line_id", start=1)
+    out = numbered.select("line_id", "json_text", F.lit(load_date).cast("date").alias("created_at"))
+    return spread_small_input(out)
