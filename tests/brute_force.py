@@ -218,3 +218,35 @@ def number_ranges(values_by_group):
         if start is not None:
             out.append((g, start, prev))
     return [(g, s, e, str(s) if s == e else f"{s}-{e}") for g, s, e in out]
+
+
+def parse_feed_line(line: str):
+    """(user_id, item, rating text or None, epoch seconds) of a loadable feed line, else None."""
+    import csv
+    import decimal
+    import re
+
+    if line.endswith("\r"):
+        line = line[:-1]
+    if not line.strip():
+        return None
+    try:
+        fields = next(csv.reader([line], delimiter=",", quotechar='"', doublequote=True, strict=True))
+    except (csv.Error, StopIteration):
+        return None
+    if len(fields) != 4:
+        return None
+    user, item, rating, ts = fields
+    if not (1 <= len(user) <= 128 and 1 <= len(item) <= 32):
+        return None
+    rating = rating.strip(" ")
+    if rating:
+        if not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", rating):
+            return None
+        value = decimal.Decimal(rating).quantize(decimal.Decimal("0.0001"), rounding=decimal.ROUND_HALF_UP)
+    else:
+        value = None
+    ts = ts.strip(" ")
+    if not re.fullmatch(r"[+-]?\d+", ts):
+        return None
+    return user, item, value, int(ts)
