@@ -77,6 +77,13 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, wh: Warehouse | None
     return wh
 
 
+def staging_views(wh: Warehouse) -> None:
+    """Expose the raw tables as the staging views the models read: ``staging_metadata``, ``staging_ratings``."""
+    wh.table("raw_data", "metadata").select("line_id", "json_text", "created_at").createOrReplaceTempView("staging_metadata")
+    wh.table("raw_data", "ratings").select(
+        "user_id", "item", "rating", "event_timestamp", "created_at").createOrReplaceTempView("staging_ratings")
+
+
 def table_sizes(wh: Warehouse, layer: str, tables: tuple[str, ...]) -> DataFrame:
     """Row count of each stored table: ``layer, table_name, rows``."""
     parts = [wh.table(layer, t).groupBy().count().select(

@@ -64,11 +64,14 @@ def with_title(ranked: DataFrame, products: DataFrame, item_col: str = "item") -
     """Add ``movie``: the product title, or the item id when the title is NULL, empty or missing.
 
     A product with several dimension rows repeats the ranked row once per row.
-    The ranked side is small (k rows per month), so the join is written with
-    it as the outer side; adaptive execution broadcasts it once its measured
-    size is known.
+    The ranked side is small (k rows per month), so the dimension is first cut
+    down to the ranked items with a semi join; adaptive execution broadcasts
+    the item list once its measured size is known, and the dimension is never
+    shuffled or broadcast whole.
     """
+    items = ranked.select(F.col(item_col).alias("_asin")).distinct()
     dim = products.select(F.col("asin").alias("_asin"), F.col("title").alias("_title"))
+    dim = dim.join(items, on="_asin", how="left_semi")
     joined = dim.join(ranked, dim["_asin"] == ranked[item_col], "right")
     return joined.withColumn("movie", title_or_item(F.col("_title"), F.col(item_col))).drop("_asin", "_title")
 

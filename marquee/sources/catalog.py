@@ -57,3 +57,25 @@ class Warehouse:
     def new_folder(self, layer: str, prefix: str) -> str:
         """A fresh folder name under a layer, for staged writes that commit later."""
         return f"{self.root}/{layer}/_staged/{prefix}-{uuid.uuid4().hex}"
+
+
+def scan_jdbc(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
+              lower_bound: int | None = None, upper_bound: int | None = None, num_partitions: int | None = None,
+              properties: dict[str, str] | None = None) -> DataFrame:
+    """Read a database table, split into ranges of ``partition_column`` when given.
+
+    Without a partition column the table is read by a single task, which only
+    suits small tables.
+    """
+    props = dict(properties or {})
+    if partition_column is None:
+        return spark.read.jdbc(url, table, properties=props)
+    return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower_bound, upperBound=upper_bound,
+                           numPartitions=num_partitions, properties=props)
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
+               batch_size: int = 10000) -> None:
+    """Replace a database table's rows, keeping its definition (truncate, then batched inserts)."""
+    props = dict(properties or {}, truncate="true", batchsize=str(batch_size))
+    df.write.mode("overwrite").jdbc(url, table, properties=props)

@@ -21,8 +21,11 @@ EXPORT_CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# Reading back: a quoted empty field is empty text and an unquoted empty field
+# is NULL; the null marker is a control character no exported value holds.
 READ_CSV_OPTIONS = {
     "header": "true",
+    "nullValue": "\u0001",
     "sep": ",",
     "quote": '"',
     "escape": '"',

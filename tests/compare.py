@@ -36,9 +36,9 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits)
+        return float(f"{round(v, digits):.12g}")
     if isinstance(v, decimal.Decimal):
-        return round(float(v), digits)
+        return float(f"{round(float(v), digits):.12g}")
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):

@@ -2,11 +2,11 @@
 
 import pytest
 
-from marquee.jobs import core, marts, reference_sql, reference_sql_names, reports
+from marquee.jobs import core, marts, profiling, reference_sql, reference_sql_names, reports
 from tests.compare import assert_same_rows
 
 JOBS = {}
-for module in (core, marts, reports):
+for module in (core, marts, reports, profiling):
     for name in dir(module):
         JOBS.setdefault(name, getattr(module, name))
 
