@@ -8,6 +8,9 @@ product models read.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +19,25 @@ from marquee.plans import marts, warehouse
 from marquee.sources import products, ratings
 from marquee.sources.catalog import Warehouse
 from marquee.sources.sinks import check_max_lengths
+from marquee.sources.tables import spread_small_input
 
 CORE_TABLES = ("dim_product", "dim_category", "fact_product_category", "fact_sales_rank",
                "fact_product_related_product", "fact_rating")
 MART_TABLES = ("top_bottom_five", "top_five_increased_rating")
 
 
+def run_together(*steps: Callable[[], object]) -> list[object]:
+    """Run independent write steps as concurrent Spark jobs and wait for all of them.
+
+    Each step submits its own job; the scheduler interleaves their tasks, so
+    small steps no longer leave cores idle while they wait for each other.
+    The first failure is raised after every step has finished.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def _guard(df: DataFrame, table: str, enforce_lengths: bool) -> DataFrame:
     return check_max_lengths(df, table) if enforce_lengths else df
 
@@ -33,26 +49,37 @@ def land(wh: Warehouse, inputs: Inputs, enforce_lengths: bool = False) -> None:
     fails the write (as a length-limited database column would); by default
     values are stored whole and ``length_violations`` reports them.
     """
-    parsed = products.parse_product_lines(inputs.landed_products)
-    wh.write(parsed.where("accepted").select("line_id", "json_text", "created_at"), "raw_data", "metadata")
-    wh.write(parsed.where(~F.col("blank") & ~F.col("accepted")).select(
-        "line_id", F.col("json_text").alias("line"), "created_at"), "raw_data", "metadata_rejects")
+    parsed = products.parse_product_lines(spread_small_input(inputs.landed_products))
     raw = _guard(ratings.load_ratings(inputs.delivered_ratings), "ratings", enforce_lengths)
-    wh.write(raw, "raw_data", "ratings")
+    run_together(
+        lambda: wh.write(parsed.where("accepted").select("line_id", "json_text", "created_at"), "raw_data", "metadata"),
+        lambda: wh.write(parsed.where(~F.col("blank") & ~F.col("accepted")).select(
+            "line_id", F.col("json_text").alias("line"), "created_at"), "raw_data", "metadata_rejects"),
+        lambda: wh.write(raw, "raw_data", "ratings"))
 
 
 def build_core(wh: Warehouse, inputs: Inputs) -> None:
-    """Core layer from the raw layer, parsing each product line once."""
+    """Core layer from the raw layer, parsing each product line once.
+
+    Tables that do not depend on each other are written by concurrent jobs.
+    """
     metadata = wh.table("raw_data", "metadata")
-    staged = wh.write(products.product_records(metadata), "staging", "product_records")
-    names = wh.write(warehouse.product_category_names(staged), "staging", "product_category_names")
-    wh.write(warehouse.dim_product(staged), "core_dwh", "dim_product")
-    categories = wh.write(warehouse.dim_category(inputs.category_ids, names), "core_dwh", "dim_category")
-    wh.write(warehouse.fact_product_category(names, categories), "core_dwh", "fact_product_category")
-    wh.write(warehouse.fact_sales_rank(warehouse.sales_rank_entries(staged), categories), "core_dwh", "fact_sales_rank")
-    wh.write(warehouse.fact_product_related_product(staged), "core_dwh", "fact_product_related_product")
+    staged = wh.write(products.product_records(spread_small_input(metadata)), "staging", "product_records")
     raw_ratings = wh.table("raw_data", "ratings")
-    wh.write(warehouse.fact_rating(raw_ratings), "core_dwh", "fact_rating")
+
+    def categories_and_bridges() -> None:
+        names = wh.write(warehouse.product_category_names(staged), "staging", "product_category_names")
+        categories = wh.write(warehouse.dim_category(inputs.category_ids, names), "core_dwh", "dim_category")
+        run_together(
+            lambda: wh.write(warehouse.fact_product_category(names, categories), "core_dwh", "fact_product_category"),
+            lambda: wh.write(warehouse.fact_sales_rank(warehouse.sales_rank_entries(staged), categories),
+                             "core_dwh", "fact_sales_rank"))
+
+    run_together(
+        categories_and_bridges,
+        lambda: wh.write(warehouse.dim_product(staged), "core_dwh", "dim_product"),
+        lambda: wh.write(warehouse.fact_product_related_product(staged), "core_dwh", "fact_product_related_product"),
+        lambda: wh.write(warehouse.fact_rating(raw_ratings), "core_dwh", "fact_rating"))
 
 
 def build_marts(wh: Warehouse, month_order: str = "calendar", enforce_lengths: bool = False) -> None:
@@ -60,10 +87,10 @@ def build_marts(wh: Warehouse, month_order: str = "calendar", enforce_lengths: b
     stats = wh.write(marts.monthly_item_stats(wh.table("core_dwh", "fact_rating")), "staging", "monthly_item_stats")
     products_dim = wh.table("core_dwh", "dim_product")
     tbf = _guard(marts.top_bottom_five(stats, products_dim), "top_bottom_five", enforce_lengths)
-    wh.write(tbf, "dm_rating", "top_bottom_five")
     inc = _guard(marts.top_five_increased_rating(stats, products_dim, month_order=month_order),
                  "top_five_increased_rating", enforce_lengths)
-    wh.write(inc, "dm_rating", "top_five_increased_rating")
+    run_together(lambda: wh.write(tbf, "dm_rating", "top_bottom_five"),
+                 lambda: wh.write(inc, "dm_rating", "top_five_increased_rating"))
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str, wh: Warehouse | None = None,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.jobs.inputs import Inputs
-from marquee.jobs.pipeline import refresh_warehouse
+from marquee.jobs.pipeline import refresh_warehouse, run_together
 from marquee.quality import checks as C
 from marquee.quality import suites as S
 from marquee.sources.catalog import Warehouse
@@ -155,8 +155,9 @@ def run_suites_and_log(spark: SparkSession, wh: Warehouse, suites: list[S.Suite]
     rows, never errors: the caller decides what a failure means.
     """
     lookup = _lookup(wh)
-    results = wh.write(S.evaluate_suites(spark, suites, lookup), "staging", "check_results")
-    unexpected = S.unexpected_values(spark, suites, lookup)
+    results, unexpected = run_together(
+        lambda: wh.write(S.evaluate_suites(spark, suites, lookup), "staging", "check_results"),
+        lambda: wh.write(S.unexpected_values(spark, suites, lookup), "staging", "unexpected_values"))
     wh.write(S.log_rows(results, unexpected, run_time), "data_quality", "quality_log", mode="append")
     return results
 

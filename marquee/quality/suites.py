@@ -9,12 +9,14 @@ from __future__ import annotations
 import datetime
 import json
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.operators.ranking import top_k
 from marquee.quality import checks as C
 from marquee.schemas import QUALITY_LOG
 
@@ -254,12 +256,24 @@ def evaluate_suite(spark: SparkSession, suite: Suite, batch: DataFrame, approx:
     return out
 
 
+def _per_suite(suites: list[Suite], build: Callable[[Suite], DataFrame | None]) -> list[DataFrame]:
+    """Build one plan per suite; plans are independent, so they are built on several threads."""
+    if not suites:
+        return []
+    with ThreadPoolExecutor(max_workers=min(8, len(suites))) as pool:
+        return [df for df in pool.map(build, suites) if df is not None]
+
+
+def _union(parts: list[DataFrame]) -> DataFrame | None:
+    out = None
+    for p in parts:
+        out = p if out is None else out.unionByName(p)
+    return out
+
+
 def evaluate_suites(spark: SparkSession, suites: list[Suite], lookup: TableLookup, approx: bool = False) -> DataFrame:
     """Results of every check of every suite, unioned."""
-    out = None
-    for s in suites:
-        r = evaluate_suite(spark, s, batch_for(spark, s, lookup), approx)
-        out = r if out is None else out.unionByName(r)
+    out = _union(_per_suite(suites, lambda s: evaluate_suite(spark, s, batch_for(spark, s, lookup), approx)))
     return out if out is not None else spark.createDataFrame([], RESULT_SCHEMA)
 
 
@@ -281,9 +295,9 @@ def unexpected_values(spark: SparkSession, suites: list[Suite], lookup: TableLoo
     Offending rows are grouped by value (partially aggregated), and a per-check
     group limit keeps the ``limit`` most frequent, ties by value text.
     """
-    parts = []
-    for s in suites:
+    def per_suite(s: Suite) -> DataFrame | None:
         batch = batch_for(spark, s, lookup)
+        found = []
         for c in resolve_suite(spark, s, batch):
             if c.error or not c.is_count_check:
                 continue
@@ -298,14 +312,16 @@ def unexpected_values(spark: SparkSession, suites: list[Suite], lookup: TableLoo
                 cond = C.unexpected_condition(c)
                 grouped = (batch.where(col.isNotNull() & cond).groupBy(col.cast("string").alias("value"))
                            .agg(F.count(F.lit(1)).alias("value_count")))
-            parts.append(grouped.select(F.lit(s.suite_name).alias("suite_name"),
+            found.append(grouped.select(F.lit(s.suite_name).alias("suite_name"),
                                         F.lit(c.index).alias("check_index"), "value", "value_count"))
+        return _union(found)
+
+    parts = _per_suite(suites, per_suite)
     if not parts:
         return spark.createDataFrame([], "suite_name string, check_index int, value string, value_count bigint")
     allv = parts[0]
     for p in parts[1:]:
         allv = allv.unionByName(p)
-    from marquee.operators.ranking import top_k
     ranked = top_k(allv, ["suite_name", "check_index"],
                    [F.col("value_count").desc(), F.col("value").asc_nulls_first()], limit, rank_col="_rank")
     return ranked.select("suite_name", "check_index", "value", F.col("value_count").cast("long"))
