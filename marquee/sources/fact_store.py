@@ -134,6 +134,21 @@ class RatingFactStore:
         entry.coalesce(1).write.mode("append").parquet(self.ledger_path)
         return months
 
+    def compact(self, batch_name: str = "compaction") -> None:
+        """Rewrite the current rows into one folder and commit it for every month.
+
+        After many batches a month's rows may sit in many folders; compaction
+        makes reads a single scan again. It changes no row.
+        """
+        rows = self.rows()
+        months = [r[MONTH] for r in rows.select(MONTH).distinct().collect()]
+        if not months:
+            return
+        folder = f"{self.root}/data/{uuid.uuid4().hex}"
+        rows.repartitionByRange(F.col(MONTH), F.col("item")).write.mode("errorifexists").partitionBy(MONTH).parquet(folder)
+        entry = self.spark.createDataFrame([(self._next_seq(), batch_name, None, folder, months)], LEDGER_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self.ledger_path)
+
     def touched_months(self, batch_name: str) -> list[str]:
         rows = self.ledger().where(F.col("batch_name") == batch_name).select(F.explode("months")).collect()
         return sorted({r[0] for r in rows})

@@ -72,3 +72,6 @@ def test_store_resumes_after_a_stop_without_loss_or_doubling(spark, tmp_path):
     got = {(r.item, float(r.rating)) for r in store.current().collect()}
     assert got == {("i", 5.0), ("j", 2.0)} and store.current().count() == 2
     assert store.applied() == ["initial", "june", "june"]
+    before = rows(store.current())
+    store.compact()
+    assert rows(store.current()) == before
