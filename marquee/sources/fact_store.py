@@ -46,6 +46,7 @@ class RatingFactStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._entries: list | None = None
 
     @property
     def ledger_path(self) -> str:
@@ -65,19 +66,24 @@ class RatingFactStore:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
 
+    def _committed(self) -> list:
+        """Ledger entries in commit order, read once per store object (one small row per batch)."""
+        if self._entries is None:
+            self._entries = sorted(self.ledger().collect(), key=lambda r: r["seq"])
+        return self._entries
+
     def applied(self) -> list[str]:
         """Names of the committed batches, in commit order."""
-        return [r["batch_name"] for r in self.ledger().orderBy("seq").select("batch_name").collect()]
+        return [r["batch_name"] for r in self._committed()]
 
     def _month_folders(self, months: list[str] | None = None) -> dict[str, str]:
-        """The committed folder holding each month's current rows (the ledger is one row per batch)."""
-        latest: dict[str, tuple[int, str]] = {}
-        for r in self.ledger().select("seq", "folder", F.explode("months").alias("m")).collect():
-            if months is not None and r["m"] not in months:
-                continue
-            if r["m"] not in latest or r["seq"] > latest[r["m"]][0]:
-                latest[r["m"]] = (r["seq"], r["folder"])
-        return {m: folder for m, (_, folder) in latest.items()}
+        """The committed folder holding each month's current rows."""
+        latest: dict[str, str] = {}
+        for r in self._committed():
+            for m in r["months"]:
+                if months is None or m in months:
+                    latest[m] = r["folder"]
+        return latest
 
     def _read_months(self, folders: dict[str, str]) -> DataFrame:
         columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FACT_RATING.fields)
@@ -106,8 +112,14 @@ class RatingFactStore:
         return self.rows().select(*FACT_COLUMNS)
 
     def _next_seq(self) -> int:
-        top = self.ledger().agg(F.max("seq")).first()[0]
-        return 0 if top is None else top + 1
+        entries = self._committed()
+        return entries[-1]["seq"] + 1 if entries else 0
+
+    def _commit(self, batch_name: str, version, folder: str, months: list[str]) -> None:
+        """Append the batch's ledger row: a single-file write, after which the batch is visible."""
+        entry = self.spark.createDataFrame([(self._next_seq(), batch_name, version, folder, months)], LEDGER_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self.ledger_path)
+        self._entries = None
 
     def apply(self, batch_name: str, batch: DataFrame, version: datetime.date | None = BASE_VERSION,
               stop_before_commit: bool = False, version_col: str | None = None) -> list[str]:
@@ -129,9 +141,7 @@ class RatingFactStore:
         merged.write.mode("errorifexists").partitionBy(MONTH).parquet(folder)
         if stop_before_commit:
             raise StopRequested(batch_name)
-        entry = self.spark.createDataFrame(
-            [(self._next_seq(), batch_name, version, folder, months)], LEDGER_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.ledger_path)
+        self._commit(batch_name, version, folder, months)
         return months
 
     def compact(self, batch_name: str = "compaction") -> None:
@@ -146,8 +156,7 @@ class RatingFactStore:
             return
         folder = f"{self.root}/data/{uuid.uuid4().hex}"
         rows.repartitionByRange(F.col(MONTH), F.col("item")).write.mode("errorifexists").partitionBy(MONTH).parquet(folder)
-        entry = self.spark.createDataFrame([(self._next_seq(), batch_name, None, folder, months)], LEDGER_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.ledger_path)
+        self._commit(batch_name, None, folder, months)
 
     def touched_months(self, batch_name: str) -> list[str]:
         rows = self.ledger().where(F.col("batch_name") == batch_name).select(F.explode("months")).collect()
