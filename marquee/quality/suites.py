@@ -343,7 +343,9 @@ def log_rows(results: DataFrame, unexpected: DataFrame, run_time: datetime.datet
         F.to_json(F.transform("_u", lambda x: F.struct(x["value"].alias("value"), x["count"].alias("count"))))
         .alias("partial_unexpected_counts"))
     joined = results.join(lists, on=["suite_name", "check_index"], how="left")
-    stamped = joined.withColumn("datetime_value", F.lit(run_time).cast("timestamp_ntz"))
+    # From text, so the stamp does not move with the session or Python time zone.
+    stamp = F.lit(run_time.isoformat(sep=" ")).cast("timestamp_ntz")
+    stamped = joined.withColumn("datetime_value", stamp)
     cols = []
     for f in QUALITY_LOG.fields:
         c = F.col(f.name) if f.name in stamped.columns else F.lit(None)
