@@ -79,11 +79,18 @@ def process_feed_batch(spark: SparkSession, tables: FeedStreamTables, lines: Dat
         return
     touched = store.rows().where(F.col(MONTH).isin(months))
     stats = marts.monthly_item_stats(touched.select("user_id", "item", "rating", "event_timestamp"))
-    stats = stats.withColumn(MONTH, F.col("year_month"))
-    _overwrite_months(stats.select(*[c.split()[0] for c in MONTHLY_SCHEMA.split(", ")]), tables.monthly)
+    monthly_cols = [c.split()[0] for c in MONTHLY_SCHEMA.split(", ")]
+    # One marker row per touched month, so that a month left without any rated
+    # item is still overwritten (emptied) rather than keeping its old rows.
+    markers = spark.createDataFrame([(m,) for m in months], f"{MONTH} string")
+    monthly_markers = markers.select(*[F.col(MONTH) if c == MONTH else F.lit(None).alias(c) for c in monthly_cols])
+    _overwrite_months(stats.withColumn(MONTH, F.col("year_month")).select(*monthly_cols)
+                      .unionByName(monthly_markers, allowMissingColumns=True), tables.monthly)
     if titles is not None:
         ranked = marts.top_bottom_five(stats, titles).withColumn(MONTH, F.col("year_month"))
-        _overwrite_months(ranked, tables.marts)
+        mart_markers = markers.select(F.lit(None).cast("string").alias("label"), F.lit(None).cast("string").alias("movie"),
+                                      F.lit(None).cast("string").alias("year_month"), MONTH)
+        _overwrite_months(ranked.unionByName(mart_markers), tables.marts)
 
 
 def run_feed_stream(spark: SparkSession, source_dir: str, wh: Warehouse, with_marts: bool = True) -> FeedStreamTables:
@@ -111,8 +118,9 @@ def streamed_fact(spark: SparkSession, tables: FeedStreamTables) -> DataFrame:
 
 
 def streamed_monthly(spark: SparkSession, tables: FeedStreamTables) -> DataFrame:
-    return spark.read.schema(MONTHLY_SCHEMA).parquet(tables.monthly).drop(MONTH)
+    monthly = spark.read.schema(MONTHLY_SCHEMA).parquet(tables.monthly)
+    return monthly.where(F.col("year_month").isNotNull()).drop(MONTH)
 
 
 def streamed_marts(spark: SparkSession, tables: FeedStreamTables) -> DataFrame:
-    return spark.read.schema(MART_SCHEMA).parquet(tables.marts).drop(MONTH)
+    return spark.read.schema(MART_SCHEMA).parquet(tables.marts).where(F.col("label").isNotNull()).drop(MONTH)

@@ -81,3 +81,22 @@ def test_quality_run_logs_one_row_per_check(spark, source):
     assert len(rows) == declared
     assert {(r.suite_name, r.check_index) for r in rows} == {
         (r.suite_name, i + 1) for r in suites.collect() for i in range(len(r.expectations))}
+
+
+def test_stream_empties_a_month_whose_ratings_all_become_null(spark, tmp_path):
+    import datetime
+
+    from marquee.streaming import feed_stream
+
+    tables = feed_stream.FeedStreamTables(str(tmp_path / "stream"))
+    schema = "line_id long, file_name string, partition_date date, line string"
+    first = spark.createDataFrame([(1, "ratings_201406.csv", datetime.date(2014, 6, 1), "u1,B1,4.0,1230768000")], schema)
+    fix = spark.createDataFrame([(2, "ratings_201407.csv", datetime.date(2014, 7, 1), "u1,B1,,1230768000")], schema)
+    titles = spark.createDataFrame([("B1", "One")], "asin string, title string")
+    feed_stream.process_feed_batch(spark, tables, first, 0, titles)
+    assert feed_stream.streamed_monthly(spark, tables).count() == 1
+    assert feed_stream.streamed_marts(spark, tables).count() == 2
+    feed_stream.process_feed_batch(spark, tables, fix, 1, titles)
+    assert feed_stream.streamed_monthly(spark, tables).count() == 0
+    assert feed_stream.streamed_marts(spark, tables).count() == 0
+    assert [r.rating for r in feed_stream.streamed_fact(spark, tables).collect()] == [None]
