@@ -26,7 +26,3 @@ def month_index(ts: Column) -> Column:
     """Months since year 0: a sortable calendar key for ``year_month``."""
     return F.year(ts) * 12 + F.month(ts) - 1
 
-
-def month_index_of_year_month(ym: Column) -> Column:
-    """Calendar key of a ``YYYY.M`` text, the inverse of ``year_month``."""
-    return F.split_part(ym, F.lit("."), F.lit(1)).cast("int") * 12 + F.split_part(ym, F.lit("."), F.lit(2)).cast("int") - 1

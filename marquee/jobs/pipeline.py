@@ -99,6 +99,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, wh: Warehouse | None
     wh = wh or Warehouse(spark)
     inputs = Inputs(spark, source_dir)
     land(wh, inputs, enforce_lengths)
+    staging_views(wh)
     build_core(wh, inputs)
     build_marts(wh, enforce_lengths=enforce_lengths)
     return wh

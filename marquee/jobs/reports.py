@@ -65,3 +65,19 @@ def best_sales_rank_per_category(spark: SparkSession, source_dir: str) -> DataFr
     categories = inputs.dim_category(names)
     ranks = warehouse.fact_sales_rank(warehouse.sales_rank_entries(records), categories)
     return reports.best_sales_rank_per_category(ranks, categories, warehouse.dim_product(records))
+
+
+def monthly_category_rating_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly rating volume and mean per category, for category health charts."""
+    inputs = Inputs(spark, source_dir)
+    names = inputs.category_names
+    categories = inputs.dim_category(names)
+    bridge = warehouse.fact_product_category(names, categories)
+    return reports.monthly_category_rating_trend(inputs.fact_rating, bridge, categories)
+
+
+def related_product_rating_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean ratings at both ends of every related-product edge, to check links point to similar quality."""
+    inputs = Inputs(spark, source_dir)
+    edges = warehouse.fact_product_related_product(inputs.records)
+    return reports.related_product_rating_gap(edges, inputs.fact_rating)

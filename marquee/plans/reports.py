@@ -136,3 +136,39 @@ def best_sales_rank_per_category(ranks: DataFrame, categories: DataFrame, produc
     named = ranked.join(categories.select("category_id", "category_name"), on="category_id", how="inner")
     out = named.join(titles, on="product_asin", how="left")
     return out.select("category_id", "category_name", "position", "product_asin", "rank", "title")
+
+
+def monthly_category_rating_trend(fact: DataFrame, bridge: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per category and month: ratings of member products, rated members and their mean rating.
+
+    Ratings are first reduced to one row per item and month (partial
+    aggregation), so the join to the category bridge sees item-months, not
+    ratings, and a category holding most products is summed map-side.
+    """
+    rated = fact.where(F.col("rating").isNotNull() & F.col("event_timestamp").isNotNull())
+    per_item = rated.groupBy(year_month(F.col("event_timestamp")).alias("year_month"), "item").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s"))
+    members = bridge.select(F.col("product_asin").alias("item"), "category_id")
+    joined = per_item.join(members, on="item", how="inner")
+    trend = joined.groupBy("category_id", "year_month").agg(
+        F.sum("_n").cast("long").alias("ratings"),
+        F.count(F.lit(1)).alias("rated_products"),
+        (F.sum("_s").cast("double") / F.sum("_n")).alias("avg_rating"))
+    named = trend.join(categories.select("category_id", "category_name"), on="category_id", how="inner")
+    return named.select("category_id", "category_name", "year_month", "ratings", "rated_products", "avg_rating")
+
+
+def related_product_rating_gap(edges: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per related-product edge, the mean rating of both ends and their difference (target minus source).
+
+    Edges whose ends have no ratings keep NULL means. Ratings are reduced to
+    one row per item before joining, so a hub product costs one row per edge.
+    """
+    per_item = fact.where(F.col("rating").isNotNull()).groupBy("item").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s"))
+    means = per_item.select("item", (F.col("_s").cast("double") / F.col("_n")).alias("_mean"))
+    src = means.select(F.col("item").alias("product_asin"), F.col("_mean").alias("product_avg_rating"))
+    dst = means.select(F.col("item").alias("related_asin"), F.col("_mean").alias("related_avg_rating"))
+    out = edges.join(src, on="product_asin", how="left").join(dst, on="related_asin", how="left")
+    return out.select("product_asin", "related_asin", "label", "product_avg_rating", "related_avg_rating",
+                      (F.col("related_avg_rating") - F.col("product_avg_rating")).alias("rating_gap"))

@@ -8,8 +8,6 @@ root is touched.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.session import scratch_root
@@ -54,10 +52,6 @@ class Warehouse:
     def table(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, table))
 
-    def new_folder(self, layer: str, prefix: str) -> str:
-        """A fresh folder name under a layer, for staged writes that commit later."""
-        return f"{self.root}/{layer}/_staged/{prefix}-{uuid.uuid4().hex}"
-
 
 def scan_jdbc(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
               lower_bound: int | None = None, upper_bound: int | None = None, num_partitions: int | None = None,

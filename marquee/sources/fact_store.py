@@ -158,6 +158,3 @@ class RatingFactStore:
         rows.repartitionByRange(F.col(MONTH), F.col("item")).write.mode("errorifexists").partitionBy(MONTH).parquet(folder)
         self._commit(batch_name, None, folder, months)
 
-    def touched_months(self, batch_name: str) -> list[str]:
-        rows = self.ledger().where(F.col("batch_name") == batch_name).select(F.explode("months")).collect()
-        return sorted({r[0] for r in rows})

@@ -100,11 +100,6 @@ def rating_feed_rejects(feed: DataFrame) -> DataFrame:
         "line_id", "file_name", "partition_date", "line")
 
 
-def feed_batches(loaded: DataFrame) -> DataFrame:
-    """Per feed file, its distinct rating rows: ``user_id, item, rating, event_timestamp, created_at``."""
-    return loaded.select("user_id", "item", "rating", "event_timestamp", "created_at").distinct()
-
-
 def land_ratings_csv(spark: SparkSession, path: str, load_date) -> DataFrame:
     """Raw ratings rows of a delivered CSV file (plain or gzip), stamped with its load date."""
     delivered = read_ratings_csv(spark, path).withColumn("created_at", F.lit(load_date).cast("date"))

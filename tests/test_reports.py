@@ -117,3 +117,19 @@ def test_best_sales_rank_per_category(spark, world):
         SELECT r.category_id, c.category_name, CAST(pos AS INTEGER), r.product_asin, r.rank, t.title
         FROM r JOIN dim_category c ON c.category_id = r.category_id LEFT JOIN t ON t.asin = r.product_asin
         WHERE pos <= 5""")
+
+
+def test_monthly_category_rating_trend(spark, world):
+    source, con = world
+    same(reports.monthly_category_rating_trend(spark, source), con, """
+        SELECT b.category_id, c.category_name, m.year_month, SUM(m.n), COUNT(*), CAST(SUM(m.s) AS DOUBLE) / SUM(m.n)
+        FROM monthly m JOIN bridge b ON b.product_asin = m.item JOIN dim_category c ON c.category_id = b.category_id
+        GROUP BY b.category_id, c.category_name, m.year_month""")
+
+
+def test_related_product_rating_gap(spark, world):
+    source, con = world
+    same(reports.related_product_rating_gap(spark, source), con, """
+        WITH means AS (SELECT item, AVG(CAST(rating AS DOUBLE)) AS mean FROM fact WHERE rating IS NOT NULL GROUP BY item)
+        SELECT e.product_asin, e.related_asin, e.label, a.mean, b.mean, b.mean - a.mean
+        FROM edges e LEFT JOIN means a ON a.item = e.product_asin LEFT JOIN means b ON b.item = e.related_asin""")
