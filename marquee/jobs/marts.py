@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.jobs.inputs import Inputs
+from marquee.jobs.pipeline import MART_TABLES, build_marts, run_together
 from marquee.plans import marts
+from marquee.sources.catalog import Warehouse
 
 
 def monthly_item_rating(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,10 +71,16 @@ def top_five_increased_rating_text_order(spark: SparkSession, source_dir: str) -
 
 
 def refresh_rating_marts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Both marts from one shared monthly aggregate, tagged with the mart name."""
+    """Rebuild both marts in one run and return their rows tagged with the mart name.
+
+    The rating fact and product dimension are stored first; the monthly
+    aggregate is stored once and both marts are built from it, each replacing
+    its table in full.
+    """
     inputs = Inputs(spark, source_dir)
-    stats = inputs.monthly_stats
-    products = inputs.dim_product
-    tbf = marts.top_bottom_five(stats, products).withColumn("mart", F.lit("top_bottom_five"))
-    inc = marts.top_five_increased_rating(stats, products).withColumn("mart", F.lit("top_five_increased_rating"))
-    return tbf.unionByName(inc).select("mart", "label", "movie", "year_month")
+    wh = Warehouse(spark)
+    run_together(lambda: wh.write(inputs.fact_rating, "core_dwh", "fact_rating"),
+                 lambda: wh.write(inputs.dim_product, "core_dwh", "dim_product"))
+    build_marts(wh)
+    parts = [wh.table("dm_rating", m).withColumn("mart", F.lit(m)) for m in MART_TABLES]
+    return parts[0].unionByName(parts[1]).select("mart", "label", "movie", "year_month")

@@ -100,3 +100,10 @@ def test_stream_empties_a_month_whose_ratings_all_become_null(spark, tmp_path):
     assert feed_stream.streamed_monthly(spark, tables).count() == 0
     assert feed_stream.streamed_marts(spark, tables).count() == 0
     assert [r.rating for r in feed_stream.streamed_fact(spark, tables).collect()] == [None]
+
+
+def test_refresh_rating_marts_stores_both_marts(spark, source):
+    got = bag(marts.refresh_rating_marts(spark, source))
+    tbf = marts.top_bottom_five(spark, source).withColumn("mart", F.lit("top_bottom_five"))
+    inc = marts.top_five_increased_rating(spark, source).withColumn("mart", F.lit("top_five_increased_rating"))
+    assert got == bag(tbf.unionByName(inc).select("mart", "label", "movie", "year_month"))
