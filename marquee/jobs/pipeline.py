@@ -105,6 +105,25 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, wh: Warehouse | None
     return wh
 
 
+def land_files(spark: SparkSession, wh: Warehouse, product_path: str, ratings_path: str, load_date) -> None:
+    """Land delivered files instead of landed tables: a product file and a ratings CSV (plain or gzip).
+
+    Product lines are numbered in file order and split into loaded lines and
+    rejects; ratings are read with the declared schema and fail before any
+    write when a row is unreadable. Each raw table is replaced and stamped with
+    ``load_date``.
+    """
+    lines = products.read_landed_lines(spark, product_path, load_date)
+    raw_ratings = ratings.land_ratings_csv(spark, ratings_path, load_date)
+    raw_ratings = wh.write(raw_ratings, "staging", "ratings_delivery")
+    parsed = products.parse_product_lines(lines)
+    run_together(
+        lambda: wh.write(parsed.where("accepted").select("line_id", "json_text", "created_at"), "raw_data", "metadata"),
+        lambda: wh.write(parsed.where(~F.col("blank") & ~F.col("accepted")).select(
+            "line_id", F.col("json_text").alias("line"), "created_at"), "raw_data", "metadata_rejects"),
+        lambda: wh.write(raw_ratings, "raw_data", "ratings"))
+
+
 def staging_views(wh: Warehouse) -> None:
     """Expose the raw tables as the staging views the models read: ``staging_metadata``, ``staging_ratings``."""
     wh.table("raw_data", "metadata").select("line_id", "json_text", "created_at").createOrReplaceTempView("staging_metadata")

@@ -107,3 +107,15 @@ def test_refresh_rating_marts_stores_both_marts(spark, source):
     tbf = marts.top_bottom_five(spark, source).withColumn("mart", F.lit("top_bottom_five"))
     inc = marts.top_five_increased_rating(spark, source).withColumn("mart", F.lit("top_five_increased_rating"))
     assert got == bag(tbf.unionByName(inc).select("mart", "label", "movie", "year_month"))
+
+
+def test_feed_stream_restart_resumes_without_doubling(spark, source):
+    from marquee.sources.catalog import Warehouse
+    from marquee.streaming import feed_stream
+
+    wh = Warehouse(spark)
+    first = feed_stream.run_feed_stream(spark, source, wh, with_marts=False)
+    before = bag(feed_stream.streamed_fact(spark, first))
+    again = feed_stream.run_feed_stream(spark, source, wh, with_marts=False)
+    assert bag(feed_stream.streamed_fact(spark, again)) == before
+    assert before == bag(feed_only_fact(spark, source))

@@ -69,3 +69,20 @@ def test_csv_export_round_trip_keeps_odd_text(spark, tmp_path):
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
     header = [p for p in (tmp_path / "mart").iterdir() if p.name.endswith(".csv")][0].read_text(encoding="utf-8").splitlines()[0]
     assert header == "label,movie,year_month"
+
+
+def test_land_files_fills_the_raw_layer(spark, tmp_path):
+    from marquee.jobs.pipeline import land_files
+    from marquee.sources.catalog import Warehouse
+
+    products = tmp_path / "products.json.gz"
+    with gzip.open(products, "wt", encoding="utf-8") as f:
+        f.write("{'asin': 'B1', 'title': 'One'}\n\n{'asin': \n{'asin': 'B2'}\n")
+    ratings = tmp_path / "ratings.csv"
+    ratings.write_text("u1,B1,5.0,1380585600\nu2,B2,3.0,1380585600\n", encoding="utf-8")
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    land_files(spark, wh, str(products), str(ratings), datetime.date(2014, 11, 1))
+    assert sorted(r.line_id for r in wh.table("raw_data", "metadata").collect()) == [1, 4]
+    assert [r.line_id for r in wh.table("raw_data", "metadata_rejects").collect()] == [3]
+    assert wh.table("raw_data", "ratings").count() == 2
+    assert spark.table("raw_data.ratings").count() == 2
