@@ -81,3 +81,8 @@ def related_product_rating_gap(spark: SparkSession, source_dir: str) -> DataFram
     inputs = Inputs(spark, source_dir)
     edges = warehouse.fact_product_related_product(inputs.records)
     return reports.related_product_rating_gap(edges, inputs.fact_rating)
+
+
+def rating_star_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly counts per star value, to spot rating inflation and feed errors."""
+    return reports.rating_star_distribution(Inputs(spark, source_dir).fact_rating)

@@ -172,3 +172,23 @@ def related_product_rating_gap(edges: DataFrame, fact: DataFrame) -> DataFrame:
     out = edges.join(src, on="product_asin", how="left").join(dst, on="related_asin", how="left")
     return out.select("product_asin", "related_asin", "label", "product_avg_rating", "related_avg_rating",
                       (F.col("related_avg_rating") - F.col("product_avg_rating")).alias("rating_gap"))
+
+
+# Star values counted in their own columns; anything else counts as out of range.
+STAR_VALUES = (1, 2, 3, 4, 5)
+
+
+def rating_star_distribution(fact: DataFrame) -> DataFrame:
+    """Per month, how many ratings gave each star value, and how many were out of range or missing.
+
+    One partial aggregate with a conditional count per star value (no pivot
+    pass to discover values, since the star scale is fixed).
+    """
+    dated = fact.where(F.col("event_timestamp").isNotNull())
+    r = F.col("rating")
+    stars = [F.count_if(r == F.lit(v)).alias(f"stars_{v}") for v in STAR_VALUES]
+    in_range = r.isin([F.lit(v) for v in STAR_VALUES])
+    return dated.groupBy(year_month(F.col("event_timestamp")).alias("year_month")).agg(
+        F.count(F.lit(1)).alias("ratings"), *stars,
+        F.count_if(r.isNotNull() & ~in_range).alias("out_of_range"),
+        F.count_if(r.isNull()).alias("missing"))
