@@ -86,3 +86,8 @@ def related_product_rating_gap(spark: SparkSession, source_dir: str) -> DataFram
 def rating_star_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly counts per star value, to spot rating inflation and feed errors."""
     return reports.rating_star_distribution(Inputs(spark, source_dir).fact_rating)
+
+
+def late_rating_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many best/worst-five positions per month changed because of late ratings."""
+    return reports.late_rating_impact(Inputs(spark, source_dir).delivered_ratings)

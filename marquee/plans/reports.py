@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.time import year_month
 from marquee.operators.ranking import top_k
+from marquee.plans import marts, warehouse
 
 # Relative standard deviation asked of the approximate distinct counts; the
 # reports promise 5% relative error, five standard deviations away.
@@ -192,3 +193,33 @@ def rating_star_distribution(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("ratings"), *stars,
         F.count_if(r.isNotNull() & ~in_range).alias("out_of_range"),
         F.count_if(r.isNull()).alias("missing"))
+
+
+def late_rating_impact(delivered: DataFrame, k: int = 5) -> DataFrame:
+    """Per month and side, how many of the best/worst ``k`` positions changed once late ratings arrived.
+
+    A rating is late when its first delivery came more than 31 days after the
+    end of its event month. The month's rankings are computed twice, from the
+    ratings delivered on time and from all ratings, and compared position by
+    position. Returns ``year_month, side, late_ratings, positions_changed``.
+    """
+    typed = warehouse.typed_ratings(delivered)
+    first = typed.groupBy("user_id", "item", "rating", "event_timestamp").agg(F.min("created_at").alias("first_load"))
+    late = F.col("first_load") > F.date_add(F.last_day(F.to_date("event_timestamp")), 31)
+    flagged = first.withColumn("late", F.coalesce(late, F.lit(False)))
+    on_time = marts.monthly_item_stats(flagged.where(~F.col("late")))
+    final = marts.monthly_item_stats(flagged)
+    lates = flagged.where(F.col("late") & F.col("rating").isNotNull()).groupBy(
+        year_month(F.col("event_timestamp")).alias("year_month")).agg(F.count(F.lit(1)).alias("late_ratings"))
+
+    def ranked(stats: DataFrame, tag: str) -> DataFrame:
+        parts = [marts.top_per_month(stats, k, best=best).withColumn("side", F.lit(side))
+                 for best, side in ((True, "Top"), (False, "Bottom"))]
+        return parts[0].unionByName(parts[1]).select("year_month", "side", "rn", F.col("item").alias(tag))
+
+    both = ranked(on_time, "before").join(ranked(final, "after"), on=["year_month", "side", "rn"], how="full")
+    changed = both.groupBy("year_month", "side").agg(
+        F.count_if(~F.col("before").eqNullSafe(F.col("after"))).alias("positions_changed"))
+    out = changed.join(lates, on="year_month", how="left")
+    return out.select("year_month", "side", F.coalesce(F.col("late_ratings"), F.lit(0)).cast("long").alias("late_ratings"),
+                      F.col("positions_changed").cast("long"))
