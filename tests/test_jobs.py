@@ -119,3 +119,30 @@ def test_feed_stream_restart_resumes_without_doubling(spark, source):
     again = feed_stream.run_feed_stream(spark, source, wh, with_marts=False)
     assert bag(feed_stream.streamed_fact(spark, again)) == before
     assert before == bag(feed_only_fact(spark, source))
+
+
+def test_guarded_write_fails_on_an_over_long_value(spark, tmp_path):
+    from marquee.sources.catalog import Warehouse
+    from marquee.sources.sinks import check_max_lengths
+
+    # Made-up mart row whose title exceeds the declared 256 characters.
+    rows = spark.createDataFrame([("Top 1", "x" * 257, "2014.1")], "label string, movie string, year_month string")
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    with pytest.raises(Exception):
+        wh.write(check_max_lengths(rows, "top_bottom_five"), "dm_rating", "top_bottom_five")
+    ok = spark.createDataFrame([("Top 1", "x" * 256, "2014.1")], "label string, movie string, year_month string")
+    assert wh.write(check_max_lengths(ok, "top_bottom_five"), "dm_rating", "top_bottom_five").count() == 1
+
+
+def test_end_to_end_logs_every_check_and_exports_both_marts(spark, source):
+    import datetime
+
+    from marquee.jobs.export import end_to_end_refresh
+
+    stamp = datetime.datetime(2014, 11, 3, 6, 0, 0)
+    log = end_to_end_refresh(spark, source, run_time=stamp)
+    suites = spark.read.parquet(f"{source}/check_suites.parquet").collect()
+    assert log.count() == sum(len(r.expectations) for r in suites)
+    assert {r.datetime_value for r in log.select("datetime_value").distinct().collect()} == {stamp}
+    failed = log.where("raised_exception").collect()
+    assert failed and all(r.status == "Failed" and r.exception_message for r in failed)
