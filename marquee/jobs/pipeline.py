@@ -42,29 +42,36 @@ def _guard(df: DataFrame, table: str, enforce_lengths: bool) -> DataFrame:
     return check_max_lengths(df, table) if enforce_lengths else df
 
 
+def _land_lines(wh: Warehouse, lines: DataFrame, raw_ratings: DataFrame) -> None:
+    """Parse product lines once, store the parse, and split it into the raw and staging tables."""
+    parsed = wh.write(products.parse_product_lines(spread_small_input(lines)), "staging", "parsed_product_lines")
+    run_together(
+        lambda: wh.write(parsed.where("accepted").select("line_id", "json_text", "created_at"), "raw_data", "metadata"),
+        lambda: wh.write(parsed.where(~F.col("blank") & ~F.col("accepted")).select(
+            "line_id", F.col("json_text").alias("line"), "created_at"), "raw_data", "metadata_rejects"),
+        lambda: wh.write(parsed.where("accepted").select("line_id", "created_at", "record"),
+                         "staging", "product_records"),
+        lambda: wh.write(raw_ratings, "raw_data", "ratings"))
+
+
 def land(wh: Warehouse, inputs: Inputs, enforce_lengths: bool = False) -> None:
     """Raw layer: loaded product lines, their rejects, and the typed bulk ratings.
 
-    With ``enforce_lengths`` a value longer than its declared column length
-    fails the write (as a length-limited database column would); by default
-    values are stored whole and ``length_violations`` reports them.
+    The typed records of the loaded lines are staged from the same single
+    parse. With ``enforce_lengths`` a value longer than its declared column
+    length fails the write (as a length-limited database column would); by
+    default values are stored whole and ``length_violations`` reports them.
     """
-    parsed = products.parse_product_lines(spread_small_input(inputs.landed_products))
     raw = _guard(ratings.load_ratings(inputs.delivered_ratings), "ratings", enforce_lengths)
-    run_together(
-        lambda: wh.write(parsed.where("accepted").select("line_id", "json_text", "created_at"), "raw_data", "metadata"),
-        lambda: wh.write(parsed.where(~F.col("blank") & ~F.col("accepted")).select(
-            "line_id", F.col("json_text").alias("line"), "created_at"), "raw_data", "metadata_rejects"),
-        lambda: wh.write(raw, "raw_data", "ratings"))
+    _land_lines(wh, inputs.landed_products, raw)
 
 
 def build_core(wh: Warehouse, inputs: Inputs) -> None:
-    """Core layer from the raw layer, parsing each product line once.
+    """Core layer from the raw layer and the staged product records.
 
     Tables that do not depend on each other are written by concurrent jobs.
     """
-    metadata = wh.table("raw_data", "metadata")
-    staged = wh.write(products.product_records(spread_small_input(metadata)), "staging", "product_records")
+    staged = wh.table("staging", "product_records")
     raw_ratings = wh.table("raw_data", "ratings")
 
     def categories_and_bridges() -> None:
@@ -114,14 +121,8 @@ def land_files(spark: SparkSession, wh: Warehouse, product_path: str, ratings_pa
     ``load_date``.
     """
     lines = products.read_landed_lines(spark, product_path, load_date)
-    raw_ratings = ratings.land_ratings_csv(spark, ratings_path, load_date)
-    raw_ratings = wh.write(raw_ratings, "staging", "ratings_delivery")
-    parsed = products.parse_product_lines(lines)
-    run_together(
-        lambda: wh.write(parsed.where("accepted").select("line_id", "json_text", "created_at"), "raw_data", "metadata"),
-        lambda: wh.write(parsed.where(~F.col("blank") & ~F.col("accepted")).select(
-            "line_id", F.col("json_text").alias("line"), "created_at"), "raw_data", "metadata_rejects"),
-        lambda: wh.write(raw_ratings, "raw_data", "ratings"))
+    raw_ratings = wh.write(ratings.land_ratings_csv(spark, ratings_path, load_date), "staging", "ratings_delivery")
+    _land_lines(wh, lines, raw_ratings)
 
 
 def staging_views(wh: Warehouse) -> None:
