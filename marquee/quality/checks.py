@@ -81,8 +81,17 @@ def _number(value: Any, name: str) -> float | None:
 
 
 def _regex_compiles(spark, pattern: str) -> bool:
+    """Whether Spark's (Java) regular-expression engine accepts the pattern."""
+    jvm = getattr(spark, "_jvm", None)
+    if jvm is None:
+        import re
+        try:
+            re.compile(pattern)
+            return True
+        except re.error:
+            return False
     try:
-        spark._jvm.java.util.regex.Pattern.compile(pattern)
+        jvm.java.util.regex.Pattern.compile(pattern)
         return True
     except Exception:
         return False
