@@ -146,3 +146,22 @@ def test_end_to_end_logs_every_check_and_exports_both_marts(spark, source):
     assert {r.datetime_value for r in log.select("datetime_value").distinct().collect()} == {stamp}
     failed = log.where("raised_exception").collect()
     assert failed and all(r.status == "Failed" and r.exception_message for r in failed)
+
+
+def test_profile_tables_skips_tables_already_profiled(spark, source):
+    import datetime
+
+    from marquee.jobs.pipeline import refresh_warehouse
+    from marquee.jobs.profiling import profile_warehouse_tables
+
+    wh = refresh_warehouse(spark, source)
+    targets = spark.read.parquet(f"{source}/profile_targets.parquet")
+    out = f"{wh.root}/profiles"
+    first = profile_warehouse_tables(spark, wh, targets, out, datetime.date(2014, 11, 15))
+    profiled = {(r.schema_name, r.table_name) for r in first.select("schema_name", "table_name").distinct().collect()}
+    assert ("core_dwh", "fact_rating") in profiled and ("raw_data", "ratings") in profiled
+    assert not any(t.startswith("archive_") for _, t in profiled)
+    columns = {r.kwargs for r in first.where("table_name = 'fact_rating' AND column_name IS NULL").collect()}
+    assert any('"event_timestamp"' in k for k in columns)
+    again = profile_warehouse_tables(spark, wh, targets, out, datetime.date(2014, 11, 15))
+    assert again.count() == 0
