@@ -123,7 +123,7 @@ def category_rating_summary(categories: DataFrame, bridge: DataFrame, fact: Data
         F.coalesce(F.col("products"), F.lit(0)).cast("long").alias("products"),
         F.coalesce(F.col("rated_products"), F.lit(0)).cast("long").alias("rated_products"),
         F.coalesce(F.col("ratings"), F.lit(0)).cast("long").alias("ratings"),
-        (F.col("_sum").cast("double") / F.col("ratings")).alias("avg_rating"),
+        F.try_divide(F.col("_sum").cast("double"), F.col("ratings").cast("double")).alias("avg_rating"),
     )
 
 

@@ -162,11 +162,11 @@ def _error_result(suite: Suite, check: C.Check) -> Column:
 def _count_result(suite: Suite, check: C.Check, n: Column, m: Column, u: Column) -> Column:
     mostly = float(check.kwargs.get("mostly") if check.kwargs.get("mostly") is not None else 1.0)
     if check.expectation_type == C.NOT_NULL:
-        ok = (n == 0) | ((n - m).cast("double") / n.cast("double") >= F.lit(mostly))
+        ok = (n == 0) | (F.try_divide((n - m).cast("double"), n.cast("double")) >= F.lit(mostly))
         return _result(suite, check, status=_status(ok), element_count=n, unexpected_count=m,
                        unexpected_percent=_pct(m, n), unexpected_percent_total=_pct(m, n))
     present = n - m
-    ok = (present == 0) | ((present - u).cast("double") / present.cast("double") >= F.lit(mostly))
+    ok = (present == 0) | (F.try_divide((present - u).cast("double"), present.cast("double")) >= F.lit(mostly))
     return _result(suite, check, status=_status(ok), element_count=n, missing_count=m,
                    missing_percent=_pct(m, n), unexpected_count=u, unexpected_percent=_pct(u, present),
                    unexpected_percent_total=_pct(u, n), unexpected_percent_nonmissing=_pct(u, present))

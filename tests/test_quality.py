@@ -121,3 +121,17 @@ def test_profile_batch_keeps_latest_partition(spark):
     assert P.profile_batch(other, datetime.date(2014, 11, 15)).count() == 0
     assert P.mask_matches("fact_*", "fact_rating") and not P.mask_matches("fact_*", "dim_product")
     assert P.mask_matches("ratings", "ratings") and not P.mask_matches("rat?ngs", "ratings")
+
+
+def test_empty_batch_gives_results_not_errors(spark):
+    df = spark.createDataFrame([], "v string, x double")
+    r = run(spark, df,
+            (C.NOT_NULL, {"column": "v"}),
+            (C.UNIQUE, {"column": "v"}),
+            (C.REGEX, {"column": "v", "regex": "a"}),
+            (C.MEAN, {"column": "x"}),
+            (C.UNIQUE_PROPORTION, {"column": "v"}),
+            (C.QUANTILES, {"column": "x", "quantile_ranges": {"quantiles": [0.5], "value_ranges": [[None, None]]}}))
+    assert [r[i].status for i in (1, 2, 3)] == ["Success"] * 3
+    assert [r[i].status for i in (4, 5, 6)] == ["Failed"] * 3
+    assert all(r[i].element_count in (0, None) and not r[i].raised_exception for i in r)
