@@ -257,7 +257,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         raise ValueError("window must be at least 3 words")
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets, homes = 4 * parts, 4 * parts + 1
+    # Packed rows number up to buckets times homes; an odd number of homes spreads evenly stepped ids.
+    buckets, homes = parts, 2 * parts + 1
     docs = docs.drop("n_words", "n_removed")
     fields = T.StructType([T.StructField(f.name, f.dataType, True) for f in docs.schema]
                           + [T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
