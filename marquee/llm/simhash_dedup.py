@@ -82,7 +82,9 @@ def near_pairs(prints: DataFrame, max_distance: int = 2) -> DataFrame:
         raise ValueError("max_distance must be even")
     flips = [sum(1 << b for b in bits) for n in range(max_distance // 2 + 1) for bits in combinations(range(64), n)]
     flips = F.array(*[F.lit(x - (1 << 64) if x >= 1 << 63 else x).cast("long") for x in flips])
-    balls = (prints.select("fingerprint").distinct().select("fingerprint", F.explode(flips).alias("flip"))
+    # Each row turns into many, so small partitions are not merged here.
+    parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    balls = (prints.select("fingerprint").distinct().repartition(parts).select("fingerprint", F.explode(flips).alias("flip"))
              .select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("middle")))
     met = balls.withColumn("least", F.min("fingerprint").over(Window.partitionBy("middle")))
     pairs = met.where("least <> fingerprint").select(F.col("fingerprint").alias("a"), F.col("least").alias("b")).distinct()
