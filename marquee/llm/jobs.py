@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import compression_classifier, decontamination, mixing, simhash_dedup, substring_dedup
+from marquee.llm import compression_classifier, decontamination, license_scan, mixing, quality_rules, simhash_dedup, substring_dedup
 from marquee.sources.tables import read_source
 
 KEEP_SCORE = 0.3
@@ -53,3 +53,13 @@ def passages_removed(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, also with other numbers, names or units."""
     return decontamination.find_leaks(read_source(spark, source_dir, "documents"), read_source(spark, source_dir, "benchmark"))
+
+
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measures of every document's text and whether it passes the quality rules."""
+    return quality_rules.judge(read_source(spark, source_dir, "documents"))
+
+
+def license_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licence statements of every document, with where the telling phrases stand."""
+    return license_scan.scan_licenses(read_source(spark, source_dir, "documents"))
