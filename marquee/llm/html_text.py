@@ -140,7 +140,7 @@ class BlockField:
         return "\n".join(reversed(kept))
 
 
-def train(labelled: DataFrame, html_col: str = "html", text_col: str = "text", most_pages: int = 1000, steps: int = 50) -> BlockField:
+def train(labelled: DataFrame, html_col: str = "html", text_col: str = "text", most_pages: int = 1000, steps: int = 80) -> BlockField:
     """Fit on at most ``most_pages`` pages whose main text is known, one block per line.
 
     Maximises the conditional likelihood of the labels with a small penalty on

@@ -43,7 +43,7 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def ngrams(host: Column, path: Column, sizes: Sequence[int] = (3, 4, 5)) -> Column:
+def ngrams(host: Column, path: Column, sizes: Sequence[int] = (4, 5, 6)) -> Column:
     """Character n-grams of host and path, each between marks for its ends and with digits made alike."""
     text = F.concat(F.lit("^"), host, F.lit("$"), F.translate(path, "0123456789", "0000000000"), F.lit("$"))
     grams = [F.when(F.length(text) >= n, F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1))), lambda i, n=n: F.substring(text, i, n)))
@@ -57,7 +57,7 @@ def train(labelled: DataFrame, url_col: str = "url", label_col: str = "blocked")
     rows = labelled.where(url.isNotNull() & F.col(label_col).isNotNull()).select(
         ngrams(host_of(url), path_of(url)).alias("grams"), F.col(label_col).cast("double").alias("label"))
     return Pipeline(stages=[HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True),
-                            LogisticRegression(regParam=0.002, maxIter=100)]).fit(rows)
+                            LogisticRegression(regParam=0.005, maxIter=100)]).fit(rows)
 
 
 def judge(pages: DataFrame, model: PipelineModel, rules: Sequence[UrlRule] = (), id_col: str = "page_id", url_col: str = "url",
