@@ -24,11 +24,16 @@ def mixture(spark: SparkSession, source_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
 
 
-def quality_model(spark: SparkSession, source_dir: str) -> compression_classifier.CompressionModel:
-    """Trained on the labelled documents outside the held-out fifth."""
+def quality_model(spark: SparkSession, source_dir: str, most_per_class: int = 1000) -> compression_classifier.CompressionModel:
+    """Trained on up to ``most_per_class`` labelled documents of either kind outside the held-out fifth.
+
+    The few documents are picked from the narrow labels table, so no text is shuffled.
+    """
+    labels = read_source(spark, source_dir, "labels").where(~_held_out() & F.col("doc_id").isNotNull())
+    labels = labels.select("doc_id", F.col("quality").alias("label"))
+    picked = [labels.where(F.col("label") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_per_class) for kind in (0, 1)]
     docs = read_source(spark, source_dir, "documents").select("doc_id", "text")
-    labels = read_source(spark, source_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    return compression_classifier.train(docs.where(~_held_out()).join(labels, "doc_id"))
+    return compression_classifier.train(docs.join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id"), most_per_class=most_per_class)
 
 
 def _held_out() -> Column:
