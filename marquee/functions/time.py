@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Epoch seconds of the first second of year 1 and the last of year 9999.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
 
 def epoch_to_timestamp_ntz(seconds: Column) -> Column:
     """Wall-clock UTC time that many seconds after 1970-01-01, as TIMESTAMP_NTZ.
 
-    Built by interval arithmetic on a zone-less timestamp, so the result does
-    not depend on ``spark.sql.session.timeZone``.
+    Fractions are kept to the microsecond; a time outside the years 1 to 9999
+    is NULL. Built by interval arithmetic on a zone-less timestamp, so the
+    result does not depend on ``spark.sql.session.timeZone``.
     """
-    whole = seconds.cast("long")
-    base = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_add("SECOND", whole, base)
+    within = F.when((seconds >= FIRST_SECOND) & (seconds <= LAST_SECOND), seconds)
+    micros = (within.cast("decimal(20,6)") * 1_000_000).cast("long")
+    return F.timestamp_add("MICROSECOND", micros, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
 
 
 def year_month(ts: Column) -> Column:

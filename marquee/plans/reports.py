@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.time import year_month
+from marquee.functions.time import epoch_to_timestamp_ntz, year_month
 from marquee.operators.ranking import top_k
 from marquee.plans import marts, warehouse
 
@@ -80,8 +80,7 @@ def late_rating_report(delivered: DataFrame) -> DataFrame:
     Late: loaded more than 31 days after the end of the event's month.
     Early: loaded before the event's UTC date.
     """
-    event_date = F.to_date(F.timestamp_add("SECOND", F.col("event_timestamp").cast("long"),
-                                           F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")))
+    event_date = F.to_date(epoch_to_timestamp_ntz(F.col("event_timestamp")))
     rows = delivered.select("created_at", event_date.alias("_event_date"))
     late = F.col("created_at") > F.date_add(F.last_day("_event_date"), 31)
     early = F.col("created_at") < F.col("_event_date")

@@ -11,7 +11,10 @@ import json
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import Any
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -256,8 +259,8 @@ def evaluate_suite(spark: SparkSession, suite: Suite, batch: DataFrame, approx:
     return out
 
 
-def _per_suite(suites: list[Suite], build: Callable[[Suite], DataFrame | None]) -> list[DataFrame]:
-    """Build one plan per suite; plans are independent, so they are built on several threads."""
+def _per_suite(suites: list[Suite], build: Callable[[Suite], Any]) -> list:
+    """What ``build`` returns for each suite, without None; suites are independent, so several run at once."""
     if not suites:
         return []
     with ThreadPoolExecutor(max_workers=min(8, len(suites))) as pool:
@@ -271,10 +274,28 @@ def _union(parts: list[DataFrame]) -> DataFrame | None:
     return out
 
 
+def _failed_suite(suite: Suite, error: Exception) -> list[tuple]:
+    """One failed result per check of a suite that could not run."""
+    known = {"suite_name": suite.suite_name, "schema_name": suite.schema_name, "table_name": suite.table_name,
+             "status": "Failed", "raised_exception": True, "exception_message": str(error)}
+    return [tuple((known | {"check_index": i, "check_type": kind, "check_condition": kwargs}).get(name) for name in RESULT_SCHEMA.names)
+            for i, (kind, kwargs) in enumerate(suite.expectations, 1)]
+
+
 def evaluate_suites(spark: SparkSession, suites: list[Suite], lookup: TableLookup, approx: bool = False) -> DataFrame:
-    """Results of every check of every suite, unioned."""
-    out = _union(_per_suite(suites, lambda s: evaluate_suite(spark, s, batch_for(spark, s, lookup), approx)))
-    return out if out is not None else spark.createDataFrame([], RESULT_SCHEMA)
+    """Results of every check of every suite.
+
+    Each suite runs as a job of its own and yields one row per check. A missing
+    table, a bad filter or query, or an error in the data fails the checks of
+    that suite only.
+    """
+    def rows(suite: Suite) -> list[tuple]:
+        try:
+            return [tuple(r) for r in evaluate_suite(spark, suite, batch_for(spark, suite, lookup), approx).collect()]
+        except (PySparkException, Py4JError) as error:
+            return _failed_suite(suite, error)
+
+    return spark.createDataFrame([row for found in _per_suite(suites, rows) for row in found], RESULT_SCHEMA)
 
 
 def suite_batch_sizes(spark: SparkSession, suites: list[Suite], lookup: TableLookup) -> DataFrame:
@@ -295,7 +316,21 @@ def unexpected_values(spark: SparkSession, suites: list[Suite], lookup: TableLoo
     Offending rows are grouped by value (partially aggregated), and a per-check
     group limit keeps the ``limit`` most frequent, ties by value text.
     """
-    def per_suite(s: Suite) -> DataFrame | None:
+    value_schema = "suite_name string, check_index int, value string, value_count bigint"
+
+    def per_suite(s: Suite) -> list[tuple] | None:
+        try:
+            found = offending(s)
+            return None if found is None else [tuple(r) for r in most_frequent(found).collect()]
+        except (PySparkException, Py4JError):
+            return None  # its checks are reported as failed with the error
+
+    def most_frequent(found: DataFrame) -> DataFrame:
+        ranked = top_k(found, ["suite_name", "check_index"],
+                       [F.col("value_count").desc(), F.col("value").asc_nulls_first()], limit, rank_col="_rank")
+        return ranked.select("suite_name", "check_index", "value", F.col("value_count").cast("long"))
+
+    def offending(s: Suite) -> DataFrame | None:
         batch = batch_for(spark, s, lookup)
         found = []
         for c in resolve_suite(spark, s, batch):
@@ -316,15 +351,7 @@ def unexpected_values(spark: SparkSession, suites: list[Suite], lookup: TableLoo
                                         F.lit(c.index).alias("check_index"), "value", "value_count"))
         return _union(found)
 
-    parts = _per_suite(suites, per_suite)
-    if not parts:
-        return spark.createDataFrame([], "suite_name string, check_index int, value string, value_count bigint")
-    allv = parts[0]
-    for p in parts[1:]:
-        allv = allv.unionByName(p)
-    ranked = top_k(allv, ["suite_name", "check_index"],
-                   [F.col("value_count").desc(), F.col("value").asc_nulls_first()], limit, rank_col="_rank")
-    return ranked.select("suite_name", "check_index", "value", F.col("value_count").cast("long"))
+    return spark.createDataFrame([row for rows in _per_suite(suites, per_suite) for row in rows], value_schema)
 
 
 def log_rows(results: DataFrame, unexpected: DataFrame, run_time: datetime.datetime) -> DataFrame:

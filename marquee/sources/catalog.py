@@ -2,8 +2,9 @@
 
 Each table lives at ``<root>/<layer>/<table>`` and is registered as an
 external table ``<layer>.<table>``, so suites and ad-hoc SQL address it by its
-qualified name. Writes go to the table's own folder only; nothing outside the
-root is touched.
+qualified name. Writes go to the table's own folder only. Tables registered
+here carry a property that says so; a table of the same name without it belongs
+to someone else and is never dropped or replaced.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.session import scratch_root
 
+OWNED = "marquee.warehouse"
+
 
 class Warehouse:
     """A warehouse rooted at a shared folder."""
@@ -30,11 +33,15 @@ class Warehouse:
             self._layers.add(layer)
 
     def register(self, layer: str, table: str, path: str | None = None) -> None:
-        """Point ``layer.table`` at the table's folder (replacing an older registration)."""
+        """Point ``layer.table`` at the table's folder, replacing an older registration by this class only."""
         self._ensure_layer(layer)
+        if self.spark.catalog.tableExists(f"{layer}.{table}"):
+            properties = {r["key"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {layer}.{table}").collect()}
+            if OWNED not in properties:
+                raise RuntimeError(f"{layer}.{table} exists and isn't a table of this warehouse; it was left as it is")
         location = path or self.path(layer, table)
         self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{table}")
-        self.spark.sql(f"CREATE TABLE {layer}.{table} USING parquet LOCATION '{location}'")
+        self.spark.sql(f"CREATE TABLE {layer}.{table} USING parquet LOCATION '{location}' TBLPROPERTIES ('{OWNED}' = 'true')")
 
     def write(self, df: DataFrame, layer: str, table: str, mode: str = "overwrite",
               partition_by: list[str] | None = None) -> DataFrame:

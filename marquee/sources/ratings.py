@@ -71,7 +71,7 @@ def parse_feed_lines(feed: DataFrame) -> DataFrame:
         & (F.length("_f.user_id").between(1, _MAX_USER_ID))
         & (F.length("_f.item").between(1, _MAX_ITEM))
         & (F.coalesce(rating_text, F.lit("")).eqNullSafe("") | (F.regexp_like(rating_text, F.lit(_DECIMAL_NUMBER)) & rating_value.isNotNull()))
-        & F.regexp_like(ts_text, F.lit(_INTEGER)) & ts_value.isNotNull()
+        & F.regexp_like(ts_text, F.lit(_INTEGER)) & epoch_to_timestamp_ntz(ts_value).isNotNull()
     )
     out = parsed.withColumn("blank", is_blank(F.col("_line")))
     out = out.withColumn("accepted", ~F.col("blank") & F.coalesce(good, F.lit(False)))

@@ -29,10 +29,12 @@ MART_SCHEMA = f"label string, movie string, year_month string, {MONTH} string"
 
 
 def file_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Parquet files named ``name`` arriving in ``folder``, as a stream."""
-    schema = read_source(spark, folder, name.removesuffix(".parquet")).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", name)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder))
+    """The landed table ``name`` of ``folder`` as a stream: a single file, or a folder that new part files arrive in."""
+    landed = read_source(spark, folder, name.removesuffix(".parquet"))
+    stream = spark.readStream.schema(landed.schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    if any(path.endswith(f"/{name}") for path in landed.inputFiles()):
+        return stream.option("pathGlobFilter", name).parquet(folder)
+    return stream.parquet(f"{folder.rstrip('/')}/{name}")
 
 
 @dataclass
