@@ -50,8 +50,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                item_text_col: str = "text", overlap: int = 13) -> DataFrame:
     """``(id_col, item_col, n_windows, n_changed)``: documents that hold ``overlap`` template words of a benchmark item in a row.
 
-    ``n_windows`` counts the matching windows and ``n_changed`` the slots with
-    another value than the benchmark's; 0 means a literal copy. The benchmark
+    ``n_windows`` counts the matching windows and ``n_changed`` the slots within
+    them that hold another value than the benchmark's. The benchmark
     is cut at every word, documents only as often as needed for each overlap
     to hold one window whole. Windows with more slots than plain words are no
     evidence and are left out of the benchmark.
