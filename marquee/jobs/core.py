@@ -6,14 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.jobs.inputs import Inputs
+from marquee.jobs.pipeline import land_product_lines
 from marquee.operators.ranges import number_ranges
 from marquee.plans import warehouse
 from marquee.sources import products, ratings
+from marquee.sources.catalog import Warehouse
+
+
+def _store(spark: SparkSession, source_dir: str, rows: DataFrame, table: str, layer: str = "core_dwh") -> DataFrame:
+    """Replace the table in the source folder's warehouse and return it as stored."""
+    return Warehouse.of_source(spark, source_dir).write(rows, layer, table)
 
 
 def load_product_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loadable product-record lines as raw metadata: ``line_id, json_text, created_at``."""
-    return products.load_product_records(Inputs(spark, source_dir).landed_products)
+    wh = Warehouse.of_source(spark, source_dir)
+    land_product_lines(wh, Inputs(spark, source_dir).landed_products)
+    return wh.table("raw_data", "metadata")
 
 
 def product_record_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -29,12 +38,14 @@ def reject_line_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The bulk ratings with declared types: the raw ratings table."""
-    return ratings.load_ratings(Inputs(spark, source_dir).delivered_ratings)
+    return _store(spark, source_dir, ratings.load_ratings(Inputs(spark, source_dir).delivered_ratings), "ratings", "raw_data")
 
 
 def load_rating_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed rating rows of the loadable monthly feed lines."""
-    return Inputs(spark, source_dir).feed_loaded
+    """Typed rating rows of the loadable monthly feed lines; the other lines go to a quarantine table."""
+    inputs = Inputs(spark, source_dir)
+    _store(spark, source_dir, ratings.rating_feed_rejects(inputs.feed), "rating_feed_rejects", "raw_data")
+    return _store(spark, source_dir, inputs.feed_loaded, "rating_feed", "raw_data")
 
 
 def rating_feed_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -44,7 +55,7 @@ def rating_feed_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product dimension, refreshed by product id load after load."""
-    return Inputs(spark, source_dir).dim_product
+    return _store(spark, source_dir, Inputs(spark, source_dir).dim_product, "dim_product")
 
 
 def product_category_names(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -54,7 +65,7 @@ def product_category_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """The category dimension with stable ids."""
-    return Inputs(spark, source_dir).dim_category()
+    return _store(spark, source_dir, Inputs(spark, source_dir).dim_category(), "dim_category")
 
 
 def replay_category_ids(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,7 +78,7 @@ def fact_product_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bridge from products to category ids."""
     inputs = Inputs(spark, source_dir)
     names = inputs.category_names
-    return warehouse.fact_product_category(names, inputs.dim_category(names))
+    return _store(spark, source_dir, warehouse.fact_product_category(names, inputs.dim_category(names)), "fact_product_category")
 
 
 def sales_rank_entries(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -79,13 +90,15 @@ def fact_sales_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales rank per product and known category, refreshed by that pair."""
     inputs = Inputs(spark, source_dir)
     records = inputs.records
-    return warehouse.fact_sales_rank(warehouse.sales_rank_entries(records),
-                                     inputs.dim_category(warehouse.product_category_names(records)))
+    ranks = warehouse.fact_sales_rank(warehouse.sales_rank_entries(records),
+                                      inputs.dim_category(warehouse.product_category_names(records)))
+    return _store(spark, source_dir, ranks, "fact_sales_rank")
 
 
 def fact_product_related_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """Labelled related-product edges; a product's edges are replaced as a whole."""
-    return warehouse.fact_product_related_product(Inputs(spark, source_dir).records)
+    edges = warehouse.fact_product_related_product(Inputs(spark, source_dir).records)
+    return _store(spark, source_dir, edges, "fact_product_related_product")
 
 
 def related_product_degrees(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -98,7 +111,7 @@ def related_product_degrees(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_rating(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rating fact: distinct typed ratings."""
-    return Inputs(spark, source_dir).fact_rating
+    return _store(spark, source_dir, Inputs(spark, source_dir).fact_rating, "fact_rating")
 
 
 def replay_rating_batches(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -30,13 +30,13 @@ def export_marts(spark: SparkSession, wh: Warehouse, out_dir: str) -> DataFrame:
 
 def export_marts_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build both marts, export them as CSV folders and return the rows read back."""
-    wh = Warehouse(spark)
+    wh = Warehouse.of_source(spark, source_dir)
     inputs = Inputs(spark, source_dir)
     stats = inputs.monthly_stats
     products_dim = inputs.dim_product
     wh.write(marts.top_bottom_five(stats, products_dim), "dm_rating", "top_bottom_five")
     wh.write(marts.top_five_increased_rating(stats, products_dim), "dm_rating", "top_five_increased_rating")
-    return export_marts(spark, wh, f"{wh.root}/export")
+    return export_marts(spark, wh, wh.new_folder("export"))
 
 
 def length_violations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -59,12 +59,13 @@ def length_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 def end_to_end_refresh(spark: SparkSession, source_dir: str, run_time: datetime.datetime | None = None) -> DataFrame:
     """Land, model, rank, check every suite, log the results and export the marts.
 
-    Returns this run's quality-log rows; the exported CSV folders are under the
-    warehouse's ``export`` folder.
+    Returns this run's quality-log rows, which carry ``run_time``; the exported
+    CSV folders are in a new folder under the warehouse's ``export``.
     """
     wh = refresh_warehouse(spark, source_dir)
     suites = S.read_suites(Inputs(spark, source_dir).table("check_suites"))
     stamp = run_time or datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
     run_suites_and_log(spark, wh, suites, stamp)
-    export_marts(spark, wh, f"{wh.root}/export")
-    return wh.table("data_quality", "quality_log")
+    export_marts(spark, wh, wh.new_folder("export"))
+    log = wh.table("data_quality", "quality_log")
+    return log.where(F.col("datetime_value") == F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz"))

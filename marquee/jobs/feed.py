@@ -16,8 +16,9 @@ from marquee.jobs.inputs import Inputs
 from marquee.jobs.pipeline import build_marts
 from marquee.plans import warehouse
 from marquee.sources.catalog import Warehouse
-from marquee.sources.fact_store import BASE_VERSION, RatingFactStore, StopRequested
+from marquee.sources.fact_store import BASE_VERSION, RatingFactStore
 from marquee.sources.ratings import parse_feed_lines
+from marquee.sources.tables import source_version
 
 INITIAL_BATCH = "bulk ratings"
 
@@ -32,32 +33,29 @@ def stage_feed(wh: Warehouse, inputs: Inputs) -> DataFrame:
         "staging", "rating_feed")
 
 
-def apply_feed(spark: SparkSession, wh: Warehouse, source_dir: str, stop_before_commit: set[str] | None = None) -> RatingFactStore:
+def apply_feed(spark: SparkSession, wh: Warehouse, source_dir: str) -> RatingFactStore:
     """Apply every feed file not yet committed, in file-date order; returns the store.
 
-    ``stop_before_commit`` names files whose application stops after writing
-    and before committing, as an interrupted run would.
+    A replaced table of bulk ratings starts a new store, to which all files are applied again.
     """
     inputs = Inputs(spark, source_dir)
-    store = RatingFactStore(spark, f"{wh.root}/core_dwh/fact_rating_store")
+    store = RatingFactStore(spark, f"{wh.root}/rating_store/{source_version(spark, source_dir, 'product_ratings')}")
     done = set(store.applied())
     if INITIAL_BATCH not in done:
         store.apply(INITIAL_BATCH, warehouse.fact_rating(inputs.delivered_ratings), version=BASE_VERSION)
-    feed = stage_feed(wh, inputs)
-    files = feed.select("file_name", "partition_date").distinct().orderBy("partition_date", "file_name").collect()
-    for f in files:
-        if f["file_name"] in done:
-            continue
+    files = inputs.feed.select("file_name", "partition_date").distinct().orderBy("partition_date", "file_name").collect()
+    pending = [f for f in files if f["file_name"] not in done]
+    feed = stage_feed(wh, inputs) if pending else None
+    for f in pending:
         batch = feed.where(F.col("file_name") == f["file_name"]).select(
             "user_id", "item", "rating", "event_timestamp").distinct()
-        store.apply(f["file_name"], batch, version=f["partition_date"],
-                    stop_before_commit=f["file_name"] in (stop_before_commit or set()))
+        store.apply(f["file_name"], batch, version=f["partition_date"])
     return store
 
 
 def incremental_rating_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge every feed file into the stored fact, rebuild both marts, return the fact."""
-    wh = Warehouse(spark)
+    wh = Warehouse.of_source(spark, source_dir)
     store = apply_feed(spark, wh, source_dir)
     fact = wh.write(store.current(), "core_dwh", "fact_rating")
     wh.write(warehouse.dim_product(Inputs(spark, source_dir).records), "core_dwh", "dim_product")
@@ -66,27 +64,5 @@ def incremental_rating_refresh(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def rerun_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply the feed with a stop inside every file, restarting after each, and return the fact.
-
-    Every file is interrupted once between writing and committing; the run is
-    then started again and resumes at that file. Finally one committed file is
-    applied a second time, which changes nothing.
-    """
-    wh = Warehouse(spark)
-    inputs = Inputs(spark, source_dir)
-    names = [r["file_name"] for r in inputs.feed.select("file_name", "partition_date").distinct()
-             .orderBy("partition_date", "file_name").collect()]
-    pending = set(names)
-    while True:
-        try:
-            store = apply_feed(spark, wh, source_dir, stop_before_commit=pending)
-            break
-        except StopRequested as stop:
-            pending.discard(str(stop))
-    if names:
-        feed = wh.table("staging", "rating_feed")
-        first = feed.where(F.col("file_name") == names[0])
-        version = feed.where(F.col("file_name") == names[0]).agg(F.max("partition_date")).first()[0]
-        store.apply(f"{names[0]} (again)", first.select("user_id", "item", "rating", "event_timestamp").distinct(),
-                    version=version)
-    return store.current()
+    """Resume the feed at the first file that no earlier run committed, and return the fact."""
+    return apply_feed(spark, Warehouse.of_source(spark, source_dir), source_dir).current()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.plans import marts, warehouse
 from marquee.sources import products, ratings
 from marquee.session import ensure_checkpoint_dir
-from marquee.sources.tables import read_source, spread_small_input
+from marquee.sources.tables import read_source
 
 
 class Inputs:
@@ -35,7 +35,7 @@ class Inputs:
         the lineage of everything built on it.
         """
         ensure_checkpoint_dir(self.spark)
-        parsed = products.product_records(spread_small_input(self.landed_products))
+        parsed = products.product_records(self.landed_products)
         return parsed.checkpoint(eager=True)
 
     @property

@@ -29,7 +29,8 @@ def bottom_five_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_bottom_five(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flagship mart: best and worst five per month, labelled and titled."""
     inputs = Inputs(spark, source_dir)
-    return marts.top_bottom_five(inputs.monthly_stats, inputs.dim_product)
+    mart = marts.top_bottom_five(inputs.monthly_stats, inputs.dim_product)
+    return Warehouse.of_source(spark, source_dir).write(mart, "dm_rating", "top_bottom_five")
 
 
 def previous_month_rating(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,7 +62,8 @@ def top_five_increases(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_five_increased_rating(spark: SparkSession, source_dir: str) -> DataFrame:
     """Most-improved mart in calendar month order."""
     inputs = Inputs(spark, source_dir)
-    return marts.top_five_increased_rating(inputs.monthly_stats, inputs.dim_product)
+    mart = marts.top_five_increased_rating(inputs.monthly_stats, inputs.dim_product)
+    return Warehouse.of_source(spark, source_dir).write(mart, "dm_rating", "top_five_increased_rating")
 
 
 def top_five_increased_rating_text_order(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -78,7 +80,7 @@ def refresh_rating_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     its table in full.
     """
     inputs = Inputs(spark, source_dir)
-    wh = Warehouse(spark)
+    wh = Warehouse.of_source(spark, source_dir)
     run_together(lambda: wh.write(inputs.fact_rating, "core_dwh", "fact_rating"),
                  lambda: wh.write(inputs.dim_product, "core_dwh", "dim_product"))
     build_marts(wh)

@@ -19,7 +19,6 @@ from marquee.plans import marts, warehouse
 from marquee.sources import products, ratings
 from marquee.sources.catalog import Warehouse
 from marquee.sources.sinks import check_max_lengths
-from marquee.sources.tables import spread_small_input
 
 CORE_TABLES = ("dim_product", "dim_category", "fact_product_category", "fact_sales_rank",
                "fact_product_related_product", "fact_rating")
@@ -42,16 +41,15 @@ def _guard(df: DataFrame, table: str, enforce_lengths: bool) -> DataFrame:
     return check_max_lengths(df, table) if enforce_lengths else df
 
 
-def _land_lines(wh: Warehouse, lines: DataFrame, raw_ratings: DataFrame) -> None:
+def land_product_lines(wh: Warehouse, lines: DataFrame) -> None:
     """Parse product lines once, store the parse, and split it into the raw and staging tables."""
-    parsed = wh.write(products.parse_product_lines(spread_small_input(lines)), "staging", "parsed_product_lines")
+    parsed = wh.write(products.parse_product_lines(lines), "staging", "parsed_product_lines")
     run_together(
         lambda: wh.write(parsed.where("accepted").select("line_id", "json_text", "created_at"), "raw_data", "metadata"),
         lambda: wh.write(parsed.where(~F.col("blank") & ~F.col("accepted")).select(
             "line_id", F.col("json_text").alias("line"), "created_at"), "raw_data", "metadata_rejects"),
         lambda: wh.write(parsed.where("accepted").select("line_id", "created_at", "record"),
-                         "staging", "product_records"),
-        lambda: wh.write(raw_ratings, "raw_data", "ratings"))
+                         "staging", "product_records"))
 
 
 def land(wh: Warehouse, inputs: Inputs, enforce_lengths: bool = False) -> None:
@@ -63,7 +61,7 @@ def land(wh: Warehouse, inputs: Inputs, enforce_lengths: bool = False) -> None:
     default values are stored whole and ``length_violations`` reports them.
     """
     raw = _guard(ratings.load_ratings(inputs.delivered_ratings), "ratings", enforce_lengths)
-    _land_lines(wh, inputs.landed_products, raw)
+    run_together(lambda: land_product_lines(wh, inputs.landed_products), lambda: wh.write(raw, "raw_data", "ratings"))
 
 
 def build_core(wh: Warehouse, inputs: Inputs) -> None:
@@ -103,7 +101,7 @@ def build_marts(wh: Warehouse, month_order: str = "calendar", enforce_lengths: b
 def refresh_warehouse(spark: SparkSession, source_dir: str, wh: Warehouse | None = None,
                       enforce_lengths: bool = False) -> Warehouse:
     """Land, model and rank: every table of the raw, core and mart layers."""
-    wh = wh or Warehouse(spark)
+    wh = wh or Warehouse.of_source(spark, source_dir)
     inputs = Inputs(spark, source_dir)
     land(wh, inputs, enforce_lengths)
     staging_views(wh)
@@ -121,8 +119,8 @@ def land_files(spark: SparkSession, wh: Warehouse, product_path: str, ratings_pa
     ``load_date``.
     """
     lines = products.read_landed_lines(spark, product_path, load_date)
-    raw_ratings = wh.write(ratings.land_ratings_csv(spark, ratings_path, load_date), "staging", "ratings_delivery")
-    _land_lines(wh, lines, raw_ratings)
+    wh.write(ratings.land_ratings_csv(spark, ratings_path, load_date), "raw_data", "ratings")
+    land_product_lines(wh, lines)
 
 
 def staging_views(wh: Warehouse) -> None:
@@ -144,7 +142,7 @@ def table_sizes(wh: Warehouse, layer: str, tables: tuple[str, ...]) -> DataFrame
 
 def refresh_core_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the raw and core layers in one run; returns the row count of each core table."""
-    wh = Warehouse(spark)
+    wh = Warehouse.of_source(spark, source_dir)
     inputs = Inputs(spark, source_dir)
     land(wh, inputs)
     build_core(wh, inputs)

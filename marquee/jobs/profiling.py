@@ -34,10 +34,10 @@ def approx_profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 def _suggest(spark: SparkSession, source_dir: str, basic_only: bool) -> DataFrame:
     ratings = Inputs(spark, source_dir).delivered_ratings
     suggestions = P.suggest_checks(P.profile_columns(ratings), ratings.columns, basic_only=basic_only)
-    wh = Warehouse(spark)
+    wh = Warehouse.of_source(spark, source_dir)
     suggestions = wh.write(suggestions, "staging", "suggested_checks")
     folder = "basic_profiles" if basic_only else "profiles"
-    P.suite_document(suggestions).coalesce(1).write.mode("overwrite").text(f"{wh.root}/{folder}/product_ratings")
+    P.suite_document(suggestions).coalesce(1).write.text(wh.new_folder(f"{folder}/product_ratings"))
     return suggestions
 
 
@@ -71,7 +71,7 @@ def profile_warehouse_tables(spark: SparkSession, wh: Warehouse, targets: DataFr
         if not spark.catalog.databaseExists(layer):
             continue
         for table in sorted(x.name for x in spark.catalog.listTables(layer)):
-            if not P.mask_matches(mask, table):
+            if not P.mask_matches(mask, table) or not wh.has(layer, table):
                 continue
             target = f"{out_dir.rstrip('/')}/{layer}/{table}"
             if _has_profile(spark, target):
@@ -83,7 +83,7 @@ def profile_warehouse_tables(spark: SparkSession, wh: Warehouse, targets: DataFr
             suggestions = P.suggest_checks(P.profile_columns(df, t["exclude_columns"]), df.columns,
                                            first_profiled=profiled[0])
             stored = wh.write(suggestions, "staging", f"suggested_{layer}_{table}")
-            P.suite_document(stored).coalesce(1).write.mode("overwrite").text(target)
+            P.suite_document(stored).coalesce(1).write.mode("append").text(target)
             parts.append(stored.select(F.lit(t["database_name"]).alias("database_name"),
                                        F.lit(layer).alias("schema_name"), F.lit(table).alias("table_name"),
                                        "expectation_type", "column_name", "kwargs"))
@@ -100,5 +100,5 @@ def profile_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh the warehouse, then profile every table matching the configured masks."""
     wh = refresh_warehouse(spark, source_dir)
     targets = Inputs(spark, source_dir).table("profile_targets")
-    return profile_warehouse_tables(spark, wh, targets, f"{wh.root}/profiles",
+    return profile_warehouse_tables(spark, wh, targets, f"{wh.root}/table_profiles",
                                     datetime.datetime.now(datetime.timezone.utc).date())

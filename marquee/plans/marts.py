@@ -102,23 +102,35 @@ def previous_month_rating(prev_stats: DataFrame) -> DataFrame:
     return prev_stats.select("year_month", "item", "avg_rating", "prev_year_month", "prev_avg_rating")
 
 
+def _exact_quotient(num: Column, den: Column, groups: int = 3) -> Column:
+    """Whole part of ``num / den`` and its next ``18 * groups`` decimals, as numbers that compare in order.
+
+    Two different quotients differ within that many decimals as long as the
+    product of their denominators has fewer digits.
+    """
+    shift = F.lit(10 ** 18).cast("decimal(19,0)")
+    digits = [F.call_function("div", num, den).alias("whole")]
+    for group in range(groups):
+        num = ((num % den).cast("decimal(20,0)") * shift).cast("decimal(38,0)")
+        digits.append(F.call_function("div", num, den).alias(f"part{group + 1}"))
+    return F.struct(*digits)
+
+
 def rating_increases(prev_stats: DataFrame) -> DataFrame:
     """Months whose average rose above the previous rated month, with the exact rise.
 
     ``s/n > s'/n'`` is tested as ``s*n' > s'*n``. The rise
-    ``(s*n' - s'*n) / (n*n')`` is kept as a decimal for ranking
-    (``increase_exact``) and as a double for output.
+    ``(s*n' - s'*n) / (n*n')``, in ten-thousandths, is kept digit by digit for
+    ranking (``increase_exact``). The published double comes from those digits,
+    so equal rises are equal doubles. Exact up to four billion ratings per item and month.
     """
     s, n = F.col("rating_sum"), F.col("rating_count").cast("decimal(20,0)")
     ps, pn = F.col("prev_rating_sum"), F.col("prev_rating_count").cast("decimal(20,0)")
-    num = (s * pn - ps * n).cast("decimal(24,4)")
-    den = (n * pn).cast("decimal(19,0)")
+    rise = ((s * pn - ps * n) * 10000).cast("decimal(38,0)")
     rose = prev_stats.where(F.col("prev_year_month").isNotNull() & (s * pn > ps * n))
-    return rose.select(
-        "year_month", "item", "prev_year_month", "month_index",
-        (num.cast("double") / den.cast("double")).alias("increase_amount"),
-        (num / den).alias("increase_exact"),
-    )
+    exact = rose.withColumn("increase_exact", _exact_quotient(rise, (n * pn).cast("decimal(20,0)")))
+    amount = F.col("increase_exact.whole") / F.lit(1e4) + F.col("increase_exact.part1") / F.lit(1e22) + F.col("increase_exact.part2") / F.lit(1e40)
+    return exact.select("year_month", "item", "prev_year_month", "month_index", amount.alias("increase_amount"), "increase_exact")
 
 
 def monthly_rating_increases(increases: DataFrame) -> DataFrame:

@@ -292,7 +292,7 @@ def evaluate_suites(spark: SparkSession, suites: list[Suite], lookup: TableLooku
     def rows(suite: Suite) -> list[tuple]:
         try:
             return [tuple(r) for r in evaluate_suite(spark, suite, batch_for(spark, suite, lookup), approx).collect()]
-        except (PySparkException, Py4JError) as error:
+        except (PySparkException, Py4JError, LookupError) as error:
             return _failed_suite(suite, error)
 
     return spark.createDataFrame([row for found in _per_suite(suites, rows) for row in found], RESULT_SCHEMA)
@@ -322,7 +322,7 @@ def unexpected_values(spark: SparkSession, suites: list[Suite], lookup: TableLoo
         try:
             found = offending(s)
             return None if found is None else [tuple(r) for r in most_frequent(found).collect()]
-        except (PySparkException, Py4JError):
+        except (PySparkException, Py4JError, LookupError):
             return None  # its checks are reported as failed with the error
 
     def most_frequent(found: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -72,3 +73,15 @@ def scratch_root(spark: SparkSession) -> str:
     configured = spark.conf.get("marquee.warehouse.dir", None)
     base = configured or ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/warehouse-{uuid.uuid4().hex}"
+
+
+def lasting_root(spark: SparkSession, source_dir: str) -> str:
+    """The folder that every run over ``source_dir`` shares, so logs, profiles and applied files outlast a run.
+
+    It lies in ``marquee.warehouse.dir``, or else in the folder that
+    ``spark.checkpoint.dir`` names. Each source folder has its own.
+    """
+    current = ensure_checkpoint_dir(spark)
+    base = spark.conf.get("marquee.warehouse.dir", None) or spark.conf.get("spark.checkpoint.dir", None) or current
+    source = source_dir.rstrip("/")
+    return f"{base.rstrip('/')}/warehouse-of-{source.rsplit('/', 1)[-1]}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"

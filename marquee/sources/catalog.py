@@ -1,63 +1,83 @@
 """The warehouse on storage: Parquet tables by layer, registered in the session catalog.
 
-Each table lives at ``<root>/<layer>/<table>`` and is registered as an
-external table ``<layer>.<table>``, so suites and ad-hoc SQL address it by its
-qualified name. Writes go to the table's own folder only. Tables registered
-here carry a property that says so; a table of the same name without it belongs
-to someone else and is never dropped or replaced.
+Every write of a table goes to a new folder ``<root>/<layer>/<table>/<version>``,
+and the newest complete version is the table. A table can therefore be read
+while it is replaced, and a failed write changes nothing. Old versions stay
+until the deployment's own clean-up removes them.
+
+The table is registered as ``<layer>.<table>``, so suites and ad-hoc SQL address
+it by its qualified name. Registered tables carry a property that says so; a
+table of the same name without it belongs to someone else and is never dropped
+or replaced.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.session import scratch_root
+from marquee.session import lasting_root, scratch_root
 
 OWNED = "marquee.warehouse"
 
 
 class Warehouse:
-    """A warehouse rooted at a shared folder."""
+    """A warehouse rooted at a shared folder; without a root, at a new one."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or scratch_root(spark)).rstrip("/")
         self._layers: set[str] = set()
 
-    def path(self, layer: str, table: str) -> str:
-        return f"{self.root}/{layer}/{table}"
+    @classmethod
+    def of_source(cls, spark: SparkSession, source_dir: str) -> Warehouse:
+        """The lasting warehouse of a source folder, with what earlier runs left in it."""
+        return cls(spark, lasting_root(spark, source_dir))
+
+    def new_folder(self, name: str) -> str:
+        """A folder name below ``name`` that no other write uses; later ones sort last."""
+        return f"{self.root}/{name}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+    def _version(self, layer: str, table: str) -> str | None:
+        """Folder of the table's newest complete version."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{layer}/{table}/*/_SUCCESS")
+        done = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path) or []
+        return max((status.getPath().getParent().toString() for status in done), default=None)
 
-    def _ensure_layer(self, layer: str) -> None:
+    def has(self, layer: str, table: str) -> bool:
+        return self._version(layer, table) is not None
+
+    def _ensure_free(self, layer: str, table: str) -> None:
+        """Create the layer if needed; raise if the table's name belongs to someone else."""
         if layer not in self._layers:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")
             self._layers.add(layer)
-
-    def register(self, layer: str, table: str, path: str | None = None) -> None:
-        """Point ``layer.table`` at the table's folder, replacing an older registration by this class only."""
-        self._ensure_layer(layer)
         if self.spark.catalog.tableExists(f"{layer}.{table}"):
             properties = {r["key"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {layer}.{table}").collect()}
             if OWNED not in properties:
                 raise RuntimeError(f"{layer}.{table} exists and isn't a table of this warehouse; it was left as it is")
-        location = path or self.path(layer, table)
-        self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{table}")
-        self.spark.sql(f"CREATE TABLE {layer}.{table} USING parquet LOCATION '{location}' TBLPROPERTIES ('{OWNED}' = 'true')")
 
     def write(self, df: DataFrame, layer: str, table: str, mode: str = "overwrite",
               partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the table's contents and return the table as stored.
+        """Write ``df`` as the table's contents (``mode='append'``: add to them) and return the table as stored.
 
         Reading back cuts the lineage: later steps start from the files.
         """
-        writer = df.write.mode(mode).format("parquet")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(self.path(layer, table))
-        self.register(layer, table)
-        return self.table(layer, table)
+        self._ensure_free(layer, table)
+        version = self._version(layer, table) if mode == "append" else None
+        location = version or self.new_folder(f"{layer}/{table}")
+        df.write.mode("append" if version else "errorifexists").partitionBy(*partition_by or []).parquet(location)
+        self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{table}")
+        self.spark.sql(f"CREATE TABLE {layer}.{table} USING parquet LOCATION '{location}' TBLPROPERTIES ('{OWNED}' = 'true')")
+        return self.spark.read.parquet(location)
 
     def table(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, table))
+        version = self._version(layer, table)
+        if version is None:
+            raise LookupError(f"{layer}.{table} is not in the warehouse {self.root}")
+        return self.spark.read.parquet(version)
 
 
 def scan_jdbc(spark: SparkSession, url: str, table: str, partition_column: str | None = None,

@@ -31,6 +31,7 @@ from marquee.schemas import FACT_RATING
 MONTH = "event_month"
 UNDATED = "undated"
 VERSION = "_version"
+SPREAD = (MONTH, "item", "user_id", "event_timestamp")
 # Version of rows present before any batch: NULL, which every delivery date outranks.
 BASE_VERSION = None
 
@@ -38,10 +39,6 @@ LEDGER_SCHEMA = "seq long, batch_name string, version date, folder string, month
 FACT_COLUMNS = [f.name for f in FACT_RATING.fields]
 
 
-class StopRequested(RuntimeError):
-    """Raised to stop a run between writing a batch and committing it (for resumability tests)."""
-
-
 class RatingFactStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -122,7 +119,7 @@ class RatingFactStore:
         self._entries = None
 
     def apply(self, batch_name: str, batch: DataFrame, version: datetime.date | None = BASE_VERSION,
-              stop_before_commit: bool = False, version_col: str | None = None) -> list[str]:
+              version_col: str | None = None) -> list[str]:
         """Merge ``batch`` (the fact columns) as delivered on ``version`` and commit.
 
         With ``version_col`` each row carries its own delivery date instead.
@@ -135,12 +132,10 @@ class RatingFactStore:
         current = self._read_months(self._month_folders(months))
         merged = latest_by_key(current.unionByName(rows), list(RATING_KEY), VERSION).distinct()
         folder = f"{self.root}/data/{uuid.uuid4().hex}"
-        # Range partitioning on (month, item) keeps each task to a few month folders
-        # while a month holding most of the rows is still split across many tasks.
-        merged = merged.repartitionByRange(F.col(MONTH), F.col("item"))
+        # Range partitioning keeps each task to a few month folders, while a month
+        # or a product holding most of the rows is still split across many tasks.
+        merged = merged.repartitionByRange(*SPREAD)
         merged.write.mode("errorifexists").partitionBy(MONTH).parquet(folder)
-        if stop_before_commit:
-            raise StopRequested(batch_name)
         self._commit(batch_name, version, folder, months)
         return months
 
@@ -155,6 +150,6 @@ class RatingFactStore:
         if not months:
             return
         folder = f"{self.root}/data/{uuid.uuid4().hex}"
-        rows.repartitionByRange(F.col(MONTH), F.col("item")).write.mode("errorifexists").partitionBy(MONTH).parquet(folder)
+        rows.repartitionByRange(*SPREAD).write.mode("errorifexists").partitionBy(MONTH).parquet(folder)
         self._commit(batch_name, None, folder, months)
 

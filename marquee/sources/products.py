@@ -56,8 +56,7 @@ def _fields_valid() -> Column:
     rank_t = _type_of("$.salesRank")
     rank_values = F.expr(
         "forall(map_values(try_variant_get(record, '$.salesRank', 'map<string,variant>')), "
-        f"v -> schema_of_variant(v) = 'VOID' OR (regexp_like(schema_of_variant(v), '{_INTEGER_TYPES}') "
-        "AND try_variant_get(v, '$', 'int') IS NOT NULL))")
+        f"v -> schema_of_variant(v) = 'VOID' OR regexp_like(schema_of_variant(v), '{_INTEGER_TYPES}'))")
     checks.append(_absent_or_null(rank_t) | (F.startswith(rank_t, F.lit("OBJECT<")) & rank_values))
     rel_t = _type_of("$.related")
     rel_values = F.expr(
@@ -75,8 +74,10 @@ def parse_product_lines(lines: DataFrame, text_col: str = "json_text") -> DataFr
 
     Adds ``blank`` (empty or white space only), ``accepted`` (loads as a product
     record) and ``record`` (the typed fields, NULL unless accepted). Every
-    non-blank line is either accepted or rejected, never both.
+    non-blank line is either accepted or rejected, never both. Of a repeated
+    key the last value counts; a sales rank beyond the column's range is NULL.
     """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col(text_col)
     # Most lines are already bare objects; only the others pay for the Unicode-aware strip.
     bare = F.startswith(text, F.lit("{")) & F.endswith(text, F.lit("}"))
@@ -99,6 +100,8 @@ def parse_product_lines(lines: DataFrame, text_col: str = "json_text") -> DataFr
         F.expr(f"try_variant_get(record, '$.{f.name}', '{f.dataType.simpleString()}')").alias(f.name)
         for f in RECORD_SCHEMA.fields
     ]
+    ranks = F.expr("transform_values(try_variant_get(record, '$.salesRank', 'map<string,bigint>'), (k, v) -> try_cast(v AS int))")
+    fields[RECORD_SCHEMA.names.index("salesRank")] = ranks.alias("salesRank")
     typed = F.when(F.col("accepted"), F.struct(*fields))
     return step.withColumn("record", typed).drop("_wrapped", "_trimmed")
 
@@ -138,11 +141,9 @@ def read_landed_lines(spark, path: str, load_date) -> DataFrame:
     single-task window.
     """
     from marquee.operators.ids import with_dense_index
-    from marquee.sources.tables import spread_small_input
 
     raw = spark.read.text(path).select(
         F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("json_text"))
     numbered = with_dense_index(raw, [F.col("_file"), F.col("_pos")], name="line_id", start=1)
-    out = numbered.select("line_id", "json_text", F.lit(load_date).cast("date").alias("created_at"))
-    return spread_small_input(out)
+    return numbered.select("line_id", "json_text", F.lit(load_date).cast("date").alias("created_at"))

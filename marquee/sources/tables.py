@@ -13,16 +13,10 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Rebalance an input that arrives in fewer splits than the cluster has cores.
-
-    A large unsplittable file (a gzip file, a Parquet file with one row group)
-    is read by one task; CPU-heavy parsing downstream then runs on one core.
-    When the scan has fewer partitions than the default parallelism, rows are
-    spread round-robin first. Inputs already split wider are left as they are,
-    so at scale this adds no shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+
+def source_version(spark: SparkSession, source_dir: str, name: str) -> str:
+    """A short text that changes when files of the landed table are added or replaced."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{source_dir.rstrip('/')}/{name}.parquet")
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files = fs.getContentSummary(path)
+    return f"{files.getLength()}-{files.getFileCount()}-{fs.getFileStatus(path).getModificationTime()}"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marquee.operators.ids import assign_new_ids, with_dense_index
 from marquee.operators.ranges import number_ranges
 from marquee.operators.refresh import latest_by_key, upsert_by_key
-from marquee.sources.fact_store import RatingFactStore, StopRequested
+from marquee.sources.fact_store import RatingFactStore
 
 
 def rows(df):
@@ -55,7 +55,11 @@ def test_number_ranges(spark):
     assert got == [("x", 1, 3, "1-3"), ("x", 5, 5, "5"), ("y", 4, 4, "4")]
 
 
-def test_store_resumes_after_a_stop_without_loss_or_doubling(spark, tmp_path):
+def stop(*_):
+    raise InterruptedError
+
+
+def test_store_resumes_after_a_stop_without_loss_or_doubling(spark, tmp_path, monkeypatch):
     ts = datetime.datetime(2014, 5, 1)
     fact = spark.createDataFrame([("u", "i", 1.0, ts), ("u", "j", 2.0, ts)],
                                  "user_id string, item string, rating double, event_timestamp timestamp_ntz")
@@ -64,8 +68,9 @@ def test_store_resumes_after_a_stop_without_loss_or_doubling(spark, tmp_path):
     batch = batch.withColumn("rating", F.col("rating").cast("decimal(10,4)"))
     store = RatingFactStore(spark, str(tmp_path / "store"))
     store.apply("initial", fact)
-    with pytest.raises(StopRequested):
-        store.apply("june", batch, version=datetime.date(2014, 6, 1), stop_before_commit=True)
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(store, "_commit", stop)
+        store.apply("june", batch, version=datetime.date(2014, 6, 1))
     assert rows(store.current()) == rows(fact)
     store.apply("june", batch, version=datetime.date(2014, 6, 1))
     store.apply("june", batch, version=datetime.date(2014, 6, 1))
