@@ -67,7 +67,9 @@ class Inputs:
 
     @property
     def monthly_stats(self) -> DataFrame:
-        return marts.monthly_item_stats(self.fact_rating)
+        # Unrated and undated rows don't count; said on the delivered columns, the scan can skip them.
+        rated = self.delivered_ratings.where("rating IS NOT NULL AND event_timestamp IS NOT NULL")
+        return marts.monthly_item_stats(warehouse.fact_rating(rated))
 
     @property
     def feed_loaded(self) -> DataFrame:
