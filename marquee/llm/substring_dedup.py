@@ -156,10 +156,15 @@ def _meet(packed: DataFrame, both: bool, homes: int) -> DataFrame:
     return met.withColumnRenamed("bucket", HOME)
 
 
-def _marked(docs: np.ndarray, names: np.ndarray, repeats: pa.Table) -> np.ndarray:
-    """Which (document, name) entries are among ``repeats``."""
-    theirs = _unpack(repeats)
-    return np.isin(pair(docs.view(np.uint64), names), pair(theirs[0].view(np.uint64), theirs[1]))
+def _keys(docs: np.ndarray, names: np.ndarray) -> np.ndarray:
+    return pair(docs.view(np.uint64), names)
+
+
+def _marked(keys: np.ndarray, repeats: np.ndarray) -> np.ndarray:
+    """Which (document, name) keys are among the sorted keys ``repeats``."""
+    if not len(repeats):
+        return np.zeros(len(keys), bool)
+    return repeats[np.minimum(np.searchsorted(repeats, keys), len(repeats) - 1)] == keys
 
 
 def _ids(rows: pa.Table | pa.RecordBatch, id_col: str, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -187,12 +192,15 @@ def _verify(id_col: str, text_col: str, window: int, buckets: int, homes: int) -
     radius = _shape(window)[1]
 
     def windows(docs, repeats):
-        for rows in slices(docs, text_col):
+        theirs = _unpack(repeats)
+        repeats = np.unique(_keys(*theirs))
+        docs = docs.filter(pc.is_in(docs.column(id_col).cast(pa.int64()), pa.array(np.unique(theirs[0]))))
+        for rows in slices(docs, text_col) if len(docs) else ():
             words = words_of(rows.column(text_col))
             names = words.names()
             at, around = _places(words, names, window)
             ids, known = _ids(rows, id_col, words)
-            at = at[_marked(ids[at], around, repeats) & known[at]]
+            at = at[_marked(_keys(ids[at], around), repeats) & known[at]]
             whole = span_names(names, window)
             near = _covered(np.maximum(at - (window - 2 * radius), 0), window - 2 * radius + 1, len(names))[:len(whole)]
             start = np.flatnonzero(near)
@@ -207,7 +215,7 @@ def _verify(id_col: str, text_col: str, window: int, buckets: int, homes: int) -
 
 
 def _cut(id_col: str, text_col: str, window: int) -> Callable:
-    def rows_without(rows: pa.Table, repeats: pa.Table) -> pa.Table:
+    def rows_without(rows: pa.Table, repeats: np.ndarray) -> pa.Table:
         words = words_of(rows.column(text_col))
         gone = np.zeros(len(words), bool)
         if len(repeats):
@@ -215,7 +223,7 @@ def _cut(id_col: str, text_col: str, window: int) -> Callable:
             ids, known = _ids(rows, id_col, words)
             start = np.arange(len(whole))
             start = start[(words.row[start] == words.row[start + window - 1]) & known[start]] if len(whole) else start
-            gone = _covered(start[_marked(ids[start], whole[start], repeats)], window, len(words))
+            gone = _covered(start[_marked(_keys(ids[start], whole[start]), repeats)], window, len(words))
         n_rows = len(words.offsets) - 1
         text = rows.column(text_col)
         if gone.any():
@@ -236,6 +244,7 @@ def _cut(id_col: str, text_col: str, window: int) -> Callable:
 
     def cut(docs: pa.Table, repeats: pa.Table) -> pa.Table:
         docs = docs.drop_columns([HOME])
+        repeats = np.unique(_keys(*_unpack(repeats)))
         return pa.concat_tables(rows_without(rows, repeats) for rows in (slices(docs, text_col) if len(docs) else [docs]))
 
     return cut
