@@ -8,7 +8,7 @@ product models read.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,9 @@ CORE_TABLES = ("dim_product", "dim_category", "fact_product_category", "fact_sal
                "fact_product_related_product", "fact_rating")
 MART_TABLES = ("top_bottom_five", "top_five_increased_rating")
 
+# Core tables built from the staged product records; the category tables are built together.
+_CATEGORY_TABLES = {"dim_category", "fact_product_category", "fact_sales_rank"}
+
 
 def run_together(*steps: Callable[[], object]) -> list[object]:
     """Run independent write steps as concurrent Spark jobs and wait for all of them.
@@ -64,15 +67,14 @@ def land(wh: Warehouse, inputs: Inputs, enforce_lengths: bool = False) -> None:
     run_together(lambda: land_product_lines(wh, inputs.landed_products), lambda: wh.write(raw, "raw_data", "ratings"))
 
 
-def build_core(wh: Warehouse, inputs: Inputs) -> None:
-    """Core layer from the raw layer and the staged product records.
+def build_core(wh: Warehouse, inputs: Inputs, tables: Collection[str] = CORE_TABLES) -> None:
+    """The core ``tables`` from the raw layer and the staged product records.
 
     Tables that do not depend on each other are written by concurrent jobs.
+    The three category tables are built together.
     """
-    staged = wh.table("staging", "product_records")
-    raw_ratings = wh.table("raw_data", "ratings")
-
     def categories_and_bridges() -> None:
+        staged = wh.table("staging", "product_records")
         names = wh.write(warehouse.product_category_names(staged), "staging", "product_category_names")
         categories = wh.write(warehouse.dim_category(inputs.category_ids, names), "core_dwh", "dim_category")
         run_together(
@@ -80,11 +82,19 @@ def build_core(wh: Warehouse, inputs: Inputs) -> None:
             lambda: wh.write(warehouse.fact_sales_rank(warehouse.sales_rank_entries(staged), categories),
                              "core_dwh", "fact_sales_rank"))
 
-    run_together(
-        categories_and_bridges,
-        lambda: wh.write(warehouse.dim_product(staged), "core_dwh", "dim_product"),
-        lambda: wh.write(warehouse.fact_product_related_product(staged), "core_dwh", "fact_product_related_product"),
-        lambda: wh.write(warehouse.fact_rating(raw_ratings), "core_dwh", "fact_rating"))
+    def build(table: str, model: Callable[[DataFrame], DataFrame], layer: str, source: str) -> Callable[[], object]:
+        return lambda: wh.write(model(wh.table(layer, source)), "core_dwh", table)
+
+    steps = {
+        "dim_product": build("dim_product", warehouse.dim_product, "staging", "product_records"),
+        "fact_product_related_product": build("fact_product_related_product", warehouse.fact_product_related_product, "staging", "product_records"),
+        "fact_rating": build("fact_rating", warehouse.fact_rating, "raw_data", "ratings"),
+    }
+    chosen = [step for table, step in steps.items() if table in tables]
+    if _CATEGORY_TABLES & set(tables):
+        chosen.insert(0, categories_and_bridges)
+    if chosen:
+        run_together(*chosen)
 
 
 def build_marts(wh: Warehouse, month_order: str = "calendar", enforce_lengths: bool = False) -> None:
@@ -123,6 +133,27 @@ def land_files(spark: SparkSession, wh: Warehouse, product_path: str, ratings_pa
     land_product_lines(wh, lines)
 
 
+def refresh_tables(spark: SparkSession, source_dir: str, names: set[str]) -> Warehouse:
+    """Build only the named tables and staging views, and what they are made from; other names are left out."""
+    wh, inputs = Warehouse.of_source(spark, source_dir), Inputs(spark, source_dir)
+    views = names & {"staging_metadata", "staging_ratings"}
+    marts_wanted = names & set(MART_TABLES)
+    names = names | ({"metadata", "ratings"} if views else set()) | ({"fact_rating", "dim_product"} if marts_wanted else set())
+    lands: list[Callable[[], object]] = []
+    if names & {"metadata", "metadata_rejects", "dim_product", "fact_product_related_product", *_CATEGORY_TABLES}:
+        lands.append(lambda: land_product_lines(wh, inputs.landed_products))
+    if names & {"ratings", "fact_rating"}:
+        lands.append(lambda: wh.write(ratings.load_ratings(inputs.delivered_ratings), "raw_data", "ratings"))
+    if lands:
+        run_together(*lands)
+    if views:
+        staging_views(wh)
+    build_core(wh, inputs, names)
+    if marts_wanted:
+        build_marts(wh)
+    return wh
+
+
 def staging_views(wh: Warehouse) -> None:
     """Expose the raw tables as the staging views the models read: ``staging_metadata``, ``staging_ratings``."""
     wh.table("raw_data", "metadata").select("line_id", "json_text", "created_at").createOrReplaceTempView("staging_metadata")

@@ -1,8 +1,8 @@
 """Jobs that check the warehouse against the declared suites and log the results.
 
-Each job refreshes the warehouse from the source folder (every suite checks a
-table as the refresh builds it), reads the suites, and evaluates them; the
-per-type jobs select one check type's rows.
+Each job reads the suites, refreshes the tables that they check (and no others)
+from the source folder, and evaluates them; the per-type jobs select one check
+type's rows.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.jobs.inputs import Inputs
-from marquee.jobs.pipeline import refresh_warehouse, run_together
+from marquee.jobs.pipeline import refresh_tables, run_together
 from marquee.quality import checks as C
 from marquee.quality import suites as S
 from marquee.sources.catalog import Warehouse
@@ -22,10 +22,11 @@ COUNT_COLUMNS = ["suite_name", "check_index", "check_column", "status", "element
                  "unexpected_count", "unexpected_percent", "raised_exception"]
 
 
-def _prepare(spark: SparkSession, source_dir: str) -> tuple[Warehouse, list[S.Suite]]:
-    wh = refresh_warehouse(spark, source_dir)
-    suites = S.read_suites(Inputs(spark, source_dir).table("check_suites"))
-    return wh, suites
+def _prepare(spark: SparkSession, source_dir: str, check_type: str | None = None) -> tuple[Warehouse, list[S.Suite]]:
+    """The suites that hold a check of ``check_type`` (all without one), and a warehouse with fresh tables for them."""
+    suites = [s for s in S.read_suites(Inputs(spark, source_dir).table("check_suites"))
+              if check_type is None or any(t == check_type for t, _ in s.expectations)]
+    return refresh_tables(spark, source_dir, {name for s in suites for name in S.names_read(s)}), suites
 
 
 def _lookup(wh: Warehouse) -> S.TableLookup:
@@ -39,13 +40,11 @@ def check_results(spark: SparkSession, source_dir: str, approx: bool = False) ->
 
 
 def _of_type(spark: SparkSession, source_dir: str, check_type: str, columns: list[str], approx: bool = False) -> DataFrame:
-    wh, suites = _prepare(spark, source_dir)
+    wh, suites = _prepare(spark, source_dir, check_type)
     chosen = [S.Suite(s.suite_name, s.schema_name, s.table_name,
                       [(t, kw) if t == check_type else ("", None) for t, kw in s.expectations],
                       s.custom_filter, s.custom_query, s.row_limit)
-              for s in suites if any(t == check_type for t, _ in s.expectations)]
-    if not chosen:
-        return S.evaluate_suites(spark, [], _lookup(wh), approx).select(*columns)
+              for s in suites]
     res = S.evaluate_suites(spark, chosen, _lookup(wh), approx)
     return res.where(F.col("check_type") == check_type).select(*columns)
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime
 import json
+import re
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -97,6 +98,11 @@ def suites_from_json_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def names_read(suite: Suite) -> set[str]:
+    """The suite's table and every name in its custom query, tables among them."""
+    return {suite.table_name, *re.findall(r"\w+", (suite.custom_query or "").lower())}
+
+
 def batch_for(spark: SparkSession, suite: Suite, lookup: TableLookup) -> DataFrame:
     """The rows a suite checks.
 
