@@ -27,9 +27,12 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group; documents without an id stay."""
+    """Keep the document with the smallest id of every near-duplicate group.
+
+    Documents without an id stay. Rows that share an id stay or go together: they go only if all are copies of others.
+    """
     groups = simhash_dedup.near_duplicates(docs, shingle=3, max_distance=2)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
+    copies = groups.groupBy("doc_id").agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("copied")).where("copied")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
