@@ -2,13 +2,15 @@
 
 Numbers, capitalised names and units become typed placeholders, so a question
 asked again with other values keeps its template. Windows of the templates are
-joined on their hash. A match then has to span ``overlap`` words, and its slots
-must be filled consistently: one value of the benchmark always stands for one
-value of the document. Everything runs as column expressions.
+joined on their hash. A match then has to span ``overlap`` words, and its slots must be filled consistently: one value
+of the benchmark always stands for one value of the document. Everything runs
+as column expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,53 +34,91 @@ def _template(words: Column) -> Column:
     return F.transform(words, lambda w: F.coalesce(_slot(w), w))
 
 
-def _windows(rows: DataFrame, window: int, overlap: int, step: int) -> DataFrame:
-    """``(id, at, hash, words)``: every ``step``-th template window with the words around it that an overlap can reach."""
-    margin = overlap - window
+def _readings(rows: DataFrame) -> DataFrame:
+    """``(id, reading, words)``: the words of each text."""
+    ways = F.array_distinct(F.array(*[F.regexp_extract_all("text", F.lit(words), F.lit(0)) for words in (TOKEN,)]))
+    return rows.where("id is not null and text is not null").select("id", F.posexplode(ways).alias("reading", "words"))
+
+
+def _plain(template: Column) -> Column:
+    return F.size(F.filter(template, lambda t: ~t.startswith("#")))
+
+
+def _cut(text: Column, span: int, window: int, step: int) -> Column:
+    """Every ``step``-th window of ``text`` with the words around it that a match of ``span`` words can reach.
+
+    Its hash is that of the template. Windows with hardly a plain word are
+    left out, since their templates meet by chance.
+    """
+    margin = span - window
+    size = F.size(text["words"])
+    least = (span + 1) // 2 - margin
+
+    def piece(i: Column) -> Column:
+        template = F.slice(text["template"], i, window)
+        key = F.when(_plain(template) >= least, F.xxhash64(template))
+        around = F.slice(text["padded"], i, window + 2 * margin) if margin else F.slice(text["words"], i, window)
+        return F.struct(F.lit(span).alias("span"), i.alias("at"), key.alias("hash"), around.alias("words"))
+
+    return F.when(size >= span, F.transform(F.sequence(F.lit(1), size - window + 1, F.lit(step)), piece))
+
+
+def _windows(texts: DataFrame, margin: int, cuts: Callable[[Column], list[Column]]) -> DataFrame:
+    """``(id, reading, span, at, hash, words)``: the windows of all ``cuts``."""
     edge = F.array_repeat(F.lit(""), margin)
-    words = F.concat(edge, F.regexp_extract_all("text", F.lit(TOKEN), 0), edge)
-    rows = rows.select("id", words.alias("words")).where(F.size("words") >= overlap + 2 * margin)
-    rows = rows.select("id", "words", _template(F.col("words")).alias("template"))
-    starts = F.sequence(F.lit(1), F.size("words") - 2 * margin - window + 1, F.lit(step))
-    cut = F.transform(starts, lambda i: F.struct(
-        i.alias("at"), F.xxhash64(F.slice("template", i + margin, window)).alias("hash"),
-        F.slice("words", i, window + 2 * margin).alias("words")))
-    return rows.select("id", F.explode(cut).alias("w")).select("id", "w.*")
+    # Slicing an array that comes from a row unpacks all of it each time; arrays made within the expression are sliced in place.
+    text = F.struct(F.transform("words", lambda w: w).alias("words"), _template(F.col("words")).alias("template"),
+                    F.concat(edge, F.col("words"), edge).alias("padded"))
+    found = F.flatten(F.flatten(F.transform(F.array(text), lambda t: F.filter(F.array(*cuts(t)), lambda c: c.isNotNull()))))
+    return texts.select("id", "reading", F.explode(found).alias("w")).select("id", "reading", "w.*")
+
+
+def _holds_match(pairs: Column, span: Column, window: Column) -> Column:
+    """Whether ``span`` pairs in a row agree: word for word, or as templates with plain words enough and consistent slots."""
+    def agrees(i: Column) -> Column:
+        part = F.slice(pairs, i, span)
+        consistent = F.size(F.array_distinct(part)) == F.size(F.array_distinct(F.transform(part, lambda p: p["a"])))
+        alike = F.forall(part, lambda p: (p["a"] != "") & (F.coalesce(_slot(p["a"]), p["a"]) == F.coalesce(_slot(p["b"]), p["b"])))
+        plain = F.size(F.filter(part, lambda p: _slot(p["a"]).isNull()))
+        return F.forall(part, lambda p: (p["a"] != "") & (p["a"] == p["b"])) | (alike & consistent & (2 * plain >= window))
+    return F.exists(F.sequence(F.lit(1), F.size(pairs) - span + 1), agrees)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
                item_text_col: str = "text", overlap: int = 13) -> DataFrame:
     """``(id_col, item_col, n_windows, n_changed)``: documents that hold ``overlap`` template words of a benchmark item in a row.
 
+    Any ``overlap`` words in a row decide for themselves: edits elsewhere in the
+    passage don't matter.
+
     ``n_windows`` counts the matching windows and ``n_changed`` the slots within
     them that hold another value than the benchmark's. The benchmark
     is cut at every word, documents only as often as needed for each overlap
-    to hold one window whole. Windows with more slots than plain words are no
-    evidence and are left out of the benchmark.
+    to hold one window whole.
 
     Null texts and ids match nothing; texts with fewer than ``overlap`` words
-    can't match; repeated rows give one result. Spark broadcasts the
-    benchmark's windows while they are small and shuffles both sides beyond.
+    can't match; repeated rows give one result. Spark
+    broadcasts the benchmark's windows while they are small and shuffles both
+    sides beyond.
     """
-    window = max(3, (overlap + 3) // 2)
-    step = overlap - window + 1
-    items = benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text")).where("id is not null and text is not null").distinct()
-    theirs = _windows(items, window, overlap, 1).where(
-        2 * F.size(F.filter(F.slice("words", overlap - window + 1, window), lambda w: _slot(w).isNull())) >= window)
-    theirs = theirs.select(F.col("id").alias("item"), F.col("at").alias("item_at"), "hash", F.col("words").alias("theirs"))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    met = _windows(texts, window, overlap, step).join(theirs, "hash")
-
-    # One mark per word around the match: do the templates agree there?
-    alike = F.zip_with(_template(F.col("theirs")), _template(F.col("words")), lambda a, b: F.when((a == b) & (a != ""), "1").otherwise("0"))
-    met = met.where(F.instr(F.array_join(alike, ""), "1" * overlap) > 0)
-    middle = [F.slice(c, overlap - window + 1, window) for c in ("theirs", "words")]
-    slots = F.filter(F.zip_with(*middle, lambda a, b: F.when(_slot(a).isNotNull(), F.struct(a.alias("a"), b.alias("b")))), lambda x: x.isNotNull())
-    copies = (met.groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("shift"))
-              .agg(F.count("*").alias("n_windows"), F.array_distinct(F.flatten(F.collect_list(slots))).alias("slots")))
-    consistent = F.size("slots") == F.size(F.array_distinct(F.col("slots.a")))
-    changed = F.size(F.filter("slots", lambda x: x["a"] != x["b"]))
-    return (copies.where(consistent).groupBy("id", "item").agg(F.sum("n_windows").alias("n_windows"), F.min(changed).alias("n_changed"))
+    window = min(overlap, (overlap + 3) // 2)
+    margin = overlap - window
+    items = _readings(benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text")).distinct())
+    theirs = _windows(items, margin, lambda t: [_cut(t, overlap, window, 1)]).select(
+        F.col("id").alias("item"), F.col("reading").alias("item_reading"), F.col("at").alias("item_at"), "span", "hash", F.col("words").alias("theirs"))
+    texts = _readings(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
+    ours = _windows(texts, margin, lambda t: [_cut(t, overlap, window, margin + 1)])
+    met = ours.join(theirs, ["span", "hash"])
+
+    pairs = F.zip_with("theirs", "words", lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+    met = met.withColumn("pairs", pairs).withColumn("window", F.when(F.col("span") == overlap, window).otherwise(F.col("span")))
+    met = met.where(_holds_match(F.col("pairs"), F.col("span"), F.col("window")))
+    middle = F.slice("pairs", F.col("span") - F.col("window") + 1, F.col("window"))
+    changes = F.filter(middle, lambda p: p["a"] != p["b"])
+    copies = (met.groupBy("id", "item", "reading", "item_reading", (F.col("at") - F.col("item_at")).alias("shift"))
+              .agg(F.count("*").alias("n_windows"), F.size(F.array_distinct(F.flatten(F.collect_list(changes)))).alias("n_changed")))
+    read = copies.groupBy("id", "item", "reading", "item_reading").agg(F.sum("n_windows").alias("n_windows"), F.min("n_changed").alias("n_changed"))
+    return (read.groupBy("id", "item").agg(F.max("n_windows").alias("n_windows"), F.min("n_changed").alias("n_changed"))
             .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "n_windows", "n_changed"))
 
 

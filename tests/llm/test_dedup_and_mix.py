@@ -81,6 +81,20 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert decontamination.without_leaks(frame, bench).count() == 7 - len(got)
 
 
+def _leaked(spark, item, texts):
+    frame, _ = _docs(spark, texts)
+    found = decontamination.find_leaks(frame, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    return {(r["doc_id"] + 9) // 3 for r in found}
+
+
+def test_an_edit_hides_no_other_words_of_a_copied_passage(spark):
+    item = "Tom walks along the river and sings while Tom carries a red basket with fresh bread for the old miller before Tom goes home"
+    edited = item.replace("Tom goes", "Tim goes")
+    assert _leaked(spark, item, ["w " * k + edited for k in range(6)]) == set(range(6))
+    swapped = "Tim walks along the river and sings while Bob carries a red basket"
+    assert _leaked(spark, " ".join(item.split()[:13]), [swapped]) == set()
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(3)
     names = ["a", "b", "c", None, "é"]
