@@ -48,7 +48,7 @@ def _cut(text: Column, span: int, window: int, step: int) -> Column:
     """Every ``step``-th window of ``text`` with the words around it that a match of ``span`` words can reach.
 
     Its hash is that of the template. Windows with hardly a plain word are
-    left out, since their templates meet by chance.
+    hashed as they stand, since their templates meet by chance.
     """
     margin = span - window
     size = F.size(text["words"])
@@ -56,7 +56,7 @@ def _cut(text: Column, span: int, window: int, step: int) -> Column:
 
     def piece(i: Column) -> Column:
         template = F.slice(text["template"], i, window)
-        key = F.when(_plain(template) >= least, F.xxhash64(template))
+        key = F.when(_plain(template) >= least, F.xxhash64(template)).otherwise(F.xxhash64(F.slice(text["words"], i, window), F.lit("as it stands")))
         around = F.slice(text["padded"], i, window + 2 * margin) if margin else F.slice(text["words"], i, window)
         return F.struct(F.lit(span).alias("span"), i.alias("at"), key.alias("hash"), around.alias("words"))
 
@@ -89,7 +89,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """``(id_col, item_col, n_windows, n_changed)``: documents that hold ``overlap`` template words of a benchmark item in a row.
 
     Any ``overlap`` words in a row decide for themselves: edits elsewhere in the
-    passage don't matter.
+    passage don't matter. Where slots outnumber the plain words by far, only
+    unchanged copies count.
 
     ``n_windows`` counts the matching windows and ``n_changed`` the slots within
     them that hold another value than the benchmark's. The benchmark

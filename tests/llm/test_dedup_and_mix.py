@@ -95,6 +95,13 @@ def test_an_edit_hides_no_other_words_of_a_copied_passage(spark):
     assert _leaked(spark, " ".join(item.split()[:13]), [swapped]) == set()
 
 
+def test_copies_dense_in_names_and_numbers_are_found(spark):
+    item = "Anna Bell paid 12 dollars, Carl Dean paid 15 dollars, Eva Frost paid 9 dollars, Gus Hill paid 7 dollars, Ida Jones paid 31 dollars"
+    assert _leaked(spark, item, ["w " * k + item for k in range(6)]) == set(range(6))
+    numbers = " ".join(str(n) for n in range(100, 120))
+    assert _leaked(spark, numbers, [f"x {numbers}", " ".join(str(n) for n in range(200, 220))]) == {0}
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(3)
     names = ["a", "b", "c", None, "é"]
