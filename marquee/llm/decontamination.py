@@ -2,7 +2,8 @@
 
 Numbers, capitalised names and units become typed placeholders, so a question
 asked again with other values keeps its template. Windows of the templates are
-joined on their hash. A match then has to span ``overlap`` words, and its slots must be filled consistently: one value
+joined on their hash. A match then has to span ``overlap`` words, or the whole
+item if that is shorter, and its slots must be filled consistently: one value
 of the benchmark always stands for one value of the document. Everything runs
 as column expressions.
 """
@@ -88,27 +89,30 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                item_text_col: str = "text", overlap: int = 13) -> DataFrame:
     """``(id_col, item_col, n_windows, n_changed)``: documents that hold ``overlap`` template words of a benchmark item in a row.
 
-    Any ``overlap`` words in a row decide for themselves: edits elsewhere in the
+    An item of fewer words has to be there as a whole. Any ``overlap`` words in a row decide for themselves: edits elsewhere in the
     passage don't matter. Where slots outnumber the plain words by far, only
     unchanged copies count.
 
     ``n_windows`` counts the matching windows and ``n_changed`` the slots within
     them that hold another value than the benchmark's. The benchmark
     is cut at every word, documents only as often as needed for each overlap
-    to hold one window whole.
+    to hold one window whole; for items shorter than that, documents are cut
+    at every word once per length that occurs.
 
-    Null texts and ids match nothing; texts with fewer than ``overlap`` words
-    can't match; repeated rows give one result. Spark
+    Null texts and ids match nothing; repeated rows give one result. Spark
     broadcasts the benchmark's windows while they are small and shuffles both
     sides beyond.
     """
     window = min(overlap, (overlap + 3) // 2)
     margin = overlap - window
     items = _readings(benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text")).distinct())
-    theirs = _windows(items, margin, lambda t: [_cut(t, overlap, window, 1)]).select(
+    # At most one number for each length below the overlap.
+    short = sorted(r["n"] for r in items.select(F.size("words").alias("n")).where(F.col("n").between(1, overlap - 1)).distinct().collect())
+    theirs = _windows(items, margin, lambda t: [
+        _cut(t, overlap, window, 1), *[F.when(F.size(t["words"]) == n, _cut(t, n, n, 1)) for n in short]]).select(
         F.col("id").alias("item"), F.col("reading").alias("item_reading"), F.col("at").alias("item_at"), "span", "hash", F.col("words").alias("theirs"))
     texts = _readings(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
-    ours = _windows(texts, margin, lambda t: [_cut(t, overlap, window, margin + 1)])
+    ours = _windows(texts, margin, lambda t: [_cut(t, overlap, window, margin + 1), *[_cut(t, n, n, 1) for n in short]])
     met = ours.join(theirs, ["span", "hash"])
 
     pairs = F.zip_with("theirs", "words", lambda a, b: F.struct(a.alias("a"), b.alias("b")))

@@ -102,6 +102,13 @@ def test_copies_dense_in_names_and_numbers_are_found(spark):
     assert _leaked(spark, numbers, [f"x {numbers}", " ".join(str(n) for n in range(200, 220))]) == {0}
 
 
+def test_short_benchmark_items_are_found_whole(spark):
+    item = "What is 15 percent of 240 dollars?"
+    assert _leaked(spark, item, [f"so {item} Think", item, "What is 15 percent of 240", "what is it"]) == {0, 1}
+    asked = "how many apples are left if Tom eats 3"
+    assert _leaked(spark, asked, ["so how many apples are left if Ann eats 12 of them", "how many apples are left if she eats 3"]) == {0}
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(3)
     names = ["a", "b", "c", None, "é"]
