@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 # A number with its separators is one word; letters include all beyond ASCII.
 TOKEN = r"[0-9]+(?:[.,][0-9]+)*|[A-Za-z\x{80}-\x{10FFFF}]+"
+# Neighbouring names as one word: 'Mary Ann', 'Smith-Jones', 'J. Smith'.
+NAME = r"[A-Z][A-Za-z\x{80}-\x{10FFFF}]*"
+JOINED = rf"{NAME}(?:(?:[\s'’-]+|(?<=\b[A-Z])\.\s*){NAME})++|{TOKEN}"
 
 # Units of measure, time and money, spelled as they stand in running text.
 UNITS = ("mm", "cm", "km", "kg", "mg", "ml", "kb", "mb", "gb", "mph", "kmh", "metre", "metres", "meter", "meters", "mile", "miles",
@@ -36,8 +39,8 @@ def _template(words: Column) -> Column:
 
 
 def _readings(rows: DataFrame) -> DataFrame:
-    """``(id, reading, words)``: the words of each text."""
-    ways = F.array_distinct(F.array(*[F.regexp_extract_all("text", F.lit(words), F.lit(0)) for words in (TOKEN,)]))
+    """``(id, reading, words)``: each text word by word and, where that differs, with neighbouring names as one word."""
+    ways = F.array_distinct(F.array(*[F.regexp_extract_all("text", F.lit(words), F.lit(0)) for words in (TOKEN, JOINED)]))
     return rows.where("id is not null and text is not null").select("id", F.posexplode(ways).alias("reading", "words"))
 
 
@@ -89,7 +92,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                item_text_col: str = "text", overlap: int = 13) -> DataFrame:
     """``(id_col, item_col, n_windows, n_changed)``: documents that hold ``overlap`` template words of a benchmark item in a row.
 
-    An item of fewer words has to be there as a whole. Any ``overlap`` words in a row decide for themselves: edits elsewhere in the
+    An item of fewer words has to be there as a whole. Neighbouring names also
+    count as one word, so a name may be replaced by a longer one. Any
+    ``overlap`` words in a row decide for themselves: edits elsewhere in the
     passage don't matter. Where slots outnumber the plain words by far, only
     unchanged copies count.
 
@@ -115,7 +120,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     ours = _windows(texts, margin, lambda t: [_cut(t, overlap, window, margin + 1), *[_cut(t, n, n, 1) for n in short]])
     met = ours.join(theirs, ["span", "hash"])
 
-    pairs = F.zip_with("theirs", "words", lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+    # A joined name may be broken over two lines.
+    pairs = F.zip_with("theirs", "words", lambda a, b: F.struct(F.regexp_replace(a, r"\s+", " ").alias("a"), F.regexp_replace(b, r"\s+", " ").alias("b")))
     met = met.withColumn("pairs", pairs).withColumn("window", F.when(F.col("span") == overlap, window).otherwise(F.col("span")))
     met = met.where(_holds_match(F.col("pairs"), F.col("span"), F.col("window")))
     middle = F.slice("pairs", F.col("span") - F.col("window") + 1, F.col("window"))

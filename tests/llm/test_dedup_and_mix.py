@@ -109,6 +109,15 @@ def test_short_benchmark_items_are_found_whole(spark):
     assert _leaked(spark, asked, ["so how many apples are left if Ann eats 12 of them", "how many apples are left if she eats 3"]) == {0}
 
 
+def test_a_name_may_be_replaced_by_a_longer_one(spark):
+    item = "If Mary has 5 apples and gives 2 of them to John, how many apples does she have left?"
+    asked = item.replace("John", "Mary Ann")
+    assert _leaked(spark, item, ["w " * k + asked for k in range(6)]) == set(range(6))
+    assert _leaked(spark, asked, ["w " * k + item for k in range(6)]) == set(range(6))
+    shouted = "EVERY WORD OF THIS LONG LINE IS WRITTEN IN CAPITALS SO IT LOOKS LIKE NAMES"
+    assert _leaked(spark, shouted, [f"AND {shouted} TOO", "LOUD " * 50000]) == {0}
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(3)
     names = ["a", "b", "c", None, "é"]
