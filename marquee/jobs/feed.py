@@ -33,23 +33,45 @@ def stage_feed(wh: Warehouse, inputs: Inputs) -> DataFrame:
         "staging", "rating_feed")
 
 
+def feed_files(feed: DataFrame) -> list:
+    """``(file_name, partition_date, content)`` in file-date order; ``content`` is a line count and a hash that no order of lines changes."""
+    line_hash = F.xxhash64("partition_date", "line").cast("decimal(20,0)")
+    return (feed.groupBy("file_name").agg(F.max("partition_date").alias("partition_date"), F.concat_ws("/", F.count("*"), F.sum(line_hash)).alias("content"))
+            .orderBy("partition_date", "file_name").collect())
+
+
+def latest_store(spark: SparkSession, root: str) -> tuple[RatingFactStore, RatingFactStore]:
+    """The newest store with committed batches (or the first one), and the empty one that would follow it."""
+    store, number = RatingFactStore(spark, root), 1
+    while (following := RatingFactStore(spark, f"{root}-{number}")).applied():
+        store, number = following, number + 1
+    return store, following
+
+
 def apply_feed(spark: SparkSession, wh: Warehouse, source_dir: str) -> RatingFactStore:
     """Apply every feed file not yet committed, in file-date order; returns the store.
 
-    A replaced table of bulk ratings starts a new store, to which all files are applied again.
+    A replaced table of bulk ratings starts a new store, to which all files are
+    applied again. So does a file whose lines differ from those applied, since
+    its old lines may have replaced older ratings. If the feed no longer holds
+    every applied file, a new store would lose ratings; the changed file is then
+    merged into the present one, where its old lines stay too.
     """
     inputs = Inputs(spark, source_dir)
-    store = RatingFactStore(spark, f"{wh.root}/rating_store/{source_version(spark, source_dir, 'product_ratings')}")
-    done = set(store.applied())
+    store, following = latest_store(spark, f"{wh.root}/rating_store/{source_version(spark, source_dir, 'product_ratings')}")
+    files = feed_files(inputs.feed)
+    names, done = {f["file_name"] for f in files}, store.contents()
+    changed = any(f["file_name"] in done and done[f["file_name"]] != f["content"] for f in files)
+    if changed and done.keys() - {INITIAL_BATCH} <= names:
+        store, done = following, {}
     if INITIAL_BATCH not in done:
         store.apply(INITIAL_BATCH, warehouse.fact_rating(inputs.delivered_ratings), version=BASE_VERSION)
-    files = inputs.feed.select("file_name", "partition_date").distinct().orderBy("partition_date", "file_name").collect()
-    pending = [f for f in files if f["file_name"] not in done]
+    pending = [f for f in files if done.get(f["file_name"]) != f["content"]]
     feed = stage_feed(wh, inputs) if pending else None
     for f in pending:
         batch = feed.where(F.col("file_name") == f["file_name"]).select(
             "user_id", "item", "rating", "event_timestamp").distinct()
-        store.apply(f["file_name"], batch, version=f["partition_date"])
+        store.apply(f["file_name"], batch, version=f["partition_date"], content=f["content"])
     return store
 
 

@@ -4,7 +4,8 @@ Layout under ``<root>``:
 
 * ``data/<version folder>/event_month=<YYYY.M>/`` holds rewritten months;
 * ``ledger/`` holds one committed row per applied batch: its name, its
-  version, the folder it wrote and the months it rewrote.
+  version, the folder it wrote, the months it rewrote and, if given, a short
+  text that tells its content from another's.
 
 A batch rewrites only the months its keys fall in (the key includes the event
 time, so a key never spans months), into a fresh folder; appending its ledger
@@ -35,7 +36,7 @@ SPREAD = (MONTH, "item", "user_id", "event_timestamp")
 # Version of rows present before any batch: NULL, which every delivery date outranks.
 BASE_VERSION = None
 
-LEDGER_SCHEMA = "seq long, batch_name string, version date, folder string, months array<string>"
+LEDGER_SCHEMA = "seq long, batch_name string, version date, folder string, months array<string>, content string"
 FACT_COLUMNS = [f.name for f in FACT_RATING.fields]
 
 
@@ -73,6 +74,10 @@ class RatingFactStore:
         """Names of the committed batches, in commit order."""
         return [r["batch_name"] for r in self._committed()]
 
+    def contents(self) -> dict[str, str | None]:
+        """What each committed batch held when it was last applied."""
+        return {r["batch_name"]: r["content"] for r in self._committed()}
+
     def _month_folders(self, months: list[str] | None = None) -> dict[str, str]:
         """The committed folder holding each month's current rows."""
         latest: dict[str, str] = {}
@@ -112,14 +117,14 @@ class RatingFactStore:
         entries = self._committed()
         return entries[-1]["seq"] + 1 if entries else 0
 
-    def _commit(self, batch_name: str, version, folder: str, months: list[str]) -> None:
+    def _commit(self, batch_name: str, version, folder: str, months: list[str], content: str | None = None) -> None:
         """Append the batch's ledger row: a single-file write, after which the batch is visible."""
-        entry = self.spark.createDataFrame([(self._next_seq(), batch_name, version, folder, months)], LEDGER_SCHEMA)
+        entry = self.spark.createDataFrame([(self._next_seq(), batch_name, version, folder, months, content)], LEDGER_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.ledger_path)
         self._entries = None
 
     def apply(self, batch_name: str, batch: DataFrame, version: datetime.date | None = BASE_VERSION,
-              version_col: str | None = None) -> list[str]:
+              version_col: str | None = None, content: str | None = None) -> list[str]:
         """Merge ``batch`` (the fact columns) as delivered on ``version`` and commit.
 
         With ``version_col`` each row carries its own delivery date instead.
@@ -136,7 +141,7 @@ class RatingFactStore:
         # or a product holding most of the rows is still split across many tasks.
         merged = merged.repartitionByRange(*SPREAD)
         merged.write.mode("errorifexists").partitionBy(MONTH).parquet(folder)
-        self._commit(batch_name, version, folder, months)
+        self._commit(batch_name, version, folder, months, content)
         return months
 
     def compact(self, batch_name: str = "compaction") -> None:
