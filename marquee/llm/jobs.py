@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import compression_classifier, decontamination, license_scan, mixing, quality_rules, simhash_dedup, substring_dedup
+from marquee.llm import (byte_bpe, compression_classifier, decontamination, lexical_search, license_scan, mixing, quality_rules, simhash_dedup,
+                         substring_dedup)
 from marquee.sources.tables import read_source
 
 KEEP_SCORE = 0.3
@@ -68,3 +71,20 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def license_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Licence statements of every document, with where the telling phrases stand."""
     return license_scan.scan_licenses(read_source(spark, source_dir, "documents"))
+
+
+def related_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by their words."""
+    return lexical_search.search(read_source(spark, source_dir, "documents"), read_source(spark, source_dir, "benchmark"), k=10)
+
+
+def document_tokens(spark: SparkSession, source_dir: str, rank_file: str | None = None) -> DataFrame:
+    """How many tokens every document has, with digests of the tokens and of the text read back from them.
+
+    ``rank_file`` is by default the 50k byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names.
+    """
+    tokenizer = byte_bpe.Tokenizer.from_file(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    docs = read_source(spark, source_dir, "documents").select("doc_id", "text")
+    tokens = byte_bpe.decode(byte_bpe.encode(docs, tokenizer).drop("text"), tokenizer)
+    n_tokens = F.call_function("div", F.octet_length("tokens"), F.lit(4))
+    return tokens.select("doc_id", n_tokens.alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
