@@ -8,6 +8,7 @@ type's rows.
 from __future__ import annotations
 
 import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from marquee.jobs.inputs import Inputs
 from marquee.jobs.pipeline import refresh_tables, run_together
 from marquee.quality import checks as C
+from marquee.quality import references as R
 from marquee.quality import suites as S
 from marquee.sources.catalog import Warehouse
 
@@ -141,6 +143,12 @@ def unexpected_values(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.unexpected_values(spark, suites, _lookup(wh))
 
 
+def check_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every reference from a fact to a dimension, how many rows and keys have no partner on the other side."""
+    wh = refresh_tables(spark, source_dir, {name for r in R.REFERENCES for name in (r.fact_table, r.dimension)})
+    return reduce(DataFrame.unionByName, [R.check_reference(wh.table("core_dwh", r.fact_table), wh.table("core_dwh", r.dimension), r) for r in R.REFERENCES])
+
+
 RUN_COLUMNS = ["suite_name", "check_index", "check_type", "check_column", "status", "element_count",
                "missing_count", "unexpected_count", "unexpected_percent", "unexpected_percent_total",
                "raised_exception"]

@@ -34,15 +34,14 @@ def with_dense_index(df: DataFrame, order: Sequence[Column | str], name: str = "
               .withColumn("_pos", F.monotonically_increasing_id())
               .checkpoint(eager=True))
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")).collect()
-    shift: dict[int, int] = {}
-    offset = start
+    shifts, offset = [], start
     for row in sorted(sizes, key=lambda r: r["_part"]):
-        shift[row["_part"]] = offset - row["_first"]
+        shifts.append((row["_part"], offset - row["_first"]))
         offset += row["_n"]
-    if not shift:
-        return tagged.drop("_part", "_pos").withColumn(name, F.lit(None).cast("long"))
-    lookup = F.create_map(*[x for p, s in shift.items() for x in (F.lit(p), F.lit(s))])
-    return tagged.withColumn(name, F.col("_pos") + F.element_at(lookup, F.col("_part"))).drop("_part", "_pos")
+    # One row per partition, so small enough to send to every task.
+    shifts = F.broadcast(spark.createDataFrame(shifts, "_part int, _shift long"))
+    numbered = tagged.join(shifts, "_part").withColumn(name, F.col("_pos") + F.col("_shift"))
+    return numbered.select(*df.columns, name)
 
 
 def assign_new_ids(existing: DataFrame, names: DataFrame, id_col: str, name_col: str,
