@@ -4,82 +4,86 @@ The fact starts as the distinct bulk ratings; each feed file then refreshes
 it by key (user, item, time), rewriting only the event months the file
 touches. A ledger records every committed file, so a run that stops (even in
 the middle of a file) resumes at the first file not committed and ends in the
-same state.
+same state. A file that is delivered again replaces its own old lines, also if
+the files before it have left the feed by then.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.jobs.inputs import Inputs
 from marquee.jobs.pipeline import build_marts
 from marquee.plans import warehouse
 from marquee.sources.catalog import Warehouse
-from marquee.sources.fact_store import BASE_VERSION, RatingFactStore
+from marquee.sources.fact_store import FACT_COLUMNS, MOST_FOLDERS, RatingFactStore
 from marquee.sources.ratings import parse_feed_lines
 from marquee.sources.tables import source_version
 
 INITIAL_BATCH = "bulk ratings"
 
 
-def stage_feed(wh: Warehouse, inputs: Inputs) -> DataFrame:
-    """Parse the feed once: quarantine rejected lines, store loadable ones with their file."""
-    parsed = parse_feed_lines(inputs.feed)
-    wh.write(parsed.where(~F.col("blank") & ~F.col("accepted")).select("line_id", "file_name", "partition_date", "line"),
-             "raw_data", "rating_feed_rejects")
-    return wh.write(parsed.where("accepted").select(
-        "line_id", "file_name", "partition_date", "user_id", "item", "rating", "event_timestamp"),
-        "staging", "rating_feed")
+def stage_feed(wh: Warehouse, lines: DataFrame, rejects: str) -> DataFrame:
+    """Parse feed lines once; quarantine the rejected ones in ``raw_data`` and return the others as typed rows."""
+    outcome = F.when(F.col("accepted"), "loaded").when(F.col("blank"), "blank").otherwise("rejected")
+    parsed = parse_feed_lines(lines).withColumn("outcome", outcome).drop("accepted", "blank")
+    parsed = wh.write(parsed, "staging", f"parsed_{rejects}", partition_by=["outcome"])
+    wh.write(parsed.where("outcome = 'rejected'").select(*lines.columns), "raw_data", rejects)
+    return parsed.where("outcome = 'loaded'").drop("outcome")
+
+
+def _content(*columns: str) -> Column:
+    """A line count and a hash that no order of lines changes, to tell one delivery of a file from another."""
+    return F.concat_ws("/", F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))).alias("content")
 
 
 def feed_files(feed: DataFrame) -> list:
-    """``(file_name, partition_date, content)`` in file-date order; ``content`` is a line count and a hash that no order of lines changes."""
-    line_hash = F.xxhash64("partition_date", "line").cast("decimal(20,0)")
-    return (feed.groupBy("file_name").agg(F.max("partition_date").alias("partition_date"), F.concat_ws("/", F.count("*"), F.sum(line_hash)).alias("content"))
-            .orderBy("partition_date", "file_name").collect())
+    """``(file_name, version, content)`` of every feed file, in file-date order."""
+    files = feed.groupBy("file_name").agg(F.max("partition_date").cast("string").alias("version"), _content("partition_date", "line"))
+    return files.orderBy("version", "file_name").collect()
+
+
+def latest_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Per file: when it ``first`` arrived, and when the delivery that counts ``arrived_at``."""
+    return deliveries.groupBy("file_name").agg(F.min("arrived_at").alias("first"), F.max("arrived_at").alias("arrived_at"))
 
 
-def latest_store(spark: SparkSession, root: str) -> tuple[RatingFactStore, RatingFactStore]:
-    """The newest store with committed batches (or the first one), and the empty one that would follow it."""
-    store, number = RatingFactStore(spark, root), 1
-    while (following := RatingFactStore(spark, f"{root}-{number}")).applied():
-        store, number = following, number + 1
-    return store, following
+def delivered_files(deliveries: DataFrame) -> list:
+    """``(file_name, version, content)`` of every delivered file, in the order in which the files first arrived."""
+    version = F.format_string("%020d %s", F.col("first"), F.col("file_name"))
+    return latest_deliveries(deliveries).select("file_name", version.alias("version"), F.col("arrived_at").cast("string").alias("content")).orderBy("version").collect()
 
 
-def apply_feed(spark: SparkSession, wh: Warehouse, source_dir: str) -> RatingFactStore:
-    """Apply every feed file not yet committed, in file-date order; returns the store.
+def apply_files(spark: SparkSession, source_dir: str, store: RatingFactStore, files: Iterable, lines: DataFrame, rejects: str) -> None:
+    """Bring the store up to date with the bulk ratings and with every file that is new or differs from its last delivery.
 
-    A replaced table of bulk ratings starts a new store, to which all files are
-    applied again. So does a file whose lines differ from those applied, since
-    its old lines may have replaced older ratings. If the feed no longer holds
-    every applied file, a new store would lose ratings; the changed file is then
-    merged into the present one, where its old lines stay too.
+    A file keeps the place of its first delivery among the others.
     """
-    inputs = Inputs(spark, source_dir)
-    store, following = latest_store(spark, f"{wh.root}/rating_store/{source_version(spark, source_dir, 'product_ratings')}")
-    files = feed_files(inputs.feed)
-    names, done = {f["file_name"] for f in files}, store.contents()
-    changed = any(f["file_name"] in done and done[f["file_name"]] != f["content"] for f in files)
-    if changed and done.keys() - {INITIAL_BATCH} <= names:
-        store, done = following, {}
-    if INITIAL_BATCH not in done:
-        store.apply(INITIAL_BATCH, warehouse.fact_rating(inputs.delivered_ratings), version=BASE_VERSION)
-    pending = [f for f in files if done.get(f["file_name"]) != f["content"]]
-    feed = stage_feed(wh, inputs) if pending else None
+    wh, bulk, known = Warehouse.of_source(spark, source_dir), source_version(spark, source_dir, "product_ratings"), store.batches()
+    if INITIAL_BATCH not in known or known[INITIAL_BATCH]["content"] != bulk:
+        store.apply(INITIAL_BATCH, warehouse.fact_rating(Inputs(spark, source_dir).delivered_ratings), content=bulk)
+    pending = [f for f in files if f["file_name"] not in known or known[f["file_name"]]["content"] != f["content"]]
+    rows = stage_feed(wh, lines, rejects) if pending else None
     for f in pending:
-        batch = feed.where(F.col("file_name") == f["file_name"]).select(
-            "user_id", "item", "rating", "event_timestamp").distinct()
-        store.apply(f["file_name"], batch, version=f["partition_date"], content=f["content"])
+        first = known.get(f["file_name"], {"version": f["version"]})
+        store.apply(f["file_name"], rows.where(F.col("file_name") == f["file_name"]).select(*FACT_COLUMNS), min(first["version"], f["version"]), content=f["content"])
+    store.compact(MOST_FOLDERS)
+
+
+def apply_feed(spark: SparkSession, source_dir: str) -> RatingFactStore:
+    """Apply every feed file that is new or changed, in file-date order; returns the store."""
+    store, feed = RatingFactStore(spark, f"{Warehouse.of_source(spark, source_dir).root}/rating_months"), Inputs(spark, source_dir).feed
+    apply_files(spark, source_dir, store, feed_files(feed), feed, "rating_feed_rejects")
     return store
 
 
 def incremental_rating_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge every feed file into the stored fact, rebuild both marts, return the fact."""
     wh = Warehouse.of_source(spark, source_dir)
-    store = apply_feed(spark, wh, source_dir)
-    fact = wh.write(store.current(), "core_dwh", "fact_rating")
+    fact = wh.write_view(apply_feed(spark, source_dir).query(), "core_dwh", "fact_rating")
     wh.write(warehouse.dim_product(Inputs(spark, source_dir).records), "core_dwh", "dim_product")
     build_marts(wh)
     return fact
@@ -87,4 +91,14 @@ def incremental_rating_refresh(spark: SparkSession, source_dir: str) -> DataFram
 
 def rerun_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
     """Resume the feed at the first file that no earlier run committed, and return the fact."""
-    return apply_feed(spark, Warehouse.of_source(spark, source_dir), source_dir).current()
+    return apply_feed(spark, source_dir).current()
+
+
+def repair_rating_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rating fact with the latest delivery of every feed file, as if its earlier ones had never come."""
+    wh, deliveries = Warehouse.of_source(spark, source_dir), Inputs(spark, source_dir).table("feed_deliveries")
+    store = RatingFactStore(spark, f"{wh.root}/repaired_months")
+    counting = F.broadcast(latest_deliveries(deliveries).drop("first"))  # one row per file
+    lines = deliveries.join(counting, ["file_name", "arrived_at"], "left_semi").select(deliveries.columns)
+    apply_files(spark, source_dir, store, delivered_files(deliveries), lines, "feed_delivery_rejects")
+    return wh.write_view(store.query(), "core_dwh", "fact_rating")

@@ -22,6 +22,9 @@ from marquee.session import lasting_root, scratch_root
 
 OWNED = "marquee.warehouse"
 
+# Ends the folder name of a version that holds the text of a query instead of rows.
+VIEW = "-view"
+
 
 class Warehouse:
     """A warehouse rooted at a shared folder; without a root, at a new one."""
@@ -69,15 +72,35 @@ class Warehouse:
         version = self._version(layer, table) if mode == "append" else None
         location = version or self.new_folder(f"{layer}/{table}")
         df.write.mode("append" if version else "errorifexists").partitionBy(*partition_by or []).parquet(location)
-        self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{table}")
+        self._drop(layer, table)
         self.spark.sql(f"CREATE TABLE {layer}.{table} USING parquet LOCATION '{location}' TBLPROPERTIES ('{OWNED}' = 'true')")
         return self.spark.read.parquet(location)
 
+    def write_view(self, query: str, layer: str, table: str) -> DataFrame:
+        """Make ``query`` over files that are stored already the table's newest version, and return its rows."""
+        self._ensure_free(layer, table)
+        location = self.new_folder(f"{layer}/{table}") + VIEW
+        self.spark.createDataFrame([(query,)], "value string").coalesce(1).write.text(location)
+        self._drop(layer, table)
+        self.spark.sql(f"CREATE VIEW {layer}.{table} TBLPROPERTIES ('{OWNED}' = 'true') AS {query}")
+        return self._read(location)
+
+    def _drop(self, layer: str, table: str) -> None:
+        """Take the name, known to be this warehouse's, out of the session catalog; files stay."""
+        if self.spark.catalog.tableExists(f"{layer}.{table}"):
+            kind = "VIEW" if self.spark.catalog.getTable(f"{layer}.{table}").tableType == "VIEW" else "TABLE"
+            self.spark.sql(f"DROP {kind} {layer}.{table}")
+
+    def _read(self, version: str) -> DataFrame:
+        if version.endswith(VIEW):
+            return self.spark.sql(self.spark.read.text(version, wholetext=True).first()[0])
+        return self.spark.read.parquet(version)
+
     def table(self, layer: str, table: str) -> DataFrame:
         version = self._version(layer, table)
         if version is None:
             raise LookupError(f"{layer}.{table} is not in the warehouse {self.root}")
-        return self.spark.read.parquet(version)
+        return self._read(version)
 
 
 def scan_jdbc(spark: SparkSession, url: str, table: str, partition_column: str | None = None,

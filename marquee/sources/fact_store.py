@@ -1,31 +1,34 @@
-"""A rating fact stored by event month, refreshed by key one batch at a time.
+"""A rating fact stored by event month, built from batches that can be taken back.
 
 Layout under ``<root>``:
 
-* ``data/<version folder>/event_month=<YYYY.M>/`` holds rewritten months;
+* ``data/<folder>/event_month=<YYYY.M>/`` holds rewritten months;
 * ``ledger/`` holds one committed row per applied batch: its name, its
-  version, the folder it wrote, the months it rewrote and, if given, a short
-  text that tells its content from another's.
-
-A batch rewrites only the months its keys fall in (the key includes the event
-time, so a key never spans months), into a fresh folder; appending its ledger
-row, a single-file write, is the commit. A batch stopped before the commit
-leaves no visible rows, and the ledger tells a restarted run where to resume.
-Rows carry a ``_version`` (the batch's delivery date); within a key the
-highest version wins, and rows of equal version are merged, so applying a
-batch again, or batches out of order, gives the same state.
+  version, the months it has rows in, and those it rewrote and where.
+
+A month keeps the rows of all batches, also those that a later version has
+replaced; ``_current`` marks the rows that count. Within a key (user, item,
+time) those are the rows of the highest version. Applying a batch again
+first takes its old rows back, so a repaired file leaves nothing behind and
+the ratings it had replaced count again.
+
+A batch rewrites only the months that its old and new rows fall in (the key
+includes the event time, so a key never spans months), into a fresh folder;
+appending its ledger row, a single-file write, is the commit. A batch stopped
+before the commit leaves no visible rows, and the ledger tells a restarted run
+where to resume.
 """
 
 from __future__ import annotations
 
-import datetime
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.time import year_month
-from marquee.operators.refresh import latest_by_key
 from marquee.plans.warehouse import RATING_KEY
 from marquee.schemas import FACT_RATING
 
@@ -33,11 +36,14 @@ MONTH = "event_month"
 UNDATED = "undated"
 VERSION = "_version"
 SPREAD = (MONTH, "item", "user_id", "event_timestamp")
-# Version of rows present before any batch: NULL, which every delivery date outranks.
-BASE_VERSION = None
+# Version of rows present before any delivery; every other text sorts after it.
+BASE_VERSION = ""
+# So many folders may hold current months before they are folded into one.
+MOST_FOLDERS = 24
 
-LEDGER_SCHEMA = "seq long, batch_name string, version date, folder string, months array<string>, content string"
+LEDGER_SCHEMA = "seq long, batch_name string, version string, content string, holds array<string>, folder string, months array<string>"
 FACT_COLUMNS = [f.name for f in FACT_RATING.fields]
+ROW_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FACT_RATING.fields) + f", _batch string, {VERSION} string, _current boolean"
 
 
 class RatingFactStore:
@@ -74,9 +80,9 @@ class RatingFactStore:
         """Names of the committed batches, in commit order."""
         return [r["batch_name"] for r in self._committed()]
 
-    def contents(self) -> dict[str, str | None]:
-        """What each committed batch held when it was last applied."""
-        return {r["batch_name"]: r["content"] for r in self._committed()}
+    def batches(self) -> dict[str, dict]:
+        """The last ledger row of each committed batch, by name."""
+        return {r["batch_name"]: r.asDict() for r in self._committed()}
 
     def _month_folders(self, months: list[str] | None = None) -> dict[str, str]:
         """The committed folder holding each month's current rows."""
@@ -88,73 +94,81 @@ class RatingFactStore:
         return latest
 
     def _read_months(self, folders: dict[str, str]) -> DataFrame:
-        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FACT_RATING.fields)
-        schema = f"{columns}, {VERSION} date, {MONTH} string"
-        if not folders:
-            return self.spark.createDataFrame([], schema)
+        out = self.spark.createDataFrame([], f"{ROW_SCHEMA}, {MONTH} string")
         by_folder: dict[str, list[str]] = {}
-        for m, folder in folders.items():
-            by_folder.setdefault(folder, []).append(m)
-        parts = []
-        for folder, ms in by_folder.items():
+        for month, folder in folders.items():
+            by_folder.setdefault(folder, []).append(month)
+        for folder, months in by_folder.items():
             # The declared schema keeps month names as text ('2014.10' is not a number).
-            df = self.spark.read.schema(schema).parquet(folder).where(F.col(MONTH).isin(ms))
-            parts.append(df.select(*FACT_COLUMNS, VERSION, MONTH))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
+            out = out.unionByName(self.spark.read.schema(f"{ROW_SCHEMA}, {MONTH} string").parquet(folder).where(F.col(MONTH).isin(months)))
         return out
 
     def rows(self) -> DataFrame:
-        """Current rows with their version and month."""
-        return self._read_months(self._month_folders())
+        """The rows that count, with their version and month."""
+        return self._read_months(self._month_folders()).where("_current").drop("_current", "_batch")
 
     def current(self) -> DataFrame:
         """The rating fact as committed: ``user_id, item, rating, event_timestamp``."""
         return self.rows().select(*FACT_COLUMNS)
 
-    def _next_seq(self) -> int:
-        entries = self._committed()
-        return entries[-1]["seq"] + 1 if entries else 0
-
-    def _commit(self, batch_name: str, version, folder: str, months: list[str], content: str | None = None) -> None:
+    def query(self) -> str:
+        """SQL for the rating fact as committed, over the months' own files."""
+        by_folder: dict[str, list[str]] = {}
+        for month, folder in self._month_folders().items():
+            if self._exists(f"{folder}/{MONTH}={month}"):
+                by_folder.setdefault(folder, []).append(month)
+        columns = ", ".join(FACT_COLUMNS)
+        parts = [f"SELECT {columns} FROM parquet.`{folder}/{MONTH}={{{','.join(months)}}}` WHERE _current" for folder, months in by_folder.items()]
+        empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in FACT_RATING.fields)
+        return " UNION ALL ".join(parts) or f"SELECT {empty} WHERE false"
+
+    def _commit(self, batch_name: str, version: str, content: str | None, holds: list[str], folder: str, months: list[str]) -> None:
         """Append the batch's ledger row: a single-file write, after which the batch is visible."""
-        entry = self.spark.createDataFrame([(self._next_seq(), batch_name, version, folder, months, content)], LEDGER_SCHEMA)
+        seq = max((r["seq"] for r in self._committed()), default=-1) + 1
+        entry = self.spark.createDataFrame([(seq, batch_name, version, content, holds, folder, months)], LEDGER_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.ledger_path)
         self._entries = None
 
-    def apply(self, batch_name: str, batch: DataFrame, version: datetime.date | None = BASE_VERSION,
-              version_col: str | None = None, content: str | None = None) -> list[str]:
-        """Merge ``batch`` (the fact columns) as delivered on ``version`` and commit.
+    def _write(self, rows: DataFrame) -> str:
+        """Write rows by month into a new folder.
 
-        With ``version_col`` each row carries its own delivery date instead.
-        Returns the months rewritten.
+        Range partitioning keeps each task to a few month folders, while a month
+        or a product holding most of the rows is still split across many tasks.
         """
-        stamp = F.col(version_col) if version_col else F.lit(version)
-        rows = batch.select(*FACT_COLUMNS, stamp.cast("date").alias(VERSION))
-        rows = rows.withColumn(MONTH, F.coalesce(year_month(F.col("event_timestamp")), F.lit(UNDATED))).distinct()
-        months = [r[MONTH] for r in rows.select(MONTH).distinct().collect()]
-        current = self._read_months(self._month_folders(months))
-        merged = latest_by_key(current.unionByName(rows), list(RATING_KEY), VERSION).distinct()
         folder = f"{self.root}/data/{uuid.uuid4().hex}"
-        # Range partitioning keeps each task to a few month folders, while a month
-        # or a product holding most of the rows is still split across many tasks.
-        merged = merged.repartitionByRange(*SPREAD)
-        merged.write.mode("errorifexists").partitionBy(MONTH).parquet(folder)
-        self._commit(batch_name, version, folder, months, content)
-        return months
+        rows.repartitionByRange(*SPREAD).write.mode("errorifexists").partitionBy(MONTH).parquet(folder)
+        return folder
 
-    def compact(self, batch_name: str = "compaction") -> None:
-        """Rewrite the current rows into one folder and commit it for every month.
+    def apply(self, batch_name: str, batch: DataFrame, version: object = BASE_VERSION, version_col: str | None = None, content: str | None = None) -> list[str]:
+        """Replace what the batch held before by ``batch`` (the fact columns) and commit.
 
-        After many batches a month's rows may sit in many folders; compaction
-        makes reads a single scan again. It changes no row.
+        ``version`` (its text) places the batch among the others; with ``version_col``
+        each row carries its own. Equal rows of one version count once. ``content``
+        is a short text to tell this delivery from another. Returns the months rewritten.
         """
-        rows = self.rows()
-        months = [r[MONTH] for r in rows.select(MONTH).distinct().collect()]
-        if not months:
-            return
-        folder = f"{self.root}/data/{uuid.uuid4().hex}"
-        rows.repartitionByRange(*SPREAD).write.mode("errorifexists").partitionBy(MONTH).parquet(folder)
-        self._commit(batch_name, None, folder, months)
+        version = str(version)
+        stamp = F.col(version_col) if version_col else F.lit(version)
+        rows = batch.select(*FACT_COLUMNS, F.lit(batch_name).alias("_batch"), stamp.cast("string").alias(VERSION))
+        rows = rows.withColumn(MONTH, F.coalesce(year_month(F.col("event_timestamp")), F.lit(UNDATED)))
+        holds = sorted(r[MONTH] for r in rows.select(MONTH).distinct().collect())
+        before = self.batches().get(batch_name)
+        months = sorted({*holds, *(before["holds"] if before else [])})
+        folder = ""
+        if months:
+            others = self._read_months(self._month_folders(months)).where(F.col("_batch") != batch_name).drop("_current")
+            every = others.unionByName(rows).groupBy(*FACT_COLUMNS, VERSION, MONTH).agg(F.min("_batch").alias("_batch"))
+            latest = every.groupBy(*(F.col(c).alias(f"_{c}") for c in RATING_KEY)).agg(F.max(VERSION).alias("_latest"))
+            same_key = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in RATING_KEY))
+            marked = every.join(latest, same_key).withColumn("_current", F.col(VERSION) == F.col("_latest"))
+            folder = self._write(marked.select(*every.columns, "_current"))
+        self._commit(batch_name, version, content, holds, folder, months)
+        return months
 
+    def compact(self, most_folders: int = 1) -> None:
+        """Fold the months into one folder if more than ``most_folders`` hold them; no row changes.
+
+        Reads then scan one folder again instead of one for every batch.
+        """
+        folders = self._month_folders()
+        if len(set(folders.values())) > most_folders:
+            self._commit("", BASE_VERSION, None, [], self._write(self._read_months(folders)), list(folders))

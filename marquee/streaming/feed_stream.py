@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from marquee.plans import marts, warehouse
 from marquee.sources import products
 from marquee.sources.catalog import Warehouse
-from marquee.sources.fact_store import MONTH, RatingFactStore
+from marquee.sources.fact_store import MONTH, MOST_FOLDERS, RatingFactStore
 from marquee.sources.ratings import parse_feed_lines
 from marquee.sources.tables import read_source
 
@@ -79,6 +79,7 @@ def process_feed_batch(spark: SparkSession, tables: FeedStreamTables, lines: Dat
     months = store.apply(f"micro-batch {batch_id}", accepted, version_col="partition_date")
     if not months:
         return
+    store.compact(MOST_FOLDERS)
     touched = store.rows().where(F.col(MONTH).isin(months))
     stats = marts.monthly_item_stats(touched.select("user_id", "item", "rating", "event_timestamp"))
     monthly_cols = [c.split()[0] for c in MONTHLY_SCHEMA.split(", ")]
