@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.jobs.inputs import Inputs
-from marquee.jobs.pipeline import land_product_lines
+from marquee.jobs.pipeline import land_product_lines, raw_ratings
 from marquee.operators.ranges import number_ranges
 from marquee.plans import warehouse
 from marquee.sources import products, ratings
@@ -38,7 +38,7 @@ def reject_line_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The bulk ratings with declared types: the raw ratings table."""
-    return _store(spark, source_dir, ratings.load_ratings(Inputs(spark, source_dir).delivered_ratings), "ratings", "raw_data")
+    return _store(spark, source_dir, raw_ratings(Inputs(spark, source_dir)), "ratings", "raw_data")
 
 
 def load_rating_feed(spark: SparkSession, source_dir: str) -> DataFrame:

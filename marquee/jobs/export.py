@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,9 @@ from marquee.jobs.pipeline import MART_TABLES, refresh_warehouse
 from marquee.jobs.quality import run_suites_and_log
 from marquee.plans import marts
 from marquee.quality import suites as S
-from marquee.schemas import MART, MAX_LENGTHS
+from marquee.schemas import LAYERS, MART, MAX_LENGTHS
 from marquee.sources import ratings
-from marquee.sources.catalog import Warehouse
+from marquee.sources.catalog import Warehouse, describe_table
 from marquee.sources.sinks import export_csv, length_violations as count_length_violations, read_exported_csv
 
 
@@ -69,3 +70,11 @@ def end_to_end_refresh(spark: SparkSession, source_dir: str, run_time: datetime.
     export_marts(spark, wh, wh.new_folder("export"))
     log = wh.table("data_quality", "quality_log")
     return log.where(F.col("datetime_value") == F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz"))
+
+
+def warehouse_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build every warehouse table and list what is stored, column by column."""
+    wh = refresh_warehouse(spark, source_dir)
+    # Users see raw metadata without the line numbers that the loaders work with.
+    wh.write(wh.table("raw_data", "metadata").select("json_text", "created_at"), "raw_data", "metadata")
+    return reduce(DataFrame.unionByName, [describe_table(wh.table(layer, table), layer, table) for layer, tables in LAYERS.items() for table in tables])

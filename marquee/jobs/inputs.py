@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.plans import marts, warehouse
 from marquee.sources import products, ratings
@@ -13,14 +15,19 @@ from marquee.sources.tables import read_source
 
 
 class Inputs:
-    """Lazily built inputs of one source folder; each property is a DataFrame plan."""
+    """Lazily built inputs of one source folder; each property is a DataFrame plan.
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    With ``until``, only what was loaded up to that day.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, until: datetime.date | None = None):
         self.spark = spark
         self.source_dir = source_dir
+        self.until = until
 
     def table(self, name: str) -> DataFrame:
-        return read_source(self.spark, self.source_dir, name)
+        landed = read_source(self.spark, self.source_dir, name)
+        return landed.where(F.col("created_at") <= F.lit(self.until)) if self.until and "created_at" in landed.columns else landed
 
     @property
     def landed_products(self) -> DataFrame:

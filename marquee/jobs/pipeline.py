@@ -8,6 +8,7 @@ product models read.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 
@@ -55,16 +56,18 @@ def land_product_lines(wh: Warehouse, lines: DataFrame) -> None:
                          "staging", "product_records"))
 
 
-def land(wh: Warehouse, inputs: Inputs, enforce_lengths: bool = False) -> None:
+def land(wh: Warehouse, inputs: Inputs) -> None:
     """Raw layer: loaded product lines, their rejects, and the typed bulk ratings.
 
     The typed records of the loaded lines are staged from the same single
-    parse. With ``enforce_lengths`` a value longer than its declared column
-    length fails the write (as a length-limited database column would); by
-    default values are stored whole and ``length_violations`` reports them.
+    parse.
     """
-    raw = _guard(ratings.load_ratings(inputs.delivered_ratings), "ratings", enforce_lengths)
-    run_together(lambda: land_product_lines(wh, inputs.landed_products), lambda: wh.write(raw, "raw_data", "ratings"))
+    run_together(lambda: land_product_lines(wh, inputs.landed_products), lambda: wh.write(raw_ratings(inputs), "raw_data", "ratings"))
+
+
+def raw_ratings(inputs: Inputs) -> DataFrame:
+    """Rows of the raw ratings table; an id longer than its declared length fails their write."""
+    return check_max_lengths(ratings.load_ratings(inputs.delivered_ratings), "ratings")
 
 
 def build_core(wh: Warehouse, inputs: Inputs, tables: Collection[str] = CORE_TABLES) -> None:
@@ -113,29 +116,41 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, wh: Warehouse | None
     """Land, model and rank: every table of the raw, core and mart layers."""
     wh = wh or Warehouse.of_source(spark, source_dir)
     inputs = Inputs(spark, source_dir)
-    land(wh, inputs, enforce_lengths)
+    land(wh, inputs)
     staging_views(wh)
     build_core(wh, inputs)
     build_marts(wh, enforce_lengths=enforce_lengths)
     return wh
 
 
-def land_files(spark: SparkSession, wh: Warehouse, product_path: str, ratings_path: str, load_date) -> None:
-    """Land delivered files instead of landed tables: a product file and a ratings CSV (plain or gzip).
+def land_files(spark: SparkSession, wh: Warehouse, product_path: str, ratings_path: str, load_date: datetime.date | None = None) -> None:
+    """Land delivered files instead of landed tables: a product file and a ratings CSV (plain or gzip, whole or in parts).
 
     Product lines are numbered in file order and split into loaded lines and
-    rejects; ratings are read with the declared schema and fail before any
-    write when a row is unreadable. Each raw table is replaced and stamped with
-    ``load_date``.
+    rejects. Each raw table is replaced and stamped with ``load_date``; without
+    one, both paths hold a folder ``load_date=YYYY-MM-DD`` for each load. All
+    files are read before the first write, so an unreadable one changes nothing.
     """
     lines = products.read_landed_lines(spark, product_path, load_date)
-    wh.write(ratings.land_ratings_csv(spark, ratings_path, load_date), "raw_data", "ratings")
+    wh.write(check_max_lengths(ratings.land_ratings_csv(spark, ratings_path, load_date), "ratings"), "raw_data", "ratings")
     land_product_lines(wh, lines)
 
 
-def refresh_tables(spark: SparkSession, source_dir: str, names: set[str]) -> Warehouse:
-    """Build only the named tables and staging views, and what they are made from; other names are left out."""
-    wh, inputs = Warehouse.of_source(spark, source_dir), Inputs(spark, source_dir)
+def landing_report(wh: Warehouse) -> DataFrame:
+    """Per load and raw table, what the last landing read and what became of it: ``load_date, table_name`` and counts."""
+    outcome = {"blank_rows": F.col("blank"), "loaded_rows": F.col("accepted"), "rejected_rows": ~F.col("blank") & ~F.col("accepted")}
+    lines = wh.table("staging", "parsed_product_lines").select("created_at", F.lit("metadata").alias("table_name"), "blank", "accepted")
+    rated = wh.table("raw_data", "ratings").select("created_at", F.lit("ratings").alias("table_name"), F.lit(False).alias("blank"), F.lit(True).alias("accepted"))
+    return lines.unionByName(rated).groupBy(F.col("created_at").alias("load_date"), "table_name").agg(
+        F.count("*").alias("read_rows"), *(F.count_if(what).alias(name) for name, what in outcome.items()))
+
+
+def refresh_tables(spark: SparkSession, source_dir: str, names: set[str], until: datetime.date | None = None) -> Warehouse:
+    """Build only the named tables and staging views, and what they are made from; other names are left out.
+
+    With ``until``, they hold only what was loaded up to that day.
+    """
+    wh, inputs = Warehouse.of_source(spark, source_dir), Inputs(spark, source_dir, until)
     views = names & {"staging_metadata", "staging_ratings"}
     marts_wanted = names & set(MART_TABLES)
     names = names | ({"metadata", "ratings"} if views else set()) | ({"fact_rating", "dim_product"} if marts_wanted else set())
@@ -143,7 +158,7 @@ def refresh_tables(spark: SparkSession, source_dir: str, names: set[str]) -> War
     if names & {"metadata", "metadata_rejects", "dim_product", "fact_product_related_product", *_CATEGORY_TABLES}:
         lands.append(lambda: land_product_lines(wh, inputs.landed_products))
     if names & {"ratings", "fact_rating"}:
-        lands.append(lambda: wh.write(ratings.load_ratings(inputs.delivered_ratings), "raw_data", "ratings"))
+        lands.append(lambda: wh.write(raw_ratings(inputs), "raw_data", "ratings"))
     if lands:
         run_together(*lands)
     if views:

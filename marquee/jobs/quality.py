@@ -8,9 +8,10 @@ type's rows.
 from __future__ import annotations
 
 import datetime
+from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.jobs.inputs import Inputs
@@ -155,16 +156,18 @@ RUN_COLUMNS = ["suite_name", "check_index", "check_type", "check_column", "statu
 
 
 def run_suites_and_log(spark: SparkSession, wh: Warehouse, suites: list[S.Suite],
-                       run_time: datetime.datetime) -> DataFrame:
+                       run_time: datetime.datetime, only_failed: bool = False) -> DataFrame:
     """Evaluate every suite, append the results to ``data_quality.quality_log`` and return them.
 
     The log is created on first use; a write error raises. Check failures are
-    rows, never errors: the caller decides what a failure means.
+    rows, never errors: the caller decides what a failure means. With
+    ``only_failed``, successful checks are neither logged nor returned.
     """
     lookup = _lookup(wh)
     results, unexpected = run_together(
         lambda: wh.write(S.evaluate_suites(spark, suites, lookup), "staging", "check_results"),
         lambda: wh.write(S.unexpected_values(spark, suites, lookup), "staging", "unexpected_values"))
+    results = results.where("status = 'Failed'") if only_failed else results
     wh.write(S.log_rows(results, unexpected, run_time), "data_quality", "quality_log", mode="append")
     return results
 
@@ -174,3 +177,35 @@ def run_quality_suites(spark: SparkSession, source_dir: str, run_time: datetime.
     wh, suites = _prepare(spark, source_dir)
     stamp = run_time or datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
     return run_suites_and_log(spark, wh, suites, stamp).select(*RUN_COLUMNS)
+
+
+def run_suite_files(spark: SparkSession, source_dir: str, suites_root: str, run_time: datetime.datetime | None = None) -> DataFrame:
+    """Run the suites stored as JSON files below ``suites_root``; log and return the checks that fail."""
+    # Tables may have suites of one name, so each is known by its path.
+    suites = [replace(s, suite_name=f"{s.schema_name}/{s.table_name}/{s.suite_name}.json") for s in S.suites_from_json_files(spark, suites_root)]
+    wh = refresh_tables(spark, source_dir, {name for s in suites for name in S.names_read(s)})
+    stamp = run_time or datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+    failed = run_suites_and_log(spark, wh, suites, stamp, only_failed=True)
+    return failed.select(F.col("suite_name").alias("suite_file"), "check_index", "check_type", "check_column",
+                         "element_count", "missing_count", "unexpected_count", "raised_exception")
+
+
+def quality_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What every check would have said after each month's loads, beside what it said the month before.
+
+    Every month in which product records were loaded is one run: its tables
+    hold only what had been loaded by its end, so later rows never change it.
+    """
+    suites = [replace(s, row_limit=None) for s in S.read_suites(Inputs(spark, source_dir).table("check_suites"))]
+    names = {name for s in suites for name in S.names_read(s)}
+    loads = Inputs(spark, source_dir).landed_products.select(F.last_day("created_at").alias("until")).distinct()
+    runs = []
+    months = sorted(r["until"] for r in loads.collect())
+    for until in months:
+        month = until.replace(day=1)
+        wh = refresh_tables(spark, source_dir, names, None if until == months[-1] else until)
+        results = run_suites_and_log(spark, wh, suites, datetime.datetime.combine(month, datetime.time()))
+        runs.append(results.withColumn("run_month", F.lit(month)))
+    before = Window.partitionBy("suite_name", "check_index").orderBy("run_month")
+    return reduce(DataFrame.unionByName, runs).withColumn("previous_status", F.lag("status").over(before)).select(
+        "run_month", "suite_name", "check_index", "check_type", "status", "previous_status", "element_count", "unexpected_count")

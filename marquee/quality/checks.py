@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass, field
+from decimal import Decimal
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -82,16 +83,8 @@ def _number(value: Any, name: str) -> float | None:
 
 def _regex_compiles(spark, pattern: str) -> bool:
     """Whether Spark's (Java) regular-expression engine accepts the pattern."""
-    jvm = getattr(spark, "_jvm", None)
-    if jvm is None:
-        import re
-        try:
-            re.compile(pattern)
-            return True
-        except re.error:
-            return False
     try:
-        jvm.java.util.regex.Pattern.compile(pattern)
+        spark._jvm.java.util.regex.Pattern.compile(pattern)
         return True
     except Exception:
         return False
@@ -188,7 +181,8 @@ def unexpected_condition(check: Check) -> Column | None:
             numbers = [v for v in values if isinstance(v, (int, float)) and not isinstance(v, bool)]
             if not numbers:
                 return F.lit(True)
-            return ~col.cast("double").isin([float(v) for v in numbers])
+            exact = not isinstance(check.dtype, (T.FloatType, T.DoubleType))
+            return ~col.isin([Decimal(str(v)) if exact else float(v) for v in numbers])
         texts = [v if isinstance(v, str) else json.dumps(v) for v in values]
         if not texts:
             return F.lit(True)

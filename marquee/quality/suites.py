@@ -13,6 +13,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
@@ -74,28 +75,25 @@ def read_suites(suites: DataFrame) -> list[Suite]:
     return out
 
 
-def suites_from_json_files(spark: SparkSession, root: str) -> DataFrame:
-    """Suites stored as ``<root>/<schema>/<table>/<suite>.json`` files, as a suites table.
+def suites_from_json_files(spark: SparkSession, root: str) -> list[Suite]:
+    """Suites stored as ``<root>/<schema>/<table>/<suite>.json``.
 
-    Each file holds ``expectations`` (a list of ``{expectation_type, kwargs}``)
-    and optionally ``custom_query``, ``custom_filter`` and ``row_limit``.
+    A file holds ``expectations`` (a list of ``{expectation_type, kwargs}``) and
+    optionally ``custom_query`` and ``custom_filter``. It is read on its own,
+    with its arguments as they stand, so no file changes what another means. One
+    that can't be read becomes a suite with a single check that can't run.
     """
-    raw = spark.read.option("multiLine", "true").json(f"{root.rstrip('/')}/*/*/*.json")
-    path = F.input_file_name()
-    parts = F.split(path, "/")
-    n = F.size(parts)
-    kw = F.transform(F.col("expectations"), lambda e: F.struct(
-        e["expectation_type"].alias("expectation_type"), F.to_json(e["kwargs"]).alias("kwargs")))
-    opt = {c: (F.col(c) if c in raw.columns else F.lit(None)) for c in ("custom_filter", "custom_query", "row_limit")}
-    return raw.select(
-        F.regexp_extract(F.element_at(parts, n), r"^(.*)\.json$", 1).alias("suite_name"),
-        F.element_at(parts, n - 2).alias("schema_name"),
-        F.element_at(parts, n - 1).alias("table_name"),
-        kw.alias("expectations"),
-        opt["custom_filter"].cast("string").alias("custom_filter"),
-        opt["custom_query"].cast("string").alias("custom_query"),
-        opt["row_limit"].cast("int").alias("row_limit"),
-    )
+    files = spark.read.text(f"{root.rstrip('/')}/*/*/*.json", wholetext=True).select(F.col("_metadata.file_path").alias("path"), "value")
+    found = []
+    for path, text in files.orderBy("path").collect():  # configuration: a handful of small files
+        schema, table, name = unquote(path).removesuffix(".json").split("/")[-3:]
+        try:
+            suite = json.loads(text)
+            checks = [(check["expectation_type"], json.dumps(check.get("kwargs") or {}, ensure_ascii=False)) for check in suite["expectations"]]
+            found.append(Suite(name, schema, table, checks, suite.get("custom_filter"), suite.get("custom_query")))
+        except (ValueError, TypeError, LookupError, AttributeError) as error:
+            found.append(Suite(name, schema, table, [("unreadable suite file", str(error))]))
+    return found
 
 
 def names_read(suite: Suite) -> set[str]:

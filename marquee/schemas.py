@@ -76,6 +76,19 @@ MART = T.StructType([
     T.StructField("year_month", T.StringType()),
 ])
 
+# Tables whose writes must have exactly these columns, in this order and of these types.
+DECLARED = {
+    ("raw_data", "ratings"): RAW_RATINGS,
+    ("core_dwh", "dim_product"): DIM_PRODUCT,
+    ("core_dwh", "dim_category"): DIM_CATEGORY,
+    ("core_dwh", "fact_product_category"): FACT_PRODUCT_CATEGORY,
+    ("core_dwh", "fact_sales_rank"): FACT_SALES_RANK,
+    ("core_dwh", "fact_product_related_product"): FACT_PRODUCT_RELATED_PRODUCT,
+    ("core_dwh", "fact_rating"): FACT_RATING,
+    ("dm_rating", "top_bottom_five"): MART,
+    ("dm_rating", "top_five_increased_rating"): MART,
+}
+
 # Declared maximum lengths in characters, by table and column.
 MAX_LENGTHS = {
     "ratings": {"user_id": 128, "item": 32},

@@ -17,7 +17,10 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from marquee.schemas import DECLARED
 from marquee.session import lasting_root, scratch_root
 
 OWNED = "marquee.warehouse"
@@ -26,6 +29,15 @@ OWNED = "marquee.warehouse"
 VIEW = "-view"
 
 
+def require_schema(df: DataFrame, schema: T.StructType | None, name: str) -> None:
+    """Raise ``ValueError`` unless ``df`` has exactly the declared columns, order and types; no schema allows any."""
+    def columns(of: T.StructType) -> list[str]:
+        return [f"{f.name} {f.dataType.simpleString()}" for f in of]
+
+    if schema is not None and columns(df.schema) != columns(schema):
+        raise ValueError(f"{name} is declared as ({', '.join(columns(schema))}), not ({', '.join(columns(df.schema))})")
+
+
 class Warehouse:
     """A warehouse rooted at a shared folder; without a root, at a new one."""
 
@@ -66,8 +78,10 @@ class Warehouse:
               partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the table's contents (``mode='append'``: add to them) and return the table as stored.
 
-        Reading back cuts the lineage: later steps start from the files.
+        Reading back cuts the lineage: later steps start from the files. Columns
+        that differ from the table's declared ones raise before anything is written.
         """
+        require_schema(df, DECLARED.get((layer, table)), f"{layer}.{table}")
         self._ensure_free(layer, table)
         version = self._version(layer, table) if mode == "append" else None
         location = version or self.new_folder(f"{layer}/{table}")
@@ -103,6 +117,18 @@ class Warehouse:
         return self._read(version)
 
 
+def describe_table(stored: DataFrame, layer: str, table: str) -> DataFrame:
+    """One row per column of a stored table: its place, name, type, and how many rows there are and have it NULL.
+
+    One pass counts all columns; an empty table lists them with zeros.
+    """
+    fields = list(enumerate(stored.schema, 1))
+    counts = stored.agg(F.count("*").alias("row_count"), *(F.count_if(F.col(f"`{f.name}`").isNull()).alias(f"nulls_{at}") for at, f in fields))
+    columns = F.array(*(F.struct(F.lit(at).alias("position"), F.lit(f.name.lower()).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+                                 F.col("row_count"), F.col(f"nulls_{at}").alias("null_count")) for at, f in fields))
+    return counts.select(F.lit(layer).alias("schema_name"), F.lit(table).alias("table_name"), F.inline(columns))
+
+
 def scan_jdbc(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
               lower_bound: int | None = None, upper_bound: int | None = None, num_partitions: int | None = None,
               properties: dict[str, str] | None = None) -> DataFrame:

@@ -11,11 +11,14 @@ same variant, so each line is parsed exactly once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.functions.text import is_blank, strip_white_space
+from marquee.operators.ids import with_dense_index
 from marquee.schemas import PRICE
 
 # Parser options: single quotes are allowed (the default); NaN and Infinity are not JSON.
@@ -34,7 +37,8 @@ RECORD_SCHEMA = T.StructType([
 ])
 
 _TEXT_FIELDS = ("asin", "title", "description", "imUrl")
-_INTEGER_TYPES = "^(TINYINT|SMALLINT|INT|BIGINT)$"
+# Whole numbers beyond 64 bits are decimals without a fraction.
+_INTEGER_TYPES = "^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\\((19|[23]\\d),0\\))$"
 _NUMBER_TYPES = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\\(\\d+,\\d+\\))$"
 
 
@@ -56,7 +60,7 @@ def _fields_valid() -> Column:
     rank_t = _type_of("$.salesRank")
     rank_values = F.expr(
         "forall(map_values(try_variant_get(record, '$.salesRank', 'map<string,variant>')), "
-        f"v -> schema_of_variant(v) = 'VOID' OR regexp_like(schema_of_variant(v), '{_INTEGER_TYPES}'))")
+        f"v -> schema_of_variant(v) = 'VOID' OR regexp_like(schema_of_variant(v), r'{_INTEGER_TYPES}'))")
     checks.append(_absent_or_null(rank_t) | (F.startswith(rank_t, F.lit("OBJECT<")) & rank_values))
     rel_t = _type_of("$.related")
     rel_values = F.expr(
@@ -100,7 +104,7 @@ def parse_product_lines(lines: DataFrame, text_col: str = "json_text") -> DataFr
         F.expr(f"try_variant_get(record, '$.{f.name}', '{f.dataType.simpleString()}')").alias(f.name)
         for f in RECORD_SCHEMA.fields
     ]
-    ranks = F.expr("transform_values(try_variant_get(record, '$.salesRank', 'map<string,bigint>'), (k, v) -> try_cast(v AS int))")
+    ranks = F.expr("transform_values(try_variant_get(record, '$.salesRank', 'map<string,variant>'), (k, v) -> try_variant_get(v, '$', 'int'))")
     fields[RECORD_SCHEMA.names.index("salesRank")] = ranks.alias("salesRank")
     typed = F.when(F.col("accepted"), F.struct(*fields))
     return step.withColumn("record", typed).drop("_wrapped", "_trimmed")
@@ -132,18 +136,17 @@ def product_records(landed: DataFrame) -> DataFrame:
     return parsed.where("accepted").select("line_id", "created_at", "record")
 
 
-def read_landed_lines(spark, path: str, load_date) -> DataFrame:
+def read_landed_lines(spark: SparkSession, path: str, load_date: datetime.date | None = None) -> DataFrame:
     """Read a landed product file (plain or gzip text) as ``line_id, json_text, created_at``.
 
-    ``line_id`` numbers lines in file order: a file's splits are read in
-    offset order, so per-partition ids follow the file, and a dense numbering
-    over ``(file, id)`` closes the gaps between partitions without a
-    single-task window.
+    Only a line feed ends a line. Without ``load_date``, ``path`` holds a folder
+    ``load_date=YYYY-MM-DD`` for each load. ``line_id`` numbers lines in file
+    order: a file's splits are read in offset order, so per-partition ids
+    follow the file, and a dense numbering over ``(file, id)`` closes the gaps
+    between partitions without a single-task window.
     """
-    from marquee.operators.ids import with_dense_index
-
-    raw = spark.read.text(path).select(
+    created = F.col("load_date") if load_date is None else F.lit(load_date)
+    raw = spark.read.option("lineSep", "\n").text(path).select(
         F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_pos"),
-        F.col("value").alias("json_text"))
-    numbered = with_dense_index(raw, [F.col("_file"), F.col("_pos")], name="line_id", start=1)
-    return numbered.select("line_id", "json_text", F.lit(load_date).cast("date").alias("created_at"))
+        F.col("value").alias("json_text"), created.cast("date").alias("created_at"))
+    return with_dense_index(raw, ["_file", "_pos"], name="line_id", start=1).select("line_id", "json_text", "created_at")

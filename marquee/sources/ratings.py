@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,9 +32,11 @@ def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read headerless rating CSV files with the declared schema.
 
     Fails on the first unreadable row (``FAILFAST``), so a broken file raises
-    before anything is written.
+    before anything is written. A line feed inside quotes belongs to the value;
+    each file or part is therefore read by one task. Folders named
+    ``column=value`` add that column.
     """
-    return (spark.read.schema(RATINGS_CSV).options(**CSV_OPTIONS)
+    return (spark.read.schema(RATINGS_CSV).options(**CSV_OPTIONS, multiLine="true", lineSep="\n")
             .option("header", "false").option("mode", "FAILFAST").csv(path))
 
 
@@ -100,7 +104,10 @@ def rating_feed_rejects(feed: DataFrame) -> DataFrame:
         "line_id", "file_name", "partition_date", "line")
 
 
-def land_ratings_csv(spark: SparkSession, path: str, load_date) -> DataFrame:
-    """Raw ratings rows of a delivered CSV file (plain or gzip), stamped with its load date."""
-    delivered = read_ratings_csv(spark, path).withColumn("created_at", F.lit(load_date).cast("date"))
-    return load_ratings(delivered)
+def land_ratings_csv(spark: SparkSession, path: str, load_date: datetime.date | None = None) -> DataFrame:
+    """Raw ratings rows of a delivered CSV file (plain or gzip), stamped with its load date.
+
+    Without one, ``path`` holds a folder ``load_date=YYYY-MM-DD`` for each load.
+    """
+    created = F.col("load_date") if load_date is None else F.lit(load_date)
+    return load_ratings(read_ratings_csv(spark, path).withColumn("created_at", created.cast("date")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,11 +23,9 @@ EXPORT_CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
-# Reading back: a quoted empty field is empty text and an unquoted empty field
-# is NULL; the null marker is a control character no exported value holds.
+# Reading back: a quoted empty field is empty text and an unquoted empty field is NULL.
 READ_CSV_OPTIONS = {
     "header": "true",
-    "nullValue": "\u0001",
     "sep": ",",
     "quote": '"',
     "escape": '"',
@@ -79,5 +79,8 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an exported CSV folder back with the mart's schema."""
-    return spark.read.schema(schema).options(**READ_CSV_OPTIONS).csv(path)
+    """Read an exported CSV folder back with the mart's schema.
+
+    The reader needs a text that stands for NULL; a new random one equals no exported value.
+    """
+    return spark.read.schema(schema).options(**READ_CSV_OPTIONS, nullValue=uuid.uuid4().hex).csv(path)

@@ -45,7 +45,7 @@ def test_suites_from_json_files(spark, tmp_path):
         "expectations": [{"expectation_type": "expect_column_values_to_not_be_null",
                           "kwargs": {"column": "category_name", "mostly": 0.5}}],
         "custom_filter": "category_id > 1"}), encoding="utf-8")
-    suites = S.read_suites(S.suites_from_json_files(spark, str(tmp_path / "suites")))
+    suites = S.suites_from_json_files(spark, str(tmp_path / "suites"))
     assert len(suites) == 1
     s = suites[0]
     assert (s.suite_name, s.schema_name, s.table_name, s.custom_filter) == ("dim_category", "core_dwh", "dim_category", "category_id > 1")
