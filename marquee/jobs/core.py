@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.jobs.feed import stage_feed
 from marquee.jobs.inputs import Inputs
 from marquee.jobs.pipeline import land_product_lines, raw_ratings
 from marquee.operators.ranges import number_ranges
 from marquee.plans import warehouse
 from marquee.sources import products, ratings
+from marquee.session import ensure_checkpoint_dir
 from marquee.sources.catalog import Warehouse
 
 
@@ -43,9 +45,10 @@ def load_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_rating_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed rating rows of the loadable monthly feed lines; the other lines go to a quarantine table."""
-    inputs = Inputs(spark, source_dir)
-    _store(spark, source_dir, ratings.rating_feed_rejects(inputs.feed), "rating_feed_rejects", "raw_data")
-    return _store(spark, source_dir, inputs.feed_loaded, "rating_feed", "raw_data")
+    wh = Warehouse.of_source(spark, source_dir)
+    stage_feed(wh, Inputs(spark, source_dir).feed, "rating_feed_rejects")
+    return wh.write_view(f"SELECT line_id, user_id, item, rating, event_timestamp, partition_date AS created_at "
+                         f"FROM {wh.files('staging', 'parsed_rating_feed_rejects')} WHERE accepted", "raw_data", "rating_feed")
 
 
 def rating_feed_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -97,7 +100,10 @@ def fact_sales_rank(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_product_related_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """Labelled related-product edges; a product's edges are replaced as a whole."""
-    edges = warehouse.fact_product_related_product(Inputs(spark, source_dir).records)
+    ensure_checkpoint_dir(spark)
+    # Only the edges are kept of each record, which may hold long descriptions.
+    edges = warehouse.related_edges(products.product_records(Inputs(spark, source_dir).landed_products)).checkpoint()
+    edges = warehouse.latest_edges(edges)
     return _store(spark, source_dir, edges, "fact_product_related_product")
 
 

@@ -28,11 +28,9 @@ INITIAL_BATCH = "bulk ratings"
 
 def stage_feed(wh: Warehouse, lines: DataFrame, rejects: str) -> DataFrame:
     """Parse feed lines once; quarantine the rejected ones in ``raw_data`` and return the others as typed rows."""
-    outcome = F.when(F.col("accepted"), "loaded").when(F.col("blank"), "blank").otherwise("rejected")
-    parsed = parse_feed_lines(lines).withColumn("outcome", outcome).drop("accepted", "blank")
-    parsed = wh.write(parsed, "staging", f"parsed_{rejects}", partition_by=["outcome"])
-    wh.write(parsed.where("outcome = 'rejected'").select(*lines.columns), "raw_data", rejects)
-    return parsed.where("outcome = 'loaded'").drop("outcome")
+    parsed = wh.write(parse_feed_lines(lines), "staging", f"parsed_{rejects}")
+    wh.write_view(f"SELECT {', '.join(lines.columns)} FROM {wh.files('staging', f'parsed_{rejects}')} WHERE NOT accepted AND NOT blank", "raw_data", rejects)
+    return parsed.where("accepted").drop("accepted", "blank")
 
 
 def _content(*columns: str) -> Column:

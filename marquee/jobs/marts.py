@@ -86,3 +86,9 @@ def refresh_rating_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     build_marts(wh)
     parts = [wh.table("dm_rating", m).withColumn("mart", F.lit(m)) for m in MART_TABLES]
     return parts[0].unionByName(parts[1]).select("mart", "label", "movie", "year_month")
+
+
+def trace_mart_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The deliveries behind every entry of both marts."""
+    inputs = Inputs(spark, source_dir)
+    return marts.trace_entries(marts.mart_entries(inputs.monthly_stats), inputs.delivered_ratings)

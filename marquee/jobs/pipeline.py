@@ -46,14 +46,12 @@ def _guard(df: DataFrame, table: str, enforce_lengths: bool) -> DataFrame:
 
 
 def land_product_lines(wh: Warehouse, lines: DataFrame) -> None:
-    """Parse product lines once, store the parse, and split it into the raw and staging tables."""
-    parsed = wh.write(products.parse_product_lines(lines), "staging", "parsed_product_lines")
-    run_together(
-        lambda: wh.write(parsed.where("accepted").select("line_id", "json_text", "created_at"), "raw_data", "metadata"),
-        lambda: wh.write(parsed.where(~F.col("blank") & ~F.col("accepted")).select(
-            "line_id", F.col("json_text").alias("line"), "created_at"), "raw_data", "metadata_rejects"),
-        lambda: wh.write(parsed.where("accepted").select("line_id", "created_at", "record"),
-                         "staging", "product_records"))
+    """Parse product lines once and store the parse; the raw and staging tables are views of it."""
+    wh.write(products.parse_product_lines(lines), "staging", "parsed_product_lines")
+    parsed = wh.files("staging", "parsed_product_lines")
+    wh.write_view(f"SELECT line_id, json_text, created_at FROM {parsed} WHERE accepted", "raw_data", "metadata")
+    wh.write_view(f"SELECT line_id, json_text AS line, created_at FROM {parsed} WHERE NOT accepted AND NOT blank", "raw_data", "metadata_rejects")
+    wh.write_view(f"SELECT line_id, created_at, record FROM {parsed} WHERE accepted", "staging", "product_records")
 
 
 def land(wh: Warehouse, inputs: Inputs) -> None:
@@ -145,12 +143,14 @@ def landing_report(wh: Warehouse) -> DataFrame:
         F.count("*").alias("read_rows"), *(F.count_if(what).alias(name) for name, what in outcome.items()))
 
 
-def refresh_tables(spark: SparkSession, source_dir: str, names: set[str], until: datetime.date | None = None) -> Warehouse:
+def refresh_tables(spark: SparkSession, source_dir: str, names: set[str], until: datetime.date | None = None,
+                   wh: Warehouse | None = None) -> Warehouse:
     """Build only the named tables and staging views, and what they are made from; other names are left out.
 
-    With ``until``, they hold only what was loaded up to that day.
+    With ``until``, they hold only what was loaded up to that day. Without
+    ``wh``, they go to the source folder's own warehouse.
     """
-    wh, inputs = Warehouse.of_source(spark, source_dir), Inputs(spark, source_dir, until)
+    wh, inputs = wh or Warehouse.of_source(spark, source_dir), Inputs(spark, source_dir, until)
     views = names & {"staging_metadata", "staging_ratings"}
     marts_wanted = names & set(MART_TABLES)
     names = names | ({"metadata", "ratings"} if views else set()) | ({"fact_rating", "dim_product"} if marts_wanted else set())

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.text import title_or_item
-from marquee.functions.time import month_index, year_month
+from marquee.functions.time import epoch_to_timestamp_ntz, month_index, year_month
 from marquee.operators.ranking import top_k
 
 MONTH_ORDERS = ("calendar", "text")
@@ -157,3 +157,27 @@ def top_five_increased_rating(stats: DataFrame, products: DataFrame, k: int = 5,
     ranked = top_increases(best_increase_per_item(increases, month_order), k)
     labelled = ranked.withColumn("label", F.concat(F.lit("Top "), F.col("top_rn").cast("string")))
     return with_title(labelled, products).select("label", "movie", "year_month")
+
+
+def mart_entries(stats: DataFrame, k: int = 5) -> DataFrame:
+    """Entries of both marts before titles are added, one row for each month whose ratings count: ``mart, label, year_month, item, rated_month``.
+
+    A rise also rests on the product's previous rated month.
+    """
+    top = top_per_month(stats, k).select(F.lit("top_bottom_five").alias("mart"), F.concat(F.lit("Top "), "rn").alias("label"), "year_month", "item", F.array("year_month").alias("months"))
+    bottom = top_per_month(stats, k, best=False).select(F.lit("top_bottom_five").alias("mart"), F.concat(F.lit("Bottom "), "rn").alias("label"), "year_month", "item", F.array("year_month").alias("months"))
+    best = best_increase_per_item(rating_increases(previous_month_stats(stats)))
+    risen = top_increases(best, k).join(best.select("item", "prev_year_month"), "item").select(
+        F.lit("top_five_increased_rating").alias("mart"), F.concat(F.lit("Top "), "top_rn").alias("label"), "year_month", "item", F.array("year_month", "prev_year_month").alias("months"))
+    return top.unionByName(bottom).unionByName(risen).select("mart", "label", "year_month", "item", F.explode("months").alias("rated_month"))
+
+
+def trace_entries(entries: DataFrame, delivered: DataFrame) -> DataFrame:
+    """For each mart entry and load, how many of the rows behind the entry the load delivered.
+
+    Deliveries are counted per item, month and load before they meet the few entries.
+    """
+    month = year_month(epoch_to_timestamp_ntz(F.col("event_timestamp")))
+    rated = delivered.where("rating IS NOT NULL AND event_timestamp IS NOT NULL")
+    counts = rated.groupBy("item", month.alias("rated_month"), "created_at").agg(F.count("*").alias("held"))
+    return entries.join(counts, ["item", "rated_month"]).groupBy("mart", "label", "year_month", "item", "created_at").agg(F.sum("held").alias("delivered_rows"))

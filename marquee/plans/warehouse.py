@@ -9,7 +9,7 @@ refreshes applied in load-date order; each model states its key, and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.time import epoch_to_timestamp_ntz
@@ -91,22 +91,21 @@ def fact_sales_rank(entries: DataFrame, categories: DataFrame) -> DataFrame:
 
 def related_edges(records: DataFrame) -> DataFrame:
     """Distinct labelled edges per load: ``product_asin, related_asin, label, created_at``."""
-    parts = []
-    for label in EDGE_LABELS:
-        parts.append(records.select(
-            F.col("record.asin").alias("product_asin"),
-            F.explode(F.col("record.related").getItem(label)).alias("related_asin"),
-            F.lit(label).alias("label"), "created_at"))
-    edges = parts[0]
-    for p in parts[1:]:
-        edges = edges.unionByName(p)
+    def labelled(label: str) -> Column:
+        return F.transform(F.coalesce(F.col("record.related").getItem(label), F.array().cast("array<string>")), lambda id: F.struct(id.alias("related_asin"), F.lit(label).alias("label")))
+
+    edges = records.select(F.col("record.asin").alias("product_asin"), F.inline(F.concat(*map(labelled, EDGE_LABELS))), "created_at")
     return edges.distinct()
 
 
+def latest_edges(edges: DataFrame) -> DataFrame:
+    """Each product's edges from the latest load in which it has any."""
+    return latest_by_key(edges, ["product_asin"], "created_at").select("product_asin", "related_asin", "label")
+
+
 def fact_product_related_product(records: DataFrame) -> DataFrame:
     """Each product's distinct edges from the latest load in which it has any edge."""
-    edges = related_edges(records)
-    return latest_by_key(edges, ["product_asin"], "created_at").select("product_asin", "related_asin", "label")
+    return latest_edges(related_edges(records))
 
 
 def related_product_degrees(edges: DataFrame, products: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.operators import ranks
+
 NOT_NULL = "expect_column_values_to_not_be_null"
 UNIQUE = "expect_column_values_to_be_unique"
 REGEX = "expect_column_values_to_match_regex"
@@ -209,14 +211,23 @@ def aggregate_columns(check: Check, approx: bool = False) -> list[Column]:
         out.append(F.avg(col.cast("double")).alias(k("observed")))
     if t == STDEV:
         out.append(F.stddev_samp(col.cast("double")).alias(k("observed")))
-    if t == MEDIAN:
-        out.append(F.percentile(col.cast("double"), F.lit(0.5)).alias(k("observed")))
-    if t == QUANTILES:
-        qs = [float(q) for q in kw["quantile_ranges"]["quantiles"]]
-        if approx:
-            obs = F.percentile_approx(col.cast("double"), F.array(*[F.lit(q) for q in qs]), APPROX_QUANTILE_ACCURACY)
-        else:
-            obs = F.array(*[
-                F.expr(f"percentile_disc({q!r}) WITHIN GROUP (ORDER BY CAST(`{check.column}` AS DOUBLE))") for q in qs])
-        out.append(obs.alias(k("observed_values")))
+    if t == QUANTILES and approx:
+        shares = F.array(*[F.lit(q) for q in quantile_shares(check)])
+        out.append(F.percentile_approx(col.cast("double"), shares, APPROX_QUANTILE_ACCURACY).alias(k("observed_values")))
     return out
+
+
+def quantile_shares(check: Check) -> list[float]:
+    return [float(q) for q in check.kwargs["quantile_ranges"]["quantiles"]]
+
+
+def ranked_columns(batch: DataFrame, check: Check, approx: bool = False) -> dict[str, Column]:
+    """Exact medians and quantiles, found by passes of their own: they would fill the memory of a shared aggregate."""
+    if check.error or approx and check.expectation_type == QUANTILES:
+        return {}
+    if check.expectation_type == MEDIAN:
+        return {check.key("observed"): F.lit(ranks.median(batch, F.col(check.column).cast("double"))).cast("double")}
+    if check.expectation_type == QUANTILES:
+        found = ranks.quantiles(batch, F.col(check.column).cast("double"), quantile_shares(check))
+        return {check.key("observed_values"): F.lit(found).cast("array<double>")}
+    return {}

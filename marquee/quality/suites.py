@@ -241,7 +241,8 @@ def evaluate_suite(spark: SparkSession, suite: Suite, batch: DataFrame, approx:
     for c in checks:
         if c.expectation_type != C.UNIQUE:
             aggs.extend(C.aggregate_columns(c, approx))
-    shared = batch.agg(*aggs)
+    ranked = {name: value for c in checks for name, value in C.ranked_columns(batch, c, approx).items()}
+    shared = batch.agg(*aggs).withColumns(ranked)
     rows = []
     parts = []
     for c in checks:

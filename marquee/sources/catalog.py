@@ -99,6 +99,10 @@ class Warehouse:
         self.spark.sql(f"CREATE VIEW {layer}.{table} TBLPROPERTIES ('{OWNED}' = 'true') AS {query}")
         return self._read(location)
 
+    def files(self, layer: str, table: str) -> str:
+        """The newest version's files as a relation for ``write_view``; they stay when the table is written again."""
+        return f"parquet.`{self._version(layer, table)}`"
+
     def _drop(self, layer: str, table: str) -> None:
         """Take the name, known to be this warehouse's, out of the session catalog; files stay."""
         if self.spark.catalog.tableExists(f"{layer}.{table}"):
