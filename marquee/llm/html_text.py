@@ -36,10 +36,22 @@ CLOSED_BY = {"p": {"address", "article", "aside", "blockquote", "div", "dl", "fi
 _WORD = re.compile(r"[A-Za-z][a-z]*")
 
 
+# An element that begins can't close others beyond these.
+FENCES = {"table", "ul", "ol", "dl", "div", "article", "section", "body"}
+
+
 class _Blocks(HTMLParser):
+    """Leaf blocks of a page. What is asked of the open elements is counted as they come and go, so that no tag walks through all of them."""
+
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, frozenset[str]]] = []
+        self.tags: Counter[str] = Counter()
+        self.marks: Counter[str] = Counter()
+        self.unread = 0
+        # Places in ``open`` of elements that break lines, and of those that other elements may close or that stop them.
+        self.breaking: list[int] = []
+        self.closable: list[int] = []
         self.blocks: list[tuple[str, set[str], int]] = []
         self.text: list[str] = []
         self.linked = 0
@@ -47,22 +59,40 @@ class _Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            marks = set().union(*(m for _, m in self.open))
-            block = next((t for t, _ in reversed(self.open) if t not in INLINE), "")
-            self.blocks.append((text, marks | {f"in {block}"}, self.linked))
+            block = self.open[self.breaking[-1]][0] if self.breaking else ""
+            self.blocks.append((text, {*self.marks, f"in {block}"}, self.linked))
         self.text, self.linked = [], 0
 
+    def enter(self, tag: str, marks: frozenset[str]) -> None:
+        for places, holds in ((self.breaking, tag not in INLINE), (self.closable, tag in CLOSED_BY or tag in FENCES)):
+            if holds:
+                places.append(len(self.open))
+        self.open.append((tag, marks))
+        self.tags[tag] += 1
+        self.marks.update(marks)
+        self.unread += tag in UNREAD
+
     def leave(self, at: int) -> None:
-        if any(t not in INLINE for t, _ in self.open[at:]):
+        if self.breaking and self.breaking[-1] >= at:
             self.end_block()
-        del self.open[at:]
+        for places in (self.breaking, self.closable):
+            while places and places[-1] >= at:
+                places.pop()
+        while len(self.open) > at:
+            tag, marks = self.open.pop()
+            self.tags[tag] -= 1
+            self.unread -= tag in UNREAD
+            for mark in marks:
+                self.marks[mark] -= 1
+                if not self.marks[mark]:
+                    del self.marks[mark]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        for at in range(len(self.open) - 1, -1, -1):
+        for at in reversed(self.closable):
             if tag in CLOSED_BY.get(self.open[at][0], ()):
                 self.leave(at)
                 break
-            if self.open[at][0] in ("table", "ul", "ol", "dl", "div", "article", "section", "body"):
+            if self.open[at][0] in FENCES:
                 break
         if tag not in INLINE:
             self.end_block()
@@ -70,21 +100,19 @@ class _Blocks(HTMLParser):
             self.text.append(" ")
         if tag not in VOID:
             names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-            self.open.append((tag, frozenset([f"<{tag}>", *(f".{w.lower()}" for w in _WORD.findall(names))])))
+            self.enter(tag, frozenset([f"<{tag}>", *(f".{w.lower()}" for w in _WORD.findall(names))]))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                self.leave(at)
-                return
+        if self.tags[tag]:
+            self.leave(next(at for at in range(len(self.open) - 1, -1, -1) if self.open[at][0] == tag))
 
     def handle_data(self, data: str) -> None:
-        if not any(t in UNREAD for t, _ in self.open):
+        if not self.unread:
             self.text.append(data)
-            if any(t == "a" for t, _ in self.open):
+            if self.tags["a"]:
                 self.linked += len(data.strip())
 
 
