@@ -57,7 +57,7 @@ class Automaton:
     step: list[dict[int, int]] = field(default_factory=lambda: [{}])
     link: list[int] = field(default_factory=lambda: [-1])
     length: list[int] = field(default_factory=lambda: [0])
-    ends: list[dict[int, int]] = field(default_factory=lambda: [{}])
+    ends: list[dict[int, list[int]]] = field(default_factory=lambda: [{}])
 
     def _state(self, step: dict[int, int], link: int, length: int) -> int:
         self.step.append(step)
@@ -98,14 +98,14 @@ class Automaton:
         for word in run:
             last = self._extend(last, word)
 
-    def mark(self, runs: list[list[int]]) -> None:
-        """Note for every state one place in each run where it ends; call it once all are added."""
+    def mark(self, runs: list[list[int]], least: int) -> None:
+        """Note for every state of ``least`` words or more all places in each run where it ends; call it once all are added."""
         for number, run in enumerate(runs):
             state = 0
             for at, word in enumerate(run, 1):
                 state = above = self.step[state][word]
-                while above > 0 and number not in self.ends[above]:
-                    self.ends[above][number] = at
+                while self.length[above] >= least:
+                    self.ends[above].setdefault(number, []).append(at)
                     above = self.link[above]
 
     def closing(self, runs: list[list[int]]) -> list[list[tuple[int, int]]]:
@@ -142,7 +142,7 @@ class Scanner:
         automaton = Automaton()
         for run in runs:
             automaton.add(run)
-        automaton.mark(runs)
+        automaton.mark(runs, max(1, least))
         return cls([label for label, _ in texts], [len(run) for run in runs], len(phrases), vocabulary, automaton,
                    automaton.closing(runs[:len(phrases)]), least, cover)
 
@@ -181,18 +181,29 @@ class Scanner:
                 "score": 1.0 if base else max(covered.values(), default=0.0)}
 
     def _chains(self, matches: list[tuple[int, int, int]]) -> dict[int, float]:
-        """Per template, the largest share of its words that matches cover in template order and close together."""
+        """Per template, the largest share of its words that a chain of matches covers in template order and close together.
+
+        For each template word, ``chains`` keeps the best chain that ends there.
+        A new match may go on from any of them, or begin its own; a stray match
+        in between is just left out.
+        """
         best: dict[int, float] = {}
-        open_: dict[int, tuple[int, int, int]] = {}
+        chains: dict[int, dict[int, tuple[int, int]]] = {}
         for stop, size, state in matches:
-            for template, end in self.automaton.ends[state].items():
+            for template, ends in self.automaton.ends[state].items():
                 if template < self.phrases:
                     continue
-                text_end, template_end, covered = open_.get(template, (-1, 0, 0))
-                near = text_end >= 0 and stop - size - text_end <= self.sizes[template] and end > template_end
-                covered = covered + min(size, end - template_end) if near else size
-                open_[template] = (stop, end, covered)
-                best[template] = max(best.get(template, 0.0), min(1.0, covered / self.sizes[template]))
+                known, length = chains.setdefault(template, {}), self.sizes[template]
+                new = {}
+                for end in ends:
+                    before = (covered + min(size, end - at) for at, (covered, seen) in known.items() if at < end and stop - size - seen <= length)
+                    new[end] = max(before, default=0)
+                    new[end] = max(new[end], size), stop
+                    best[template] = max(best.get(template, 0.0), min(1.0, new[end][0] / length))
+                for end, chain in new.items():
+                    # An older chain that covers more is given up only once it is too far back.
+                    if end not in known or chain[0] >= known[end][0] or stop - known[end][1] > length:
+                        known[end] = chain
         return best
 
 
