@@ -80,19 +80,32 @@ def default_rules() -> list[Rule]:
         Rule("repeated lines", 2 * F.col("n_dup_lines") > F.size(F.split(text, "\n"))),
         Rule("mostly capitals", 2 * capitals > F.col("word_chars")),
         Rule("shouting", 2 * marks > F.col("n_words")),
-        Rule("few distinct words", 20 * F.size(F.array_distinct("words")) < F.col("n_words") - 1000),
+        # A text's vocabulary grows about with the square root of its length.
+        Rule("few distinct words", (F.col("n_words") > 1000) & (F.pow(F.size(F.array_distinct("words")), F.lit(2)) < F.col("n_words"))),
     ]
 
 
-def order_rules(sample: DataFrame, rules: list[Rule]) -> list[Rule]:
-    """Rules by rejections per second on ``sample``, best first."""
-    def worth(rule: Rule) -> float:
+def order_rules(sample: DataFrame, rules: list[Rule], repeats: int = 50) -> list[Rule]:
+    """Rules by rejections per second on ``sample``, best first.
+
+    Each rule judges the sample ``repeats`` times in one job; what a job takes
+    that has no rule to judge doesn't count.
+    """
+    work = sample.withColumn("_again", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+
+    def judged(condition: Column) -> tuple[int, float]:
         took = []
         for _ in range(2):  # the first run also compiles
             began = time.monotonic()
-            rejected = sample.agg(F.count_if(rule.rejects)).first()[0]
+            rejected = work.agg(F.count_if(condition & (F.col("_again") > 0))).first()[0]
             took.append(time.monotonic() - began)
-        return rejected / min(took)
+        return rejected, min(took)
+
+    idle = judged(F.lit(True))[1]
+
+    def worth(rule: Rule) -> float:
+        rejected, took = judged(rule.rejects)
+        return rejected / max(took - idle, 1e-3)
 
     return sorted(rules, key=worth, reverse=True)
 
@@ -102,11 +115,13 @@ def judge(docs: DataFrame, rules: list[Rule] | None = None, id_col: str = "doc_i
 
     ``base_failed``: fewer than 10 words, or over a fifth of them in runs of
     five that the text repeats. ``kept``: passed that and every rule. Rule
-    order is estimated on ``sample_rows`` rows. Empty and null texts fail.
+    order is estimated on about ``sample_rows`` rows. Empty and null texts fail.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sample = measure(docs.limit(sample_rows)).checkpoint()
+    # Drawn from all documents: a limit alone would take that many whole texts from every partition.
+    share = min(1.0, 1.5 * sample_rows / max(1, docs.count()))
+    sample = measure(docs.sample(share, seed=0).limit(sample_rows)).checkpoint()
     rejected = F.lit(False)
     for rule in reversed(order_rules(sample, default_rules() if rules is None else rules)):
         rejected = F.when(F.coalesce(rule.rejects, F.lit(False)), True).otherwise(rejected)
