@@ -18,6 +18,9 @@ from marquee.session import ensure_checkpoint_dir
 
 BANDS = 1 << 16
 
+# Sources up to this number are broadcast; their names are taken to be short.
+MOST_SENT = 1 << 16
+
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_copies: float = 3) -> DataFrame:
     """``(source, source_size, target)``: how many words to take from each source of ``sizes(source, size)``.
@@ -46,7 +49,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), mos
 
 def _quotient(id_col: str, seed: int) -> Column:
     """Random odds over inclusion odds, squeezed from (0, infinity) into (0, 1)."""
-    u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col), 11) + 0.5) / float(1 << 53)
+    u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 11) + 0.5) / float(1 << 53)
     p = F.greatest(F.lit(1e-9), F.least(F.lit(1 - 1e-9), F.col("rest") * F.col("preference") / F.greatest(F.lit(1e-9), F.col("preferred"))))
     odds = u / (1 - u) * (1 - p) / p
     return odds / (1 + odds)
@@ -62,13 +65,15 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     document at most. The same input and ``seed`` give the same mix.
 
     Null and empty texts have size 0 and are taken as often as whole copies
-    say. Rows that repeat an id are decided alike. Input columns with the names
-    of the four results are replaced.
+    say. Rows that repeat an id are decided alike, and so are rows without one
+    that repeat a text. Input columns with the names of the four results are replaced.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     results = ("size", "source_size", "target", "copies")
     size = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
-    sizes = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size")).checkpoint()
+    # Rows without an id are told apart by their texts.
+    key = F.coalesce(F.col(id_col).cast("string"), F.concat(F.lit("text "), F.xxhash64(text_col)))
+    sizes = docs.select(key.alias("id"), F.col(source_col).alias("source"), size.alias("size")).checkpoint()
     preference = F.pow(F.greatest("size", F.lit(1)).cast("double"), F.lit(length_power))
 
     targets = source_targets(sizes, weights, most_copies)
@@ -92,7 +97,10 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
 
     keep = [c for c in docs.columns if c not in results]
     rows = F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row")
-    taken = (docs.select(rows, F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"))
+    # One short row per source: sent to all tasks if there are few, so that no text is shuffled.
+    if sources.count() <= MOST_SENT:
+        sources = F.broadcast(sources)
+    taken = (docs.select(rows, key.alias("id"), F.col(source_col).alias("source"), size.alias("size"))
              .join(sources, F.col("source").eqNullSafe(F.col("s")), "left").withColumn("preference", preference))
     extra = F.when(F.col("sampled") & (F.col("size") > 0) & (_quotient("id", seed) <= F.col("cut")), 1).otherwise(0)
     return taken.select("row.*", "size", "source_size", "target", (F.col("whole") + extra).alias("copies"))
