@@ -28,11 +28,16 @@ MONTHLY_SCHEMA = ("year_month string, item string, rating_count bigint, rating_s
 MART_SCHEMA = f"label string, movie string, year_month string, {MONTH} string"
 
 
+def is_single_file(spark: SparkSession, folder: str, table: str) -> bool:
+    """Whether a landed table is one file rather than a folder that new part files arrive in."""
+    return any(path.endswith(f"/{table}.parquet") for path in read_source(spark, folder, table).inputFiles())
+
+
 def file_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
     """The landed table ``name`` of ``folder`` as a stream: a single file, or a folder that new part files arrive in."""
     landed = read_source(spark, folder, name.removesuffix(".parquet"))
     stream = spark.readStream.schema(landed.schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if any(path.endswith(f"/{name}") for path in landed.inputFiles()):
+    if is_single_file(spark, folder, name.removesuffix(".parquet")):
         return stream.option("pathGlobFilter", name).parquet(folder)
     return stream.parquet(f"{folder.rstrip('/')}/{name}")
 
@@ -105,7 +110,7 @@ def run_feed_stream(spark: SparkSession, source_dir: str, wh: Warehouse, with_ma
     titles = None
     if with_marts:
         landed = read_source(spark, source_dir, "product_records")
-        titles = wh.write(warehouse.dim_product(products.product_records(landed)), "core_dwh", "dim_product")
+        titles = Warehouse.of_source(spark, source_dir).write(warehouse.dim_product(products.product_records(landed)), "core_dwh", "dim_product")
     lines = file_stream(spark, source_dir, "rating_feed_lines.parquet")
     query = (lines.writeStream
              .foreachBatch(lambda df, bid: process_feed_batch(spark, tables, df, bid, titles))
