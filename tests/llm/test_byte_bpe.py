@@ -1,4 +1,4 @@
-"""Token ids against the reference tokenizer library, and back to the text."""
+"""Token ids against an installed tokenizer library, and back to the text."""
 
 import os
 import random
