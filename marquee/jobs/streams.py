@@ -41,6 +41,12 @@ def stream_top_bottom_five(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed_stream.streamed_marts(spark, tables)
 
 
+def stream_low_rating_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products that collected three or more bad ratings in quick succession, reported while the feed streams in."""
+    wh = _home(spark, source_dir, "bursts", "rating_feed_lines")
+    return feed_stream.streamed_bursts(spark, feed_stream.run_burst_stream(spark, source_dir, wh))
+
+
 def stream_product_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per non-blank product line, whether the stream landed it as a record or a reject."""
     wh = _home(spark, source_dir, "products", "product_records")

@@ -11,12 +11,15 @@ and the stream checkpoint lets a stopped query resume where it left off.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.refresh import latest_by_key
 from marquee.plans import marts, warehouse
+from marquee.plans.bursts import low_rating_bursts
 from marquee.sources import products
 from marquee.sources.catalog import Warehouse
 from marquee.sources.fact_store import MONTH, MOST_FOLDERS, RatingFactStore
@@ -25,6 +28,7 @@ from marquee.sources.tables import read_source
 
 MONTHLY_SCHEMA = ("year_month string, item string, rating_count bigint, rating_sum decimal(20,4), "
                   f"avg_rating double, {MONTH} string")
+BURST_SCHEMA = "item string, first_event timestamp_ntz, last_event timestamp_ntz, low_ratings bigint, raters bigint"
 MART_SCHEMA = f"label string, movie string, year_month string, {MONTH} string"
 
 
@@ -58,6 +62,10 @@ class FeedStreamTables:
     def marts(self) -> str:
         return f"{self.root}/top_bottom_five"
 
+    @property
+    def bursts(self) -> str:
+        return f"{self.root}/low_rating_bursts"
+
     @property
     def rejects(self) -> str:
         return f"{self.root}/feed_rejects"
@@ -72,9 +80,8 @@ def _overwrite_months(df: DataFrame, path: str) -> None:
      .partitionBy(MONTH).parquet(path))
 
 
-def process_feed_batch(spark: SparkSession, tables: FeedStreamTables, lines: DataFrame, batch_id: int,
-                       titles: DataFrame | None) -> None:
-    """Handle one micro-batch of feed lines (idempotent)."""
+def merge_feed_batch(spark: SparkSession, tables: FeedStreamTables, lines: DataFrame, batch_id: int) -> tuple[RatingFactStore, list[str], DataFrame]:
+    """Quarantine a micro-batch's rejects and merge its ratings; returns the store, the months touched and the ratings."""
     parsed = parse_feed_lines(lines)
     parsed.where(~F.col("blank") & ~F.col("accepted")).select(
         "line_id", "file_name", "partition_date", "line").write.mode("overwrite").parquet(
@@ -82,9 +89,17 @@ def process_feed_batch(spark: SparkSession, tables: FeedStreamTables, lines: Dat
     accepted = parsed.where("accepted").select("user_id", "item", "rating", "event_timestamp", "partition_date")
     store = RatingFactStore(spark, tables.fact)
     months = store.apply(f"micro-batch {batch_id}", accepted, version_col="partition_date")
+    if months:
+        store.compact(MOST_FOLDERS)
+    return store, months, accepted
+
+
+def process_feed_batch(spark: SparkSession, tables: FeedStreamTables, lines: DataFrame, batch_id: int,
+                       titles: DataFrame | None) -> None:
+    """Handle one micro-batch of feed lines (idempotent)."""
+    store, months, _ = merge_feed_batch(spark, tables, lines, batch_id)
     if not months:
         return
-    store.compact(MOST_FOLDERS)
     touched = store.rows().where(F.col(MONTH).isin(months))
     stats = marts.monthly_item_stats(touched.select("user_id", "item", "rating", "event_timestamp"))
     monthly_cols = [c.split()[0] for c in MONTHLY_SCHEMA.split(", ")]
@@ -101,6 +116,31 @@ def process_feed_batch(spark: SparkSession, tables: FeedStreamTables, lines: Dat
         _overwrite_months(ranked.unionByName(mart_markers), tables.marts)
 
 
+def report_bursts(spark: SparkSession, tables: FeedStreamTables, lines: DataFrame, batch_id: int) -> None:
+    """Merge one micro-batch and report the bursts of low ratings of every product in it (idempotent).
+
+    A product left without bursts is listed too, with nothing but its id, so that its earlier ones no longer count.
+    """
+    store, _, accepted = merge_feed_batch(spark, tables, lines, batch_id)
+    items = accepted.select("item").distinct()
+    bursts = low_rating_bursts(store.current().join(items, "item", "left_semi"))
+    items.join(bursts, "item", "left").write.mode("overwrite").parquet(f"{tables.bursts}/batch={batch_id}")
+
+
+def _run(spark: SparkSession, source_dir: str, tables: FeedStreamTables, handle: Callable[[DataFrame, int], None]) -> None:
+    """Hand every feed file available now to ``handle``, from where the checkpoint left off."""
+    lines = file_stream(spark, source_dir, "rating_feed_lines.parquet")
+    query = lines.writeStream.foreachBatch(handle).option("checkpointLocation", tables.checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+
+
+def run_burst_stream(spark: SparkSession, source_dir: str, wh: Warehouse) -> FeedStreamTables:
+    """Watch the feed for bursts of low ratings, over every file available now; restarting resumes."""
+    tables = FeedStreamTables(f"{wh.root}/stream")
+    _run(spark, source_dir, tables, lambda lines, batch_id: report_bursts(spark, tables, lines, batch_id))
+    return tables
+
+
 def run_feed_stream(spark: SparkSession, source_dir: str, wh: Warehouse, with_marts: bool = True) -> FeedStreamTables:
     """Run the feed stream over every file available now, then stop.
 
@@ -111,13 +151,7 @@ def run_feed_stream(spark: SparkSession, source_dir: str, wh: Warehouse, with_ma
     if with_marts:
         landed = read_source(spark, source_dir, "product_records")
         titles = Warehouse.of_source(spark, source_dir).write(warehouse.dim_product(products.product_records(landed)), "core_dwh", "dim_product")
-    lines = file_stream(spark, source_dir, "rating_feed_lines.parquet")
-    query = (lines.writeStream
-             .foreachBatch(lambda df, bid: process_feed_batch(spark, tables, df, bid, titles))
-             .option("checkpointLocation", tables.checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    _run(spark, source_dir, tables, lambda lines, batch_id: process_feed_batch(spark, tables, lines, batch_id, titles))
     return tables
 
 
@@ -132,3 +166,9 @@ def streamed_monthly(spark: SparkSession, tables: FeedStreamTables) -> DataFrame
 
 def streamed_marts(spark: SparkSession, tables: FeedStreamTables) -> DataFrame:
     return spark.read.schema(MART_SCHEMA).parquet(tables.marts).where(F.col("label").isNotNull()).drop(MONTH)
+
+
+def streamed_bursts(spark: SparkSession, tables: FeedStreamTables) -> DataFrame:
+    """Every product's bursts as its latest micro-batch left them."""
+    reports = spark.read.schema(f"{BURST_SCHEMA}, batch bigint").parquet(tables.bursts)
+    return latest_by_key(reports, ["item"], "batch").where(F.col("first_event").isNotNull()).drop("batch")
