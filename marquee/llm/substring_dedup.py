@@ -11,11 +11,11 @@ each of its positions stays a cut.
    name. Radius and longest symbol are chosen so that every window of
    ``window`` words holds at least one such place whole. Names found in two or
    more documents mark the places where a repeat can be.
-2. *Verify*: all windows over those places are named and compared, so the
-   result is decided window by window, not by symbols.
+2. *Verify*: all windows over those places are compared by longer names, of
+   96 bits, so the result is decided window by window, not by symbols.
 3. *Cut*: words covered by a window that a smaller document id also has go.
 
-Names travel packed, about nine bytes each, grouped into buckets by name. Each
+Names travel packed, as the steps between sorted names, grouped into buckets by name. Each
 task first settles repeats among its own documents and sends every name once,
 so a passage that a third of all documents share doesn't pile up in one
 bucket. Buckets follow ``spark.sql.shuffle.partitions``, which should grow with
@@ -34,12 +34,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.llm.words import Words, mix, pair, slices, span_names, words_of
+from marquee.operators.ids import with_dense_index
 
 HOME = "__home"
+NUMBER = "__number"
 ENTRIES = 1 << 21
 
-_PACKED = "bucket long, known boolean, docs binary, names binary"
-_PACKED_ARROW = pa.schema([("bucket", pa.int64()), ("known", pa.bool_()), ("docs", pa.binary()), ("names", pa.binary())])
+_PACKED = "bucket long, known boolean, size long, docs binary, names binary, checks binary"
+_PACKED_ARROW = pa.schema([("bucket", pa.int64()), ("known", pa.bool_()), ("size", pa.int64()), ("docs", pa.binary()), ("names", pa.binary()), ("checks", pa.binary())])
 
 
 def symbol_cuts(names: np.ndarray, row: np.ndarray, rounds: int, longest: int) -> np.ndarray:
@@ -86,71 +88,88 @@ def _covered(starts: np.ndarray, length: int, n: int) -> np.ndarray:
     return np.cumsum(steps[:n]) > 0
 
 
-def _repeats(docs: np.ndarray, names: np.ndarray, both: bool) -> tuple[np.ndarray, ...]:
-    """Each name once with its smallest document, then the entries that repeat another document's name.
+def _repeats(docs: np.ndarray, names: np.ndarray, checks: np.ndarray, both: bool) -> tuple[np.ndarray, ...]:
+    """Each name once with its smallest document and its check, then the entries that repeat another document's name.
 
-    ``both``: the smallest document counts as repeating too.
+    Names are equal only if their checks are too. ``both``: the smallest document counts as repeating too.
     """
     order = np.argsort(names)
-    docs, names = docs[order], names[order]
+    if ((names[order][1:] == names[order][:-1]) & (checks[order][1:] != checks[order][:-1])).any():
+        order = np.lexsort((checks, names))
+    docs, names, checks = docs[order], names[order], checks[order]
     new = np.ones(len(names), bool)
-    new[1:] = names[1:] != names[:-1]
+    new[1:] = (names[1:] != names[:-1]) | (checks[1:] != checks[:-1])
     start, group = np.flatnonzero(new), np.cumsum(new) - 1
     if not len(start):
-        return docs, names, docs, names
+        return docs, names, checks, docs, names
     low = np.minimum.reduceat(docs, start)
     again = (np.maximum.reduceat(docs, start) > low)[group] if both else docs > low[group]
-    return low, names[start], docs[again], names[again]
+    return low, names[start], checks[start], docs[again], names[again]
 
 
-def _pack(docs: np.ndarray, names: np.ndarray, bucket: np.ndarray, known: bool) -> Iterator[dict]:
+def _press(values: np.ndarray) -> bytes:
+    """Compress numbers as the steps between them, byte by byte; steps between sorted names begin with zeros."""
+    steps = np.diff(values, prepend=values.dtype.type(0))
+    return pa.compress(steps.view(np.uint8).reshape(len(values), -1).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpress(packed: bytes, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    parts = np.frombuffer(pa.decompress(packed, size * width, codec="zstd", asbytes=True), np.uint8).reshape(width, size)
+    return np.cumsum(np.ascontiguousarray(parts.T).view(kind).ravel(), dtype=kind)
+
+
+def _pack(docs: np.ndarray, names: np.ndarray, bucket: np.ndarray, checks: np.ndarray | None = None) -> Iterator[dict]:
+    """One row for each bucket; entries without checks are known to repeat."""
+    known = checks is None
+    checks = np.zeros(len(names), np.uint32) if known else checks
     if (np.diff(bucket) < 0).any():
         order = np.argsort(bucket, kind="stable")
-        docs, names, bucket = docs[order], names[order], bucket[order]
+        docs, names, bucket, checks = docs[order], names[order], bucket[order], checks[order]
     cuts = [0, *(np.flatnonzero(np.diff(bucket)) + 1), len(bucket)]
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
-            yield {"bucket": int(bucket[a]), "known": known, "names": names[a:b].tobytes(),
+            yield {"bucket": int(bucket[a]), "known": known, "size": b - a, "names": _press(names[a:b]), "checks": _press(checks[a:b]),
                    "docs": pa.compress(docs[a:b].tobytes(), codec="zstd", asbytes=True)}
 
 
-def _unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    docs, names = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    for ids, packed in zip(rows.column("docs").to_pylist(), rows.column("names").to_pylist()):
-        names.append(np.frombuffer(packed, np.uint64))
-        docs.append(np.frombuffer(pa.decompress(ids, len(packed), codec="zstd"), np.int64))
-    return np.concatenate(docs), np.concatenate(names)
+def _unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    docs, names, checks = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.uint32)]
+    for row in rows.to_pylist():
+        names.append(_unpress(row["names"], row["size"], np.uint64))
+        checks.append(_unpress(row["checks"], row["size"], np.uint32))
+        docs.append(np.frombuffer(pa.decompress(row["docs"], 8 * row["size"], codec="zstd"), np.int64))
+    return np.concatenate(docs), np.concatenate(names), np.concatenate(checks)
 
 
-def _send(found: Iterator[tuple[np.ndarray, np.ndarray]], both: bool, buckets: int, homes: int) -> Iterator[pa.RecordBatch]:
+def _send(found: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], both: bool, buckets: int, homes: int) -> Iterator[pa.RecordBatch]:
     """Settle repeats among the entries of one task; send each name once, and what is known to repeat to its home."""
-    def packed(docs, names):
-        docs, names, repeated, again = _repeats(np.concatenate(docs), np.concatenate(names), both)
+    def packed(entries):
+        docs, names, checks, repeated, again = _repeats(*map(np.concatenate, zip(*entries)), both)
         # Names are sorted, so buckets of equal ranges of names need no further sort.
-        rows = [*_pack(docs, names, (names // np.uint64((1 << 64) // buckets + 1)).astype(np.int64), False),
-                *_pack(repeated, again, repeated % homes, True)]
+        rows = [*_pack(docs, names, (names // np.uint64((1 << 64) // buckets + 1)).astype(np.int64), checks),
+                *_pack(repeated, again, repeated % homes)]
         return pa.RecordBatch.from_pylist(rows, _PACKED_ARROW)
 
-    docs, names, held = [], [], 0
-    for d, n in found:
-        docs.append(d)
-        names.append(n)
-        held += len(n)
+    entries, held = [], 0
+    for entry in found:
+        entries.append(entry)
+        held += len(entry[0])
         if held >= ENTRIES:
-            yield packed(docs, names)
-            docs, names, held = [], [], 0
+            yield packed(entries)
+            entries, held = [], 0
     if held:
-        yield packed(docs, names)
+        yield packed(entries)
 
 
 def _meet(packed: DataFrame, both: bool, homes: int) -> DataFrame:
     """Compare names over the whole corpus; return those that repeat, packed by home of the document."""
     def settle(rows: pa.Table) -> pa.Table:
         known = rows.column("known")
-        _, _, docs, names = _repeats(*_unpack(rows.filter(pc.invert(known))), both)
+        *_, docs, names = _repeats(*_unpack(rows.filter(pc.invert(known))), both)
         settled = _unpack(rows.filter(known))
         docs, names = np.concatenate([docs, settled[0]]), np.concatenate([names, settled[1]])
-        return pa.Table.from_pylist(list(_pack(docs, names, docs % homes, True)), _PACKED_ARROW)
+        return pa.Table.from_pylist(list(_pack(docs, names, docs % homes)), _PACKED_ARROW)
 
     met = packed.groupBy("bucket").applyInArrow(settle, _PACKED)
     return met.withColumnRenamed("bucket", HOME)
@@ -183,7 +202,9 @@ def _reveal(id_col: str, text_col: str, window: int, buckets: int, homes: int) -
                 words = words_of(rows.column(text_col))
                 at, names = _places(words, words.names(), window)
                 ids, known = _ids(rows, id_col, words)
-                yield ids[at][known[at]], names[known[at]]
+                at, names = at[known[at]], names[known[at]]
+                # A first sieve: chance meetings are told apart later.
+                yield ids[at], names, np.zeros(len(at), np.uint32)
 
     return lambda batches: _send(places(batches), True, buckets, homes)
 
@@ -192,9 +213,9 @@ def _verify(id_col: str, text_col: str, window: int, buckets: int, homes: int) -
     radius = _shape(window)[1]
 
     def windows(docs, repeats):
-        theirs = _unpack(repeats)
-        repeats = np.unique(_keys(*theirs))
-        docs = docs.filter(pc.is_in(docs.column(id_col).cast(pa.int64()), pa.array(np.unique(theirs[0]))))
+        theirs, repeated, _ = _unpack(repeats)
+        repeats = np.unique(_keys(theirs, repeated))
+        docs = docs.filter(pc.is_in(docs.column(id_col).cast(pa.int64()), pa.array(np.unique(theirs))))
         for rows in slices(docs, text_col) if len(docs) else ():
             words = words_of(rows.column(text_col))
             names = words.names()
@@ -205,7 +226,8 @@ def _verify(id_col: str, text_col: str, window: int, buckets: int, homes: int) -
             near = _covered(np.maximum(at - (window - 2 * radius), 0), window - 2 * radius + 1, len(names))[:len(whole)]
             start = np.flatnonzero(near)
             start = start[words.row[start] == words.row[start + window - 1]]
-            yield ids[start], whole[start]
+            checks = span_names(mix(names), window)[start] if len(start) else whole[start]
+            yield ids[start], whole[start], (checks >> np.uint64(32)).astype(np.uint32)
 
     def send(docs: pa.Table, repeats: pa.Table) -> pa.Table:
         found = windows(docs, repeats) if len(repeats) else iter(())
@@ -244,7 +266,7 @@ def _cut(id_col: str, text_col: str, window: int) -> Callable:
 
     def cut(docs: pa.Table, repeats: pa.Table) -> pa.Table:
         docs = docs.drop_columns([HOME])
-        repeats = np.unique(_keys(*_unpack(repeats)))
+        repeats = np.unique(_keys(*_unpack(repeats)[:2]))
         return pa.concat_tables(rows_without(rows, repeats) for rows in (slices(docs, text_col) if len(docs) else [docs]))
 
     return cut
@@ -258,7 +280,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     input columns of these two names are replaced. The white space between
     kept words stays as it was.
 
-    A null text stays null and counts no words. Rows without an id are kept
+    Ids may be of any type that can be sorted; those that aren't whole numbers
+    are numbered in their order first. A null text stays null and counts no words. Rows without an id are kept
     whole and take nothing from others. Rows that repeat an id count as one
     document. Texts shorter than a window are never cut.
     """
@@ -269,6 +292,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     # Packed rows number up to buckets times homes; an odd number of homes spreads evenly stepped ids.
     buckets, homes = parts, 2 * parts + 1
     docs = docs.drop("n_words", "n_removed")
+    if not isinstance(docs.schema[id_col].dataType, T.IntegralType):
+        numbers = with_dense_index(docs.select(id_col).where(F.col(id_col).isNotNull()).distinct(), [id_col], NUMBER)
+        return remove_repeated_passages(docs.join(numbers, id_col, "left"), NUMBER, text_col, window).select(*docs.columns, "n_words", "n_removed")
     fields = T.StructType([T.StructField(f.name, f.dataType, True) for f in docs.schema]
                           + [T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
     settings = (id_col, text_col, window)

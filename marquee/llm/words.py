@@ -7,6 +7,7 @@ equal runs get equal names in every task without any exchange.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -19,6 +20,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 SLICE_BYTES = 1 << 19
 
+# Words of more bytes are named by a digest: sums of powers repeat for some long words that are made of two letters.
+LONG_WORD = 256
+
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
@@ -71,7 +75,10 @@ class Words:
         most = max(SLICE_BYTES, 1 << n.bit_length())
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum(_BYTE[self.data] * _powers(int(_ODD), most)[:n], out=sums[1:])
-        return mix((sums[self.ends] - sums[self.starts]) * _powers(int(_INVERSE), most)[self.starts])
+        names = mix((sums[self.ends] - sums[self.starts]) * _powers(int(_INVERSE), most)[self.starts])
+        for i in np.flatnonzero(self.ends - self.starts > LONG_WORD):
+            names[i] = int.from_bytes(hashlib.blake2b(self.data[self.starts[i]:self.ends[i]].tobytes(), digest_size=8).digest(), "little")
+        return names
 
 
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -48,6 +48,32 @@ def test_repeated_passages_match_a_plain_search(spark, window):
     assert substring_dedup.remove_repeated_passages(frame.limit(0)).count() == 0
 
 
+def test_passages_of_texts_with_ids_of_any_type(spark):
+    passage = " ".join(f"w{k}" for k in range(20))
+    rows = [("b", f"{passage} x"), ("a", f"y {passage}"), ("é", passage), (None, passage), ("B10", "alone"), ("B9", None), ("b", "z " + passage)]
+    for cast in ("string", "binary"):
+        frame = spark.createDataFrame(rows, "name string, body string").withColumn("name", F.col("name").cast(cast))
+        got = substring_dedup.remove_repeated_passages(frame, "name", "body").select(F.col("name").cast("string"), "body", "n_removed")
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(
+            [("b", "x", 20), ("a", f"y {passage}", 0), ("é", "", 20), (None, passage, 0), ("B10", "alone", 0), ("B9", None, 0), ("b", "z ", 20)], key=str)
+
+
+def test_long_words_of_two_letters_are_told_apart(spark):
+    # Made-up words: swapping the letters of this sequence keeps many sums of powers.
+    word = "".join("ab"[k.bit_count() % 2] for k in range(4096))
+    other = word.translate(str.maketrans("ab", "ba"))
+    around = " ".join(f"w{k}" for k in range(6))
+    frame = spark.createDataFrame([(1, f"{around} {word} {around}"), (2, f"{around} {other} {around}"), (3, f"{around} {word} {around}")], "doc_id long, text string")
+    assert {r["doc_id"]: r["n_removed"] for r in substring_dedup.remove_repeated_passages(frame).collect()} == {1: 0, 2: 0, 3: 13}
+
+
+def test_equal_names_with_other_checks_are_no_repeats():
+    import numpy as np
+    docs, names, checks = np.array([5, 3, 4, 9]), np.array([7, 7, 7, 8], np.uint64), np.array([1, 2, 1, 1], np.uint32)
+    low, kept, _, repeated, _ = substring_dedup._repeats(docs, names, checks, False)
+    assert sorted(zip(low, kept)) == [(3, 7), (4, 7), (9, 8)] and list(repeated) == [5]
+
+
 def test_near_duplicates_match_all_pairs(spark):
     texts = _texts(2, 60)
     long = " ".join(str(i) for i in range(3000))
