@@ -88,6 +88,33 @@ def _holds_match(pairs: Column, span: Column, window: Column) -> Column:
     return F.exists(F.sequence(F.lit(1), F.size(pairs) - span + 1), agrees)
 
 
+def _meeting(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, item_col: str, item_text_col: str, overlap: int) -> tuple[DataFrame, DataFrame]:
+    """The windows of both sides, to be joined on ``span`` and ``hash``."""
+    window = min(overlap, (overlap + 3) // 2)
+    margin = overlap - window
+    items = _readings(benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text")).distinct())
+    # At most one number for each length below the overlap.
+    short = sorted(r["n"] for r in items.select(F.size("words").alias("n")).where(F.col("n").between(1, overlap - 1)).distinct().collect())
+    theirs = _windows(items, margin, lambda t: [
+        _cut(t, overlap, window, 1), *[F.when(F.size(t["words"]) == n, _cut(t, n, n, 1)) for n in short]]).select(
+        F.col("id").alias("item"), F.col("reading").alias("item_reading"), F.col("at").alias("item_at"), "span", "hash", F.col("words").alias("theirs"))
+    texts = _readings(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
+    return _windows(texts, margin, lambda t: [_cut(t, overlap, window, margin + 1), *[_cut(t, n, n, 1) for n in short]]), theirs
+
+
+def _matches(ours: DataFrame, theirs: DataFrame, overlap: int) -> DataFrame:
+    """Joined windows that hold a match, with the ``pairs`` of their words and the length of the ``window`` within them."""
+    # A joined name may be broken over two lines.
+    pairs = F.zip_with("theirs", "words", lambda a, b: F.struct(_one_line(a).alias("a"), _one_line(b).alias("b")))
+    met = ours.join(theirs, ["span", "hash"]).withColumn("pairs", pairs)
+    met = met.withColumn("window", F.when(F.col("span") == overlap, min(overlap, (overlap + 3) // 2)).otherwise(F.col("span")))
+    return met.where(_holds_match(F.col("pairs"), F.col("span"), F.col("window")))
+
+
+def _one_line(word: Column) -> Column:
+    return F.regexp_replace(word, r"\s+", " ")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
                item_text_col: str = "text", overlap: int = 13) -> DataFrame:
     """``(id_col, item_col, n_windows, n_changed)``: documents that hold ``overlap`` template words of a benchmark item in a row.
@@ -108,22 +135,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     broadcasts the benchmark's windows while they are small and shuffles both
     sides beyond.
     """
-    window = min(overlap, (overlap + 3) // 2)
-    margin = overlap - window
-    items = _readings(benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text")).distinct())
-    # At most one number for each length below the overlap.
-    short = sorted(r["n"] for r in items.select(F.size("words").alias("n")).where(F.col("n").between(1, overlap - 1)).distinct().collect())
-    theirs = _windows(items, margin, lambda t: [
-        _cut(t, overlap, window, 1), *[F.when(F.size(t["words"]) == n, _cut(t, n, n, 1)) for n in short]]).select(
-        F.col("id").alias("item"), F.col("reading").alias("item_reading"), F.col("at").alias("item_at"), "span", "hash", F.col("words").alias("theirs"))
-    texts = _readings(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
-    ours = _windows(texts, margin, lambda t: [_cut(t, overlap, window, margin + 1), *[_cut(t, n, n, 1) for n in short]])
-    met = ours.join(theirs, ["span", "hash"])
-
-    # A joined name may be broken over two lines.
-    pairs = F.zip_with("theirs", "words", lambda a, b: F.struct(F.regexp_replace(a, r"\s+", " ").alias("a"), F.regexp_replace(b, r"\s+", " ").alias("b")))
-    met = met.withColumn("pairs", pairs).withColumn("window", F.when(F.col("span") == overlap, window).otherwise(F.col("span")))
-    met = met.where(_holds_match(F.col("pairs"), F.col("span"), F.col("window")))
+    met = _matches(*_meeting(docs, benchmark, id_col, text_col, item_col, item_text_col, overlap), overlap)
     middle = F.slice("pairs", F.col("span") - F.col("window") + 1, F.col("window"))
     changes = F.filter(middle, lambda p: p["a"] != p["b"])
     copies = (met.groupBy("id", "item", "reading", "item_reading", (F.col("at") - F.col("item_at")).alias("shift"))
@@ -133,7 +145,42 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
             .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "n_windows", "n_changed"))
 
 
+def _stand_ins(words: Column) -> Column:
+    """``words`` with each number and name replaced by a stand-in, equal ones by the same."""
+    def stand_in(word: Column) -> Column:
+        at = F.array_position(words, word).cast("string")
+        return F.when(_slot(word) == "#number", F.concat(F.lit("0#"), at)).when(_slot(word) == "#name", F.concat(F.lit("A#"), at)).otherwise(word)
+    return F.transform(words, stand_in)
+
+
+def leaking(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
+            item_text_col: str = "text", overlap: int = 13) -> DataFrame:
+    """``(id_col)``: the documents that ``find_leaks`` finds, each once, whichever items they match.
+
+    Items that differ only in their numbers and names share their windows here,
+    so a question asked in thousands of ways, in the benchmark and in the
+    documents, is compared once for each document and not with every item. Windows
+    with so few plain words that just an unchanged copy may count are joined
+    on their original words too.
+    """
+    window = min(overlap, (overlap + 3) // 2)
+    margin = overlap - window
+    whole = F.col("span") == overlap
+    inner = F.when(whole, F.slice("words", margin + 1, window)).otherwise(F.col("words"))
+    plain = _plain(_template(inner))
+    few = whole & plain.between((overlap + 1) // 2 - margin, (window - 1) // 2)
+    unchanged = F.xxhash64(F.transform(inner, _one_line), F.lit("unchanged"))
+    as_it_stands = plain < F.when(whole, (overlap + 1) // 2 - margin).otherwise(F.floor((F.col("span") + 1) / 2))
+
+    ours, theirs = _meeting(docs, benchmark, id_col, text_col, item_col, item_text_col, overlap)
+    ours = ours.select("id", "span", "words", F.explode(F.array_compact(F.array("hash", F.when(few, unchanged)))).alias("hash"))
+    theirs = theirs.select("span", "hash", F.transform("theirs", _one_line).alias("words"))
+    template = F.struct("hash", F.when(as_it_stands, F.col("words")).otherwise(_stand_ins(F.col("words"))).alias("theirs"))
+    copy = F.struct(unchanged.alias("hash"), F.col("words").alias("theirs"))
+    theirs = theirs.select("span", F.explode(F.array_compact(F.array(template, F.when(few, copy)))).alias("w")).select("span", "w.*").distinct()
+    return _matches(ours, theirs, overlap).select(F.col("id").alias(id_col)).distinct()
+
+
 def without_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options: str | int) -> DataFrame:
     """The rows of ``docs`` that hold no passage of the benchmark; rows without an id stay."""
-    leaked = find_leaks(docs, benchmark, id_col, **options).select(id_col).distinct()
-    return docs.join(leaked, id_col, "left_anti").select(docs.columns)
+    return docs.join(leaking(docs, benchmark, id_col, **options), id_col, "left_anti").select(docs.columns)

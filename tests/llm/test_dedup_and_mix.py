@@ -144,6 +144,35 @@ def test_a_name_may_be_replaced_by_a_longer_one(spark):
     assert _leaked(spark, shouted, [f"AND {shouted} TOO", "LOUD " * 50000]) == {0}
 
 
+def test_leaking_documents_are_those_with_a_leak(spark):
+    # Made-up questions: few words and many values, so that windows of every density occur.
+    rng = random.Random(7)
+    words = ["Ann", "Bob", "Carl Dean", "12", "7", "3.5", "km", "dollars", "has", "gives", "and", "to", "of", "the"]
+
+    def ask(first, count):
+        return " ".join(rng.choice(words[first:] if rng.random() < 0.6 else words[:8]) for _ in range(count))
+
+    items = [ask(rng.choice([0, 5]), rng.choice([4, 9, 13, 20])) for _ in range(40)] + [None, ""]
+    texts = [None, ""]
+    for item in items[:40] * 4:
+        swap = dict(zip(["Ann", "Bob", "12", "7"], rng.sample(["Eve", "Ann", "Mary\nAnn", "Bob"], 2) + rng.sample(["5", "12", "7"], 2)))
+        changed = [swap.get(w, w) if rng.random() < rng.choice([0.8, 1, 0]) else w for w in item.split(" ")]
+        texts.append(f"{ask(0, rng.randrange(9))} {' '.join(changed)} {ask(0, 5)}")
+    frame, _ = _docs(spark, texts)
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {r["doc_id"] for r in decontamination.find_leaks(frame, bench).collect()}
+    got = [r["doc_id"] for r in decontamination.leaking(frame, bench).collect()]
+    assert sorted(got) == sorted(found) and 20 < len(got) < len(texts)
+    assert decontamination.without_leaks(frame, bench.limit(0)).count() == len(texts)
+
+
+def test_questions_of_one_template_are_all_found(spark):
+    ask = "{} has {} apples and gives some of them to {} before the long walk home to the village".format
+    bench = spark.createDataFrame([(k, ask(f"N{chr(65 + k)}", k, f"M{chr(65 + k)}")) for k in range(50)], "item_id long, text string")
+    frame, _ = _docs(spark, [ask("Zoe", 99 + k, "Yann") for k in range(50)])
+    assert decontamination.leaking(frame, bench).count() == 50
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(3)
     names = ["a", "b", "c", None, "é"]
