@@ -1,8 +1,8 @@
 """Jobs that merge the monthly ratings feed into the stored rating fact, file by file.
 
 The fact starts as the distinct bulk ratings; each feed file then refreshes
-it by key (user, item, time), rewriting only the event months the file
-touches. A ledger records every committed file, so a run that stops (even in
+it by key (user, item, time). Once all new files are committed, the event months
+that they touch are rewritten, and no others. A ledger records every committed file, so a run that stops (even in
 the middle of a file) resumes at the first file not committed and ends in the
 same state. A file that is delivered again replaces its own old lines, also if
 the files before it have left the feed by then.
@@ -62,7 +62,7 @@ def apply_files(spark: SparkSession, source_dir: str, store: RatingFactStore, fi
     """
     wh, bulk, known = Warehouse.of_source(spark, source_dir), source_version(spark, source_dir, "product_ratings"), store.batches()
     if INITIAL_BATCH not in known or known[INITIAL_BATCH]["content"] != bulk:
-        store.apply(INITIAL_BATCH, warehouse.fact_rating(Inputs(spark, source_dir).delivered_ratings), content=bulk)
+        store.apply(INITIAL_BATCH, warehouse.typed_ratings(Inputs(spark, source_dir).delivered_ratings), content=bulk)
     pending = [f for f in files if f["file_name"] not in known or known[f["file_name"]]["content"] != f["content"]]
     rows = stage_feed(wh, lines, rejects) if pending else None
     for f in pending:

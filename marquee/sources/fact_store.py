@@ -2,34 +2,36 @@
 
 Layout under ``<root>``:
 
-* ``data/<folder>/event_month=<YYYY.M>/`` holds rewritten months;
-* ``ledger/`` holds one committed row per applied batch: its name, its
-  version, the months it has rows in, and those it rewrote and where.
+* ``added/<folder>/`` holds the rows of one batch, as they came;
+* ``data/<folder>/event_month=<YYYY.M>/`` holds merged months;
+* ``ledger/`` holds one committed row per applied batch (its name, its
+  version, the months it has rows in and where they are) and one per merge
+  (the months it rewrote and where).
 
 A month keeps the rows of all batches, also those that a later version has
 replaced; ``_current`` marks the rows that count. Within a key (user, item,
 time) those are the rows of the highest version. Applying a batch again
-first takes its old rows back, so a repaired file leaves nothing behind and
+takes its old rows back, so a repaired file leaves nothing behind and
 the ratings it had replaced count again.
 
-A batch rewrites only the months that its old and new rows fall in (the key
-includes the event time, so a key never spans months), into a fresh folder;
-appending its ledger row, a single-file write, is the commit. A batch stopped
-before the commit leaves no visible rows, and the ledger tells a restarted run
-where to resume.
+Applying a batch writes its own rows only; appending its ledger row, a
+single-file write, is the commit. A batch stopped before the commit leaves no
+visible rows, and the ledger tells a restarted run where to resume. ``merge``
+then rewrites the months that the old and new rows of all batches since the
+last merge fall in, once for all of them (the key includes the event time, so a
+key never spans months). Until then, readers merge those months themselves.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection, Mapping
 from functools import reduce
-from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.time import year_month
-from marquee.plans.warehouse import RATING_KEY
 from marquee.schemas import FACT_RATING
 
 MONTH = "event_month"
@@ -41,9 +43,9 @@ BASE_VERSION = ""
 # So many folders may hold current months before they are folded into one.
 MOST_FOLDERS = 24
 
-LEDGER_SCHEMA = "seq long, batch_name string, version string, content string, holds array<string>, folder string, months array<string>"
+LEDGER_SCHEMA = "seq long, batch_name string, version string, content string, holds array<string>, folder string, months array<string>, added string"
 FACT_COLUMNS = [f.name for f in FACT_RATING.fields]
-ROW_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FACT_RATING.fields) + f", _batch string, {VERSION} string, _current boolean"
+BATCH_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FACT_RATING.fields) + f", _batch string, {VERSION} string, {MONTH} string"
 
 
 class RatingFactStore:
@@ -84,59 +86,95 @@ class RatingFactStore:
         """The last ledger row of each committed batch, by name."""
         return {r["batch_name"]: r.asDict() for r in self._committed()}
 
-    def _month_folders(self, months: list[str] | None = None) -> dict[str, str]:
-        """The committed folder holding each month's current rows."""
-        latest: dict[str, str] = {}
-        for r in self._committed():
-            for m in r["months"]:
-                if months is None or m in months:
-                    latest[m] = r["folder"]
-        return latest
+    def _last_merges(self) -> dict[str, dict]:
+        """For each merged month, the ledger row of the merge that holds it."""
+        return {month: r.asDict() for r in self._committed() for month in r["months"]}
 
-    def _read_months(self, folders: dict[str, str]) -> DataFrame:
-        out = self.spark.createDataFrame([], f"{ROW_SCHEMA}, {MONTH} string")
-        by_folder: dict[str, list[str]] = {}
-        for month, folder in folders.items():
-            by_folder.setdefault(folder, []).append(month)
-        for folder, months in by_folder.items():
-            # The declared schema keeps month names as text ('2014.10' is not a number).
-            out = out.unionByName(self.spark.read.schema(f"{ROW_SCHEMA}, {MONTH} string").parquet(folder).where(F.col(MONTH).isin(months)))
-        return out
+    def _unmerged(self) -> set[str]:
+        """Months that a batch applied since their last merge has, or had, rows in."""
+        months: set[str] = set()
+        held: dict[str, list[str]] = {}
+        for r in self._committed():
+            if r["added"]:
+                months |= {*r["holds"], *held.get(r["batch_name"], [])}
+            held[r["batch_name"]] = r["holds"]
+            months -= {*r["months"]}
+        return months
 
-    def rows(self) -> DataFrame:
-        """The rows that count, with their version and month."""
-        return self._read_months(self._month_folders()).where("_current").drop("_current", "_batch")
+    def _stored(self, months: Collection[str]) -> DataFrame:
+        """The months as they were last merged, with ``_current``."""
+        by_merge: dict[str, list[str]] = {}
+        for month, r in self._last_merges().items():
+            if month in months:
+                by_merge.setdefault(r["folder"], []).append(month)
+        # The declared schema keeps month names as text ('2014.10' is not a number).
+        schema = f"{BATCH_SCHEMA}, _current boolean"
+        return reduce(DataFrame.unionByName, (self.spark.read.schema(schema).parquet(folder).where(F.col(MONTH).isin(held)) for folder, held in by_merge.items()),
+                      self.spark.createDataFrame([], schema))
+
+    def _added(self, batch: Mapping[str, str]) -> DataFrame:
+        return self.spark.read.schema(BATCH_SCHEMA).parquet(batch["added"])
+
+    def batch(self, name: str) -> DataFrame:
+        """The rows that a batch brought when it was last applied."""
+        return self._added(self.batches()[name])
+
+    def _merged(self, months: Collection[str]) -> DataFrame:
+        """The months with all batches in them, ``_current`` marked anew.
+
+        Rows are dealt out once, by ranges of month and key. Each task then has
+        few months and whole keys, while a month or a product
+        holding most of the rows is still split across many tasks.
+        """
+        merges = {m: r for m, r in self._last_merges().items() if m in months}
+        last = {r["batch_name"]: r for r in self._committed() if r["holds"] or r["added"]}
+        rows = self.spark.createDataFrame([], BATCH_SCHEMA)
+        for folder, seq in {r["folder"]: r["seq"] for r in merges.values()}.items():
+            held = [m for m, r in merges.items() if r["folder"] == folder]
+            again = [name for name, r in last.items() if r["added"] and r["seq"] > seq]
+            rows = rows.unionByName(self.spark.read.schema(BATCH_SCHEMA).parquet(folder).where(F.col(MONTH).isin(held) & ~F.col("_batch").isin(again)))
+        for r in last.values():
+            held = [m for m in r["holds"] if m in months and (m not in merges or merges[m]["seq"] < r["seq"])]
+            if r["added"] and held:
+                rows = rows.unionByName(self._added(r).where(F.col(MONTH).isin(held)))
+        every = rows.repartitionByRange(*SPREAD).groupBy(*SPREAD, "rating", VERSION).agg(F.min("_batch").alias("_batch"))
+        return every.withColumn("_current", F.col(VERSION) == F.max(VERSION).over(Window.partitionBy(*SPREAD)))
+
+    def rows(self, months: Collection[str] | None = None) -> DataFrame:
+        """The rows that count, of all months or the given ones, with their version and month."""
+        unmerged = self._unmerged()
+        wanted = {*self._last_merges(), *unmerged} if months is None else {*months}
+        rows = self._stored(wanted - unmerged)
+        if wanted & unmerged:
+            rows = rows.unionByName(self._merged(wanted & unmerged))
+        return rows.where("_current").drop("_current", "_batch")
 
     def current(self) -> DataFrame:
         """The rating fact as committed: ``user_id, item, rating, event_timestamp``."""
         return self.rows().select(*FACT_COLUMNS)
 
     def query(self) -> str:
-        """SQL for the rating fact as committed, over the months' own files."""
+        """SQL for the rating fact as last merged, over the months' own files."""
         by_folder: dict[str, list[str]] = {}
-        for month, folder in self._month_folders().items():
-            if self._exists(f"{folder}/{MONTH}={month}"):
-                by_folder.setdefault(folder, []).append(month)
+        for month, r in self._last_merges().items():
+            if self._exists(f"{r['folder']}/{MONTH}={month}"):
+                by_folder.setdefault(r["folder"], []).append(month)
         columns = ", ".join(FACT_COLUMNS)
         parts = [f"SELECT {columns} FROM parquet.`{folder}/{MONTH}={{{','.join(months)}}}` WHERE _current" for folder, months in by_folder.items()]
         empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in FACT_RATING.fields)
         return " UNION ALL ".join(parts) or f"SELECT {empty} WHERE false"
 
-    def _commit(self, batch_name: str, version: str, content: str | None, holds: list[str], folder: str, months: list[str]) -> None:
-        """Append the batch's ledger row: a single-file write, after which the batch is visible."""
+    def _commit(self, batch_name: str, version: str, content: str | None, holds: list[str], folder: str, months: list[str], added: str | None = None) -> None:
+        """Append a ledger row: a single-file write, after which the batch or merge is visible."""
         seq = max((r["seq"] for r in self._committed()), default=-1) + 1
-        entry = self.spark.createDataFrame([(seq, batch_name, version, content, holds, folder, months)], LEDGER_SCHEMA)
+        entry = self.spark.createDataFrame([(seq, batch_name, version, content, holds, folder, months, added)], LEDGER_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.ledger_path)
         self._entries = None
 
     def _write(self, rows: DataFrame) -> str:
-        """Write rows by month into a new folder.
-
-        Range partitioning keeps each task to a few month folders, while a month
-        or a product holding most of the rows is still split across many tasks.
-        """
+        """Write merged rows by month into a new folder."""
         folder = f"{self.root}/data/{uuid.uuid4().hex}"
-        rows.repartitionByRange(*SPREAD).write.mode("errorifexists").partitionBy(MONTH).parquet(folder)
+        rows.write.mode("errorifexists").partitionBy(MONTH).parquet(folder)
         return folder
 
     def apply(self, batch_name: str, batch: DataFrame, version: object = BASE_VERSION, version_col: str | None = None, content: str | None = None) -> list[str]:
@@ -144,31 +182,31 @@ class RatingFactStore:
 
         ``version`` (its text) places the batch among the others; with ``version_col``
         each row carries its own. Equal rows of one version count once. ``content``
-        is a short text to tell this delivery from another. Returns the months rewritten.
+        is a short text to tell this delivery from another. Returns the months that it changes.
         """
         version = str(version)
         stamp = F.col(version_col) if version_col else F.lit(version)
         rows = batch.select(*FACT_COLUMNS, F.lit(batch_name).alias("_batch"), stamp.cast("string").alias(VERSION))
         rows = rows.withColumn(MONTH, F.coalesce(year_month(F.col("event_timestamp")), F.lit(UNDATED)))
-        holds = sorted(r[MONTH] for r in rows.select(MONTH).distinct().collect())
+        added = f"{self.root}/added/{uuid.uuid4().hex}"
+        rows.distinct().write.mode("errorifexists").parquet(added)
+        holds = sorted(r[MONTH] for r in self._added({"added": added}).select(MONTH).distinct().collect())
         before = self.batches().get(batch_name)
-        months = sorted({*holds, *(before["holds"] if before else [])})
-        folder = ""
+        self._commit(batch_name, version, content, holds, "", [], added)
+        return sorted({*holds, *(before["holds"] if before else [])})
+
+    def merge(self) -> None:
+        """Rewrite the months that the batches applied since the last merge have changed, and no others."""
+        months = sorted(self._unmerged())
         if months:
-            others = self._read_months(self._month_folders(months)).where(F.col("_batch") != batch_name).drop("_current")
-            every = others.unionByName(rows).groupBy(*FACT_COLUMNS, VERSION, MONTH).agg(F.min("_batch").alias("_batch"))
-            latest = every.groupBy(*(F.col(c).alias(f"_{c}") for c in RATING_KEY)).agg(F.max(VERSION).alias("_latest"))
-            same_key = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in RATING_KEY))
-            marked = every.join(latest, same_key).withColumn("_current", F.col(VERSION) == F.col("_latest"))
-            folder = self._write(marked.select(*every.columns, "_current"))
-        self._commit(batch_name, version, content, holds, folder, months)
-        return months
+            self._commit("", BASE_VERSION, None, [], self._write(self._merged(months)), months)
 
     def compact(self, most_folders: int = 1) -> None:
         """Fold the months into one folder if more than ``most_folders`` hold them; no row changes.
 
-        Reads then scan one folder again instead of one for every batch.
+        Reads then scan one folder again instead of one for every merge.
         """
-        folders = self._month_folders()
-        if len(set(folders.values())) > most_folders:
-            self._commit("", BASE_VERSION, None, [], self._write(self._read_months(folders)), list(folders))
+        self.merge()
+        merges = self._last_merges()
+        if len({r["folder"] for r in merges.values()}) > most_folders:
+            self._commit("", BASE_VERSION, None, [], self._write(self._stored(merges).repartitionByRange(*SPREAD)), list(merges))

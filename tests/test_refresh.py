@@ -80,3 +80,16 @@ def test_store_resumes_after_a_stop_without_loss_or_doubling(spark, tmp_path, mo
     before = rows(store.current())
     store.compact()
     assert rows(store.current()) == before
+
+
+def test_batches_are_merged_together(spark, tmp_path, monkeypatch):
+    written, write = [], RatingFactStore._write
+    monkeypatch.setattr(RatingFactStore, "_write", lambda self, rows: written.append(1) or write(self, rows))
+    store = RatingFactStore(spark, str(tmp_path / "store"))
+    for version in (2, 3, 1):
+        rated = spark.sql(f"SELECT 'u' AS user_id, 'i' AS item, CAST({version} AS decimal(10,4)) AS rating, TIMESTAMP_NTZ'2014-05-01' AS event_timestamp")
+        store.apply(f"batch {version}", rated, version=version)
+    assert [int(r.rating) for r in store.current().collect()] == [3] and not written
+    store.merge()
+    store.merge()
+    assert [int(r.rating) for r in store.current().collect()] == [3] and len(written) == 1
