@@ -81,6 +81,10 @@ def test_a_feed_without_its_older_files_repairs_a_newer_one(spark, tmp_path, mon
     del written[:]
     assert deliver(m06=[f"D,B1,1,{may}"]) == [("A", 2), ("C", 4), ("D", 1)]
     assert written == [{"2014.5"}]
+    # New files that touch the same months rewrite them once, not once for each file.
+    del written[:]
+    assert deliver(m07=[f"A,B1,3,{may}"], m08=[f"A,B1,4,{may}"], m09=[f"D,B1,2,{may}"]) == [("A", 4), ("C", 4), ("D", 2)]
+    assert written == [{"2014.5"}]
 
 
 def test_feed_refresh_equals_a_plain_replay(spark):
