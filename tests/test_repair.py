@@ -96,3 +96,15 @@ def test_feed_refresh_equals_a_plain_replay(spark):
     want = refreshed(bulk(spark, source), map(batch, files.values()))
     assert Counter(spark_rows(feed.incremental_rating_refresh(spark, source))) == want
     assert Counter(spark_rows(Warehouse.of_source(spark, source).table("core_dwh", "fact_rating"))) == want
+
+
+def test_deliveries_that_wait_together_are_merged_once(spark, tmp_path, monkeypatch):
+    # Made-up deliveries: three files rate the same product, and the first comes again with another rating.
+    written, write = [], RatingFactStore._write
+    monkeypatch.setattr(RatingFactStore, "_write", lambda self, rows: written.append(1) or write(self, rows))
+    lines = [("a", 1, "A,B1,1,1400000000"), ("b", 2, "A,B1,2,1400000000"), ("c", 3, "C,B1,3,1400000000"), ("a", 4, "D,B1,5,1400000000")]
+    rows = [(i, *line) for i, line in enumerate(lines)]
+    spark.createDataFrame(rows, "line_id long, file_name string, arrived_at long, line string").write.parquet(f"{tmp_path}/feed_deliveries.parquet")
+    spark.read.parquet(f"{data_dir('odd')}/product_ratings.parquet").limit(0).write.parquet(f"{tmp_path}/product_ratings.parquet")
+    got = sorted((r.user_id, int(r.rating)) for r in feed.repair_rating_feed(spark, str(tmp_path)).collect())
+    assert got == [("A", 2), ("C", 3), ("D", 5)] and len(written) == 1
