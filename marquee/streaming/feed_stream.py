@@ -11,6 +11,7 @@ and the stream checkpoint lets a stopped query resume where it left off.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -26,6 +27,9 @@ from marquee.sources.fact_store import MONTH, MOST_FOLDERS, RatingFactStore
 from marquee.sources.ratings import parse_feed_lines
 from marquee.sources.tables import read_source
 
+# So many steps at most take in all files of a landed table, however many there are.
+MOST_STEPS = 4
+
 MONTHLY_SCHEMA = ("year_month string, item string, rating_count bigint, rating_sum decimal(20,4), "
                   f"avg_rating double, {MONTH} string")
 BURST_SCHEMA = "item string, first_event timestamp_ntz, last_event timestamp_ntz, low_ratings bigint, raters bigint"
@@ -75,42 +79,45 @@ class FeedStreamTables:
         return f"{self.root}/_checkpoint"
 
 
-def _overwrite_months(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def _overwrite_months(df: DataFrame, path: str, *spread: str) -> None:
+    """Replace the months that ``df`` has rows of; ``spread`` names columns that a large month is split by."""
+    (df.repartitionByRange(MONTH, *spread).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(MONTH).parquet(path))
 
 
-def merge_feed_batch(spark: SparkSession, tables: FeedStreamTables, lines: DataFrame, batch_id: int) -> tuple[RatingFactStore, list[str], DataFrame]:
-    """Quarantine a micro-batch's rejects and merge its ratings; returns the store, the months touched and the ratings."""
+def _batch_name(batch_id: int) -> str:
+    return f"micro-batch {batch_id}"
+
+
+def merge_feed_batch(spark: SparkSession, tables: FeedStreamTables, lines: DataFrame, batch_id: int) -> tuple[RatingFactStore, list[str]]:
+    """Quarantine a micro-batch's rejects and merge its ratings; returns the store and the months touched."""
     parsed = parse_feed_lines(lines)
     parsed.where(~F.col("blank") & ~F.col("accepted")).select(
         "line_id", "file_name", "partition_date", "line").write.mode("overwrite").parquet(
         f"{tables.rejects}/batch={batch_id}")
-    accepted = parsed.where("accepted").select("user_id", "item", "rating", "event_timestamp", "partition_date")
     store = RatingFactStore(spark, tables.fact)
-    months = store.apply(f"micro-batch {batch_id}", accepted, version_col="partition_date")
-    if months:
-        store.compact(MOST_FOLDERS)
-    return store, months, accepted
+    months = store.apply(_batch_name(batch_id), parsed.where("accepted"), version_col="partition_date")
+    store.compact(MOST_FOLDERS)
+    return store, months
 
 
 def process_feed_batch(spark: SparkSession, tables: FeedStreamTables, lines: DataFrame, batch_id: int,
                        titles: DataFrame | None) -> None:
     """Handle one micro-batch of feed lines (idempotent)."""
-    store, months, _ = merge_feed_batch(spark, tables, lines, batch_id)
+    store, months = merge_feed_batch(spark, tables, lines, batch_id)
     if not months:
         return
-    touched = store.rows().where(F.col(MONTH).isin(months))
-    stats = marts.monthly_item_stats(touched.select("user_id", "item", "rating", "event_timestamp"))
+    stats = marts.monthly_item_stats(store.rows(months))
     monthly_cols = [c.split()[0] for c in MONTHLY_SCHEMA.split(", ")]
     # One marker row per touched month, so that a month left without any rated
     # item is still overwritten (emptied) rather than keeping its old rows.
     markers = spark.createDataFrame([(m,) for m in months], f"{MONTH} string")
     monthly_markers = markers.select(*[F.col(MONTH) if c == MONTH else F.lit(None).alias(c) for c in monthly_cols])
     _overwrite_months(stats.withColumn(MONTH, F.col("year_month")).select(*monthly_cols)
-                      .unionByName(monthly_markers, allowMissingColumns=True), tables.monthly)
+                      .unionByName(monthly_markers, allowMissingColumns=True), tables.monthly, "item")
     if titles is not None:
-        ranked = marts.top_bottom_five(stats, titles).withColumn(MONTH, F.col("year_month"))
+        stored = streamed_monthly(spark, tables).where(F.col("year_month").isin(months))
+        ranked = marts.top_bottom_five(marts.with_exact_average(stored), titles).withColumn(MONTH, F.col("year_month"))
         mart_markers = markers.select(F.lit(None).cast("string").alias("label"), F.lit(None).cast("string").alias("movie"),
                                       F.lit(None).cast("string").alias("year_month"), MONTH)
         _overwrite_months(ranked.unionByName(mart_markers), tables.marts)
@@ -121,15 +128,24 @@ def report_bursts(spark: SparkSession, tables: FeedStreamTables, lines: DataFram
 
     A product left without bursts is listed too, with nothing but its id, so that its earlier ones no longer count.
     """
-    store, _, accepted = merge_feed_batch(spark, tables, lines, batch_id)
-    items = accepted.select("item").distinct()
+    store, _ = merge_feed_batch(spark, tables, lines, batch_id)
+    items = store.batch(_batch_name(batch_id)).select("item").distinct()
     bursts = low_rating_bursts(store.current().join(items, "item", "left_semi"))
     items.join(bursts, "item", "left").write.mode("overwrite").parquet(f"{tables.bursts}/batch={batch_id}")
 
 
+def files_per_step(spark: SparkSession, folder: str, table: str) -> int:
+    """How many files of a landed table a stream takes at a time, so that it catches up with all of them in ``MOST_STEPS`` steps.
+
+    A step works on the months or products that its lines touch, which may be all.
+    With one file a step, a backlog would cost the square of its size.
+    """
+    return math.ceil(len(read_source(spark, folder, table).inputFiles()) / MOST_STEPS)
+
+
 def _run(spark: SparkSession, source_dir: str, tables: FeedStreamTables, handle: Callable[[DataFrame, int], None]) -> None:
     """Hand every feed file available now to ``handle``, from where the checkpoint left off."""
-    lines = file_stream(spark, source_dir, "rating_feed_lines.parquet")
+    lines = file_stream(spark, source_dir, "rating_feed_lines.parquet", files_per_step(spark, source_dir, "rating_feed_lines"))
     query = lines.writeStream.foreachBatch(handle).option("checkpointLocation", tables.checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
