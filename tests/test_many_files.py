@@ -37,3 +37,9 @@ def test_fact_stream(spark, many):
     got = {(user, float(rating)) for user, _, rating, _ in spark_rows(streams.stream_rating_feed_to_fact(spark, many))}
     assert got == {("A", 2.1), *((f"C{day}", 2.0) for day in range(12))}
     assert 1 < steps(f"{state(spark, many, 'fact', 'rating_feed_lines')}/feed_rejects") <= 4
+
+
+def test_burst_stream(spark, many):
+    (burst,) = streams.stream_low_rating_bursts(spark, many).collect()
+    assert (burst.item, burst.low_ratings, burst.raters) == ("B1", 12, 12)
+    assert 1 < steps(f"{state(spark, many, 'bursts', 'rating_feed_lines')}/low_rating_bursts") <= 4
