@@ -43,3 +43,9 @@ def test_burst_stream(spark, many):
     (burst,) = streams.stream_low_rating_bursts(spark, many).collect()
     assert (burst.item, burst.low_ratings, burst.raters) == ("B1", 12, 12)
     assert 1 < steps(f"{state(spark, many, 'bursts', 'rating_feed_lines')}/low_rating_bursts") <= 4
+
+
+def test_monthly_stream(spark, many):
+    (month,) = streams.stream_monthly_item_rating(spark, many).collect()
+    assert (month.year_month, month.rating_count, float(month.rating_sum)) == ("2014.5", 13, 26.1)
+    assert 1 < steps(f"{state(spark, many, 'monthly', 'rating_feed_lines')}/feed_rejects") <= 4
