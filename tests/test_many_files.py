@@ -49,3 +49,8 @@ def test_monthly_stream(spark, many):
     (month,) = streams.stream_monthly_item_rating(spark, many).collect()
     assert (month.year_month, month.rating_count, float(month.rating_sum)) == ("2014.5", 13, 26.1)
     assert 1 < steps(f"{state(spark, many, 'monthly', 'rating_feed_lines')}/feed_rejects") <= 4
+
+
+def test_marts_stream(spark, many):
+    assert Counter(spark_rows(streams.stream_top_bottom_five(spark, many))) == Counter([("Top 1", "One", "2014.5"), ("Bottom 1", "One", "2014.5")])
+    assert 1 < steps(f"{state(spark, many, 'marts', 'rating_feed_lines')}/feed_rejects") <= 4
