@@ -54,3 +54,12 @@ def test_monthly_stream(spark, many):
 def test_marts_stream(spark, many):
     assert Counter(spark_rows(streams.stream_top_bottom_five(spark, many))) == Counter([("Top 1", "One", "2014.5"), ("Bottom 1", "One", "2014.5")])
     assert 1 < steps(f"{state(spark, many, 'marts', 'rating_feed_lines')}/feed_rejects") <= 4
+
+
+def test_product_stream(spark, tmp_path):
+    for line in range(12):
+        row = [(line, f"{{'asin': 'B{line}'}}" if line % 3 else "cut short {", datetime.date(2014, 6, 1))]
+        spark.createDataFrame(row, "line_id long, json_text string, created_at date").coalesce(1).write.mode("append").parquet(f"{tmp_path}/product_records.parquet")
+    got = {r.line_id: r.accepted for r in streams.stream_product_records(spark, str(tmp_path)).collect()}
+    assert got == {line: line % 3 > 0 for line in range(12)}
+    assert 1 < steps(f"{state(spark, str(tmp_path), 'products', 'product_records')}/raw_data/landing_status") <= 4
