@@ -90,13 +90,17 @@ def _batch_name(batch_id: int) -> str:
 
 
 def merge_feed_batch(spark: SparkSession, tables: FeedStreamTables, lines: DataFrame, batch_id: int) -> tuple[RatingFactStore, list[str]]:
-    """Quarantine a micro-batch's rejects and merge its ratings; returns the store and the months touched."""
-    parsed = parse_feed_lines(lines)
+    """Quarantine a micro-batch's rejects and merge its ratings; returns the store and the months touched.
+
+    Lines are parsed once for both. They are dealt out to all cores first, since a file may be read by a single task.
+    """
+    parsed = parse_feed_lines(lines.repartition(spark.sparkContext.defaultParallelism)).persist()
     parsed.where(~F.col("blank") & ~F.col("accepted")).select(
         "line_id", "file_name", "partition_date", "line").write.mode("overwrite").parquet(
         f"{tables.rejects}/batch={batch_id}")
     store = RatingFactStore(spark, tables.fact)
     months = store.apply(_batch_name(batch_id), parsed.where("accepted"), version_col="partition_date")
+    parsed.unpersist()
     store.compact(MOST_FOLDERS)
     return store, months
 

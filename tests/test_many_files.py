@@ -5,8 +5,11 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.jobs import streams
+from marquee.sources.tables import read_source
+from marquee.streaming import feed_stream
 from tests.compare import spark_rows
 
 MAY = 1400000000
@@ -63,3 +66,25 @@ def test_product_stream(spark, tmp_path):
     got = {r.line_id: r.accepted for r in streams.stream_product_records(spark, str(tmp_path)).collect()}
     assert got == {line: line % 3 > 0 for line in range(12)}
     assert 1 < steps(f"{state(spark, str(tmp_path), 'products', 'product_records')}/raw_data/landing_status") <= 4
+
+
+@pytest.fixture
+def counted(spark):
+    """Wraps a parser of lines so that it counts every line it parses, however often."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def wrap(parser, column):
+        def note(text):
+            seen.add(1)
+            return text
+
+        return lambda lines: parser(lines.withColumn(column, F.udf(note, "string").asNondeterministic()(column)))
+
+    return seen, wrap
+
+
+def test_burst_step_parses_lines_once(spark, many, tmp_path, counted, monkeypatch):
+    seen, wrap = counted
+    monkeypatch.setattr(feed_stream, "parse_feed_lines", wrap(feed_stream.parse_feed_lines, "line"))
+    feed_stream.report_bursts(spark, feed_stream.FeedStreamTables(str(tmp_path)), read_source(spark, many, "rating_feed_lines"), 0)
+    assert seen.value == 24
