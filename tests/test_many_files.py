@@ -88,3 +88,10 @@ def test_burst_step_parses_lines_once(spark, many, tmp_path, counted, monkeypatc
     monkeypatch.setattr(feed_stream, "parse_feed_lines", wrap(feed_stream.parse_feed_lines, "line"))
     feed_stream.report_bursts(spark, feed_stream.FeedStreamTables(str(tmp_path)), read_source(spark, many, "rating_feed_lines"), 0)
     assert seen.value == 24
+
+
+def test_monthly_step_parses_lines_once(spark, many, tmp_path, counted, monkeypatch):
+    seen, wrap = counted
+    monkeypatch.setattr(feed_stream, "parse_feed_lines", wrap(feed_stream.parse_feed_lines, "line"))
+    feed_stream.process_feed_batch(spark, feed_stream.FeedStreamTables(str(tmp_path)), read_source(spark, many, "rating_feed_lines"), 0, None)
+    assert seen.value == 24
