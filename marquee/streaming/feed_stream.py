@@ -18,10 +18,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.jobs.pipeline import refresh_tables
 from marquee.operators.refresh import latest_by_key
-from marquee.plans import marts, warehouse
+from marquee.plans import marts
 from marquee.plans.bursts import low_rating_bursts
-from marquee.sources import products
 from marquee.sources.catalog import Warehouse
 from marquee.sources.fact_store import MONTH, MOST_FOLDERS, RatingFactStore
 from marquee.sources.ratings import parse_feed_lines
@@ -169,8 +169,7 @@ def run_feed_stream(spark: SparkSession, source_dir: str, wh: Warehouse, with_ma
     tables = FeedStreamTables(f"{wh.root}/stream")
     titles = None
     if with_marts:
-        landed = read_source(spark, source_dir, "product_records")
-        titles = Warehouse.of_source(spark, source_dir).write(warehouse.dim_product(products.product_records(landed)), "core_dwh", "dim_product")
+        titles = refresh_tables(spark, source_dir, {"dim_product"}).table("core_dwh", "dim_product")
     _run(spark, source_dir, tables, lambda lines, batch_id: process_feed_batch(spark, tables, lines, batch_id, titles))
     return tables
 

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.jobs import streams
+from marquee.sources import products
+from marquee.sources.catalog import Warehouse
 from marquee.sources.tables import read_source
 from marquee.streaming import feed_stream
 from tests.compare import spark_rows
@@ -95,3 +97,10 @@ def test_monthly_step_parses_lines_once(spark, many, tmp_path, counted, monkeypa
     monkeypatch.setattr(feed_stream, "parse_feed_lines", wrap(feed_stream.parse_feed_lines, "line"))
     feed_stream.process_feed_batch(spark, feed_stream.FeedStreamTables(str(tmp_path)), read_source(spark, many, "rating_feed_lines"), 0, None)
     assert seen.value == 24
+
+
+def test_marts_stream_parses_product_lines_once(spark, many, tmp_path, counted, monkeypatch):
+    seen, wrap = counted
+    monkeypatch.setattr(products, "parse_product_lines", wrap(products.parse_product_lines, "json_text"))
+    feed_stream.run_feed_stream(spark, many, Warehouse(spark, str(tmp_path)))
+    assert seen.value == 1
