@@ -37,14 +37,24 @@ def approx_monthly_reach(fact: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
 
 
 def user_activity_summary(fact: DataFrame) -> DataFrame:
-    """Per rater: ratings, distinct items, first and last event, mean stars, active months."""
-    return fact.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("ratings"),
-        F.count_distinct("item").alias("items"),
-        F.min("event_timestamp").alias("first_event"),
-        F.max("event_timestamp").alias("last_event"),
-        F.avg(F.col("rating").cast("double")).alias("avg_rating"),
-        F.count_distinct(year_month(F.col("event_timestamp"))).alias("active_months"),
+    """Per rater: ratings, distinct items, first and last event, mean stars, active months.
+
+    Ratings are summed up by rater and month, and items listed by rater, in tasks of
+    their own. Counting both kinds of distinct values at once would hold every rating three times.
+    """
+    stars = F.col("rating").cast("double")
+    months = fact.groupBy("user_id", year_month(F.col("event_timestamp")).alias("month")).agg(
+        F.count("*").alias("ratings"), F.min("event_timestamp").alias("first_event"), F.max("event_timestamp").alias("last_event"),
+        F.sum(stars).alias("stars"), F.count(stars).alias("rated"))
+    items = fact.select("user_id", "item").distinct()
+    both = months.unionByName(items, allowMissingColumns=True)
+    return both.groupBy("user_id").agg(
+        F.sum("ratings").alias("ratings"),
+        F.count("item").alias("items"),
+        F.min("first_event").alias("first_event"),
+        F.max("last_event").alias("last_event"),
+        F.try_divide(F.sum("stars"), F.sum("rated")).alias("avg_rating"),
+        F.count("month").alias("active_months"),
     )
 
 

@@ -1,10 +1,13 @@
 """Reports and titled marts against DuckDB SQL over product tables built by the plain-Python rules."""
 
+import datetime
+
 import duckdb
 import pandas as pd
 import pytest
 
 from marquee.jobs import core, marts, reports
+from marquee.plans.reports import user_activity_summary
 from tests import brute_force as bf
 from tests.compare import TABLES, data_dir, normalize, spark_rows
 
@@ -133,3 +136,12 @@ def test_related_product_rating_gap(spark, world):
         WITH means AS (SELECT item, AVG(CAST(rating AS DOUBLE)) AS mean FROM fact WHERE rating IS NOT NULL GROUP BY item)
         SELECT e.product_asin, e.related_asin, e.label, a.mean, b.mean, b.mean - a.mean
         FROM edges e LEFT JOIN means a ON a.item = e.product_asin LEFT JOIN means b ON b.item = e.related_asin""")
+
+
+def test_activity_summary_counts_without_copying_ratings(spark):
+    may, june = datetime.datetime(2014, 5, 3), datetime.datetime(2014, 6, 3)
+    rows = [("A", "B1", 4.0, may), ("A", "B1", 2.0, june), ("A", "B2", None, june), ("A", "B3", None, None), ("C", None, None, None)]
+    fact = spark.createDataFrame(rows, "user_id string, item string, rating double, event_timestamp timestamp_ntz")
+    summary = user_activity_summary(fact)
+    assert sorted(tuple(r) for r in summary.collect()) == [("A", 4, 3, may, june, 3.0, 2), ("C", 1, 0, None, None, None, 0)]
+    assert "Expand" not in summary._jdf.queryExecution().optimizedPlan().toString()
