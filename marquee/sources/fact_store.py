@@ -189,7 +189,8 @@ class RatingFactStore:
         rows = batch.select(*FACT_COLUMNS, F.lit(batch_name).alias("_batch"), stamp.cast("string").alias(VERSION))
         rows = rows.withColumn(MONTH, F.coalesce(year_month(F.col("event_timestamp")), F.lit(UNDATED)))
         added = f"{self.root}/added/{uuid.uuid4().hex}"
-        rows.distinct().write.mode("errorifexists").parquet(added)
+        # Repeated rows stay: merging counts them once, so they need no shuffle of their own.
+        rows.write.mode("errorifexists").parquet(added)
         holds = sorted(r[MONTH] for r in self._added({"added": added}).select(MONTH).distinct().collect())
         before = self.batches().get(batch_name)
         self._commit(batch_name, version, content, holds, "", [], added)

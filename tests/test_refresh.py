@@ -93,3 +93,10 @@ def test_batches_are_merged_together(spark, tmp_path, monkeypatch):
     store.merge()
     store.merge()
     assert [int(r.rating) for r in store.current().collect()] == [3] and len(written) == 1
+
+
+def test_a_batch_is_stored_as_it_comes_and_merged_without_repeats(spark, tmp_path):
+    store = RatingFactStore(spark, str(tmp_path / "store"))
+    rows = spark.sql("SELECT 'a' AS user_id, 'x' AS item, CAST(1 AS decimal(10,4)) AS rating, TIMESTAMP_NTZ '2014-01-01 00:00:00' AS event_timestamp FROM range(3)")
+    store.apply("first", rows)
+    assert store.batch("first").count() == 3 and store.current().count() == 1
