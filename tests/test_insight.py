@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marquee.jobs import insight, quality
 from marquee.plans import history
+from marquee.plans.recommend import recommend_related
 from marquee.plans.taste import TasteModel
 from marquee.sources.catalog import Warehouse
 from marquee.sources.products import product_records
@@ -128,3 +129,12 @@ def test_tastes_are_learned(spark):
     unseen = spark.createDataFrame([(f"u{u}", f"p{p}") for u in range(40) for p in range(40) if not (3 * u + p) % 5], "user_id string, item string")
     right = [(r.prediction > 3) == (int(r.user_id[1:]) % 2 == int(r.item[1:]) % 2) for r in TasteModel.train(ratings).predict(unseen).collect()]
     assert sum(right) > 0.9 * len(right)
+
+
+def test_candidates_are_told_apart_after_the_last_shuffle(spark):
+    fact = spark.createDataFrame([("a", "x", 5.0), ("a", "y", 4.0), ("a", "z", None), ("b", "x", 1.0)], "user_id string, item string, rating double")
+    edges = spark.createDataFrame([("x", "v"), ("x", "w"), ("x", "v"), ("y", "w"), ("y", "z"), ("y", "x"), ("x", None)], "product_asin string, related_asin string")
+    got = recommend_related(fact, edges)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" in plan and "Repartition" not in plan[:plan.index("Generate")] and "Join" not in plan[:plan.index("Generate")]
+    assert sorted(map(tuple, got.collect())) == [("a", 1, "w", 2), ("a", 2, "v", 1)]
