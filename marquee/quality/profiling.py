@@ -1,7 +1,7 @@
 """Column profiles of a table, and check suites proposed from them.
 
-A profile is one wide aggregate over the batch (one scan, every column at
-once) turned into one row per column. Suggested checks are derived from the
+A profile is one wide aggregate over the batch, with each column's distinct
+values counted apart, turned into one row per column. Suggested checks are derived from the
 profile with column expressions, so a proposed suite always passes on the
 data it was profiled from.
 """
@@ -11,11 +11,13 @@ from __future__ import annotations
 import datetime
 import fnmatch
 import json
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.functions.text import short_key
 from marquee.quality import checks as C
 
 # Distinct counts at or below this are proposed as exact distinct-count checks.
@@ -85,18 +87,25 @@ def _kind(dtype: T.DataType) -> str:
 
 
 def profile_columns(df: DataFrame, exclude_columns: list[str] | None = None, approx: bool = False) -> DataFrame:
-    """One row per column (``PROFILE_SCHEMA``), from a single aggregate over ``df``.
+    """One row per column (``PROFILE_SCHEMA``), from a single aggregate over ``df`` and a distinct count per column.
 
-    With ``approx``, distinct counts are HyperLogLog estimates.
+    Each distinct count reads its own column only. Counted together, every row
+    would be held once for each column. With ``approx``, distinct counts are
+    HyperLogLog estimates from the single aggregate.
     """
     excluded = set(exclude_columns or [])
     fields = [f for f in df.schema.fields if f.name not in excluded]
     aggs = [F.count(F.lit(1)).alias("_rows")]
+    distinct: list[DataFrame] = []
     for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
         kind = _kind(f.dataType)
         aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
-        aggs.append((F.approx_count_distinct(c, 0.01) if approx else F.count_distinct(c)).alias(f"d{i}"))
+        if approx:
+            aggs.append(F.approx_count_distinct(c, 0.01).alias(f"d{i}"))
+        else:
+            values = df.select((short_key(c) if kind == "text" else c).alias("value")).where("value IS NOT NULL").distinct()
+            distinct.append(values.agg(F.count("*").alias(f"d{i}")))
         if kind == "number":
             x = c.cast("double")
             aggs += [F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"), F.avg(x).alias(f"mean{i}"),
@@ -109,7 +118,7 @@ def profile_columns(df: DataFrame, exclude_columns: list[str] | None = None, app
         elif kind == "date":
             aggs += [F.date_format(F.min(c), "yyyy-MM-dd").alias(f"lo{i}"),
                      F.date_format(F.max(c), "yyyy-MM-dd").alias(f"hi{i}")]
-    wide = df.agg(*aggs)
+    wide = reduce(DataFrame.crossJoin, distinct, df.agg(*aggs))  # one row each
     rows = []
     for i, f in enumerate(fields):
         kind = _kind(f.dataType)

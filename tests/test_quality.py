@@ -135,3 +135,10 @@ def test_empty_batch_gives_results_not_errors(spark):
     assert [r[i].status for i in (1, 2, 3)] == ["Success"] * 3
     assert [r[i].status for i in (4, 5, 6)] == ["Failed"] * 3
     assert all(r[i].element_count in (0, None) and not r[i].raised_exception for i in r)
+
+
+def test_a_profile_never_holds_rows_once_for_each_column(spark):
+    df = spark.createDataFrame([(1, "a"), (1, None), (2, "b" * 100)], "n int, t string")
+    profile = P.profile_columns(df)
+    assert "Expand" not in profile._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r.column_name, r.distinct_count, r.null_count) for r in profile.collect()] == [("n", 2, 0), ("t", 2, 1)]
