@@ -3,8 +3,11 @@
 import datetime
 from collections import Counter
 
+from pyspark.sql import functions as F
+
+from marquee.functions.text import short_key
 from marquee.jobs import marts
-from marquee.quality.comparison import compare_pairs
+from marquee.quality.comparison import compare_pairs, compare_tables
 from tests.compare import data_dir, spark_rows
 
 
@@ -23,6 +26,15 @@ def test_rows_are_matched_with_their_repeats(spark):
         (1, 6, 5, 2, 4, 3, False), (2, 4, 1, 1, 3, 0, False), (3, *failed), (4, *failed), (5, *failed), (6, 0, 0, 0, 0, 0, False)]
 
 
+def test_long_texts_are_compared_but_never_shuffled(spark):
+    texts = ["a" * 5000, "a" * 4999 + "b", "a" * 64, "a" * 65, "", None]
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    keys = [r[0] for r in table.select(short_key(F.col("text"))).collect()]
+    assert len({*keys}) == len(texts) and max(len(k or "") for k in keys) < 80
+    assert tuple(compare_tables(table, table.where("text IS NULL OR text NOT LIKE '%b'")).first()) == (6, 5, 5, 1, 0)
+    assert "sha2" in compare_tables(table, table)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_every_mart_entry_is_traced_to_its_deliveries(spark):
     source = data_dir("sf0.001")
 
