@@ -104,6 +104,16 @@ def test_link_ranks_match_the_exact_solution(spark):
     assert rank_linked(frame.limit(0)).collect() == []
 
 
+def test_link_ranks_need_few_steps(spark, monkeypatch):
+    rng = random.Random(3)
+    edges = [(f"p{a}", f"p{int(60 * rng.random() ** 2)}", "x") for a in range(60) for _ in range(6)]
+    steps, checkpoint = [], type(spark.range(0)).checkpoint
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda self, *a, **b: steps.append(1) or checkpoint(self, *a, **b))
+    got = rank_linked(spark.createDataFrame(edges, "product_asin string, related_asin string, label string")).collect()
+    check_scores(got, edges)
+    assert len(steps) < 25
+
+
 def test_every_linked_product_is_ranked(spark):
     source = data_dir("odd")
     landed = [tuple(r) for r in spark.read.parquet(f"{source}/product_records.parquet").select("line_id", "json_text", "created_at").collect()]
