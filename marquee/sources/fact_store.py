@@ -86,6 +86,11 @@ class RatingFactStore:
         """The last ledger row of each committed batch, by name."""
         return {r["batch_name"]: r.asDict() for r in self._committed()}
 
+    def waiting(self) -> int:
+        """How many batches were applied since the last merge."""
+        merges = [at for at, r in enumerate(self._committed(), 1) if not r["added"]]
+        return len(self._committed()) - max(merges, default=0)
+
     def _last_merges(self) -> dict[str, dict]:
         """For each merged month, the ledger row of the merge that holds it."""
         return {month: r.asDict() for r in self._committed() for month in r["months"]}
@@ -119,12 +124,13 @@ class RatingFactStore:
         """The rows that a batch brought when it was last applied."""
         return self._added(self.batches()[name])
 
-    def _merged(self, months: Collection[str]) -> DataFrame:
+    def _merged(self, months: Collection[str], to_write: bool = False) -> DataFrame:
         """The months with all batches in them, ``_current`` marked anew.
 
-        Rows are dealt out once, by ranges of month and key. Each task then has
-        few months and whole keys, while a month or a product
-        holding most of the rows is still split across many tasks.
+        Rows are dealt out once, by month and key. Each task then has whole
+        keys, while a month or a product holding most of the rows is still
+        split across many tasks. Rows ``to_write`` are dealt out by ranges, so
+        that each task has few months; finding the ranges takes a pass of its own.
         """
         merges = {m: r for m, r in self._last_merges().items() if m in months}
         last = {r["batch_name"]: r for r in self._committed() if r["holds"] or r["added"]}
@@ -137,7 +143,8 @@ class RatingFactStore:
             held = [m for m in r["holds"] if m in months and (m not in merges or merges[m]["seq"] < r["seq"])]
             if r["added"] and held:
                 rows = rows.unionByName(self._added(r).where(F.col(MONTH).isin(held)))
-        every = rows.repartitionByRange(*SPREAD).groupBy(*SPREAD, "rating", VERSION).agg(F.min("_batch").alias("_batch"))
+        dealt = rows.repartitionByRange(*SPREAD) if to_write else rows.repartition(*SPREAD)
+        every = dealt.groupBy(*SPREAD, "rating", VERSION).agg(F.min("_batch").alias("_batch"))
         return every.withColumn("_current", F.col(VERSION) == F.max(VERSION).over(Window.partitionBy(*SPREAD)))
 
     def rows(self, months: Collection[str] | None = None) -> DataFrame:
@@ -200,7 +207,7 @@ class RatingFactStore:
         """Rewrite the months that the batches applied since the last merge have changed, and no others."""
         months = sorted(self._unmerged())
         if months:
-            self._commit("", BASE_VERSION, None, [], self._write(self._merged(months)), months)
+            self._commit("", BASE_VERSION, None, [], self._write(self._merged(months, to_write=True)), months)
 
     def compact(self, most_folders: int = 1) -> None:
         """Fold the months into one folder if more than ``most_folders`` hold them; no row changes.

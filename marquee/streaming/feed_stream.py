@@ -7,6 +7,7 @@ partitions are overwritten, so a late event updates its own, older month.
 Every write of a micro-batch is idempotent (keyed merge, per-batch folders,
 per-month overwrites), so a batch replayed after a failure changes nothing,
 and the stream checkpoint lets a stopped query resume where it left off.
+The store keeps each batch as it came and rewrites its months only after several.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ from marquee.sources.tables import read_source
 # So many steps at most take in all files of a landed table, however many there are.
 MOST_STEPS = 4
 
+# So many micro-batches may wait in the store before their months are rewritten; until then, readers merge them.
+MOST_WAITING = 2 * MOST_STEPS
+
 MONTHLY_SCHEMA = ("year_month string, item string, rating_count bigint, rating_sum decimal(20,4), "
                   f"avg_rating double, {MONTH} string")
 BURST_SCHEMA = "item string, first_event timestamp_ntz, last_event timestamp_ntz, low_ratings bigint, raters bigint"
@@ -79,9 +83,13 @@ class FeedStreamTables:
         return f"{self.root}/_checkpoint"
 
 
-def _overwrite_months(df: DataFrame, path: str, *spread: str) -> None:
-    """Replace the months that ``df`` has rows of; ``spread`` names columns that a large month is split by."""
-    (df.repartitionByRange(MONTH, *spread).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def _overwrite_months(df: DataFrame, path: str) -> None:
+    """Replace the months that ``df`` has rows of.
+
+    Months are dealt out by hash, so that the many small ones, a file each, don't
+    all fall to one task; a month too large for a task is split.
+    """
+    (df.hint("rebalance", MONTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(MONTH).parquet(path))
 
 
@@ -101,7 +109,8 @@ def merge_feed_batch(spark: SparkSession, tables: FeedStreamTables, lines: DataF
     store = RatingFactStore(spark, tables.fact)
     months = store.apply(_batch_name(batch_id), parsed.where("accepted"), version_col="partition_date")
     parsed.unpersist()
-    store.compact(MOST_FOLDERS)
+    if store.waiting() >= MOST_WAITING:
+        store.compact(MOST_FOLDERS)
     return store, months
 
 
@@ -118,7 +127,7 @@ def process_feed_batch(spark: SparkSession, tables: FeedStreamTables, lines: Dat
     markers = spark.createDataFrame([(m,) for m in months], f"{MONTH} string")
     monthly_markers = markers.select(*[F.col(MONTH) if c == MONTH else F.lit(None).alias(c) for c in monthly_cols])
     _overwrite_months(stats.withColumn(MONTH, F.col("year_month")).select(*monthly_cols)
-                      .unionByName(monthly_markers, allowMissingColumns=True), tables.monthly, "item")
+                      .unionByName(monthly_markers, allowMissingColumns=True), tables.monthly)
     if titles is not None:
         stored = streamed_monthly(spark, tables).where(F.col("year_month").isin(months))
         ranked = marts.top_bottom_five(marts.with_exact_average(stored), titles).withColumn(MONTH, F.col("year_month"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marquee.jobs import streams
 from marquee.sources import products
 from marquee.sources.catalog import Warehouse
+from marquee.sources.fact_store import RatingFactStore
 from marquee.sources.tables import read_source
 from marquee.streaming import feed_stream
 from tests.compare import spark_rows
@@ -99,6 +100,18 @@ def test_monthly_step_parses_lines_once(spark, many, tmp_path, counted, monkeypa
     assert seen.value == 24
 
 
+def test_steps_rewrite_stored_months_only_when_many_wait(spark, many, tmp_path, monkeypatch):
+    rewritten, write = [], RatingFactStore._write
+    monkeypatch.setattr(RatingFactStore, "_write", lambda self, rows: rewritten.append(1) or write(self, rows))
+    monkeypatch.setattr(feed_stream, "MOST_WAITING", 2, raising=False)
+    tables, lines = feed_stream.FeedStreamTables(str(tmp_path)), read_source(spark, many, "rating_feed_lines")
+    for step in range(3):
+        feed_stream.process_feed_batch(spark, tables, lines.where(F.col("file_name") == f"f{step:02}"), step, None)
+        (month,) = feed_stream.streamed_monthly(spark, tables).collect()
+        assert (month.rating_count, float(month.rating_sum)) == (step + 2, pytest.approx(1 + step / 10 + 2 * (step + 1)))
+    assert len(rewritten) == 1
+
+
 def test_marts_stream_parses_product_lines_once(spark, many, tmp_path, counted, monkeypatch):
     seen, wrap = counted
     monkeypatch.setattr(products, "parse_product_lines", wrap(products.parse_product_lines, "json_text"))
